@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobsift.functions.text import contains_any, has_word
+from jobsift.functions.text import WordIndex, contains_any
 from jobsift.runtime import collect_lookup
 
 
@@ -89,16 +89,22 @@ def load_roles(df: DataFrame) -> list:
 def first_match(text: Column, terms: list, whole_words: bool,
                 default=None) -> Column:
     """Value of the first term (in priority order) with a keyword in ``text``."""
-    expr = None
-    for t in terms:
-        hit = has_word(text, t.keywords) if whole_words else contains_any(text, t.keywords)
-        if t.negative:
-            neg = has_word(text, t.negative) if whole_words else contains_any(text, t.negative)
-            hit = hit & ~neg
-        expr = F.when(hit, F.lit(t.value)) if expr is None else expr.when(hit, F.lit(t.value))
-    if expr is None:
+    if not terms:
         return F.lit(default).cast("string")
-    return expr.otherwise(F.lit(default).cast("string")) if default is not None else expr
+
+    def chain(test):
+        expr = None
+        for t in terms:
+            hit = test(t.keywords)
+            if t.negative:
+                hit = hit & ~test(t.negative)
+            expr = F.when(hit, F.lit(t.value)) if expr is None else expr.when(hit, F.lit(t.value))
+        return expr.otherwise(F.lit(default).cast("string")) if default is not None else expr
+
+    if not whole_words:
+        return chain(lambda kws: contains_any(text, kws))
+    index = WordIndex(text, [k for t in terms for k in (*t.keywords, *t.negative)])
+    return index.bind(lambda present: chain(lambda kws: index.has(present, kws)))
 
 
 def literal_map(pairs) -> Column:

@@ -22,15 +22,15 @@ def posting_key(df: DataFrame):
 def dedupe_postings(raw: DataFrame) -> DataFrame:
     """One row per duplicate key: the first landed (smallest scraped_at, then job_ref).
 
-    Written as a hash aggregate over ``min(struct(scraped_at, job_ref, row))``
-    rather than a sorted window, so the map side already keeps one row per
-    key and a hot key never has to be sorted in one task.
+    Written as a hash aggregate (``min_by`` the landing order) rather than a
+    sorted window, so the map side already keeps one row per key and a hot
+    key never has to be sorted in one task.
     """
     cols = raw.columns
-    payload = F.struct(F.col("scraped_at").alias("__ts"), F.col("job_ref").alias("__ref"),
-                       *[F.col(c).alias(c) for c in cols])
+    payload = F.struct(*[F.col(c).alias(c) for c in cols])
+    order = F.struct(F.col("scraped_at"), F.col("job_ref"))
     best = (raw.withColumn("__key", posting_key(raw))
-            .groupBy("__key").agg(F.min(payload).alias("__row")))
+            .groupBy("__key").agg(F.min_by(payload, order).alias("__row")))
     return best.select(*[F.col("__row")[c].alias(c) for c in cols])
 
 

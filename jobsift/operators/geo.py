@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.functions.lexicon import literal_map
-from jobsift.functions.text import fold_key, strip, word_regex
+from jobsift.functions.text import WordIndex, fold_key, strip
 from jobsift.runtime import collect_lookup, small_side
 
 DISPUTED_CODE = "-99"
@@ -106,12 +106,19 @@ def country_names(countries: DataFrame) -> list:
 
 def tag_places(text: Column, names: list) -> Column:
     """First country name (in list order) found in the text as whole words."""
+    if not names:
+        return F.lit(None).cast("string")
     low = F.lower(text)
-    expr = None
-    for n in names:
-        hit = low.rlike(word_regex([n.lower()]))
-        expr = F.when(hit, F.lit(n)) if expr is None else expr.when(hit, F.lit(n))
-    return expr if expr is not None else F.lit(None).cast("string")
+    index = WordIndex(low, [n.lower() for n in names])
+
+    def chain(present):
+        expr = None
+        for n in names:
+            hit = index.has(present, [n.lower()])
+            expr = F.when(hit, F.lit(n)) if expr is None else expr.when(hit, F.lit(n))
+        return expr
+
+    return F.when(low.isNotNull(), index.bind(chain))
 
 
 def country_attributes(countries: DataFrame) -> DataFrame:

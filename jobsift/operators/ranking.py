@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobsift.runtime import small_side
 
 BUCKETS = 64
 ACCURACY = 10_000
@@ -37,14 +36,17 @@ def rank_ranges(df: DataFrame, value: str, by=(), buckets: int = BUCKETS) -> tup
     counts = base.groupBy(*keys, "__v").agg(F.count(F.lit(1)).alias("__c"))
     probs = [i / buckets for i in range(1, buckets)]
     bounds = counts.groupBy(*keys).agg(F.percentile_approx("__v", probs, ACCURACY).alias("__b"))
-    cb = (counts.join(small_side(bounds), keys)
+    # bounds and offsets hold one row per group (and bucket); adaptive
+    # execution broadcasts them at run time when they are small and keeps a
+    # shuffled join when a grouping has very many groups
+    cb = (counts.join(bounds, keys)
           .withColumn("__bucket", F.size(F.filter("__b", lambda x: x < F.col("__v"))))
           .drop("__b"))
     per_bucket = cb.groupBy(*keys, "__bucket").agg(F.sum("__c").alias("__nb"))
     before = Window.partitionBy(*keys).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.withColumn("__off", F.coalesce(F.sum("__nb").over(before), F.lit(0)))
     inside = Window.partitionBy(*keys, "__bucket").orderBy("__v").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = (cb.join(small_side(offsets.select(*keys, "__bucket", "__off")), keys + ["__bucket"])
+    ranked = (cb.join(offsets.select(*keys, "__bucket", "__off"), keys + ["__bucket"])
               .withColumn("__start", F.col("__off") + F.coalesce(F.sum("__c").over(inside), F.lit(0)))
               .drop("__off"))
     return ranked, offsets
@@ -111,6 +113,8 @@ def ordered_row_number(df: DataFrame, partition_by: list, order_by: list,
     within each partition.  Each partition numbers its rows locally; a small
     table of per-(group, partition) counts turns local numbers into global
     ones.  ``order_by`` should be a total order for repeatable numbers.
+    The per-(group, partition) table has at most ``num_partitions`` rows per
+    group boundary, so it is bounded by the partition count and broadcast.
     """
     part_cols = [F.col(c) if isinstance(c, str) else c for c in partition_by]
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
@@ -131,7 +135,7 @@ def ordered_row_number(df: DataFrame, partition_by: list, order_by: list,
                          F.col("__pid").alias("__spid"), "__first", "__off")
     # null-safe join on the group keys plus the partition id
     cond = [F.col(g).eqNullSafe(F.col(f"__s{g}")) for g in gcols] + [F.col("__pid") == F.col("__spid")]
-    joined = numbered.join(small_side(stats), cond, "inner")
+    joined = numbered.join(F.broadcast(stats), cond, "inner")
     rn = F.col("__off") + (F.col("__local") - F.col("__first")) + 1
     return joined.select(*df.columns, rn.alias(name))
 

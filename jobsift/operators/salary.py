@@ -29,32 +29,36 @@ def fx_map(fx: DataFrame) -> Column:
                              F.array(*[F.lit(v) for _, v in pairs]))
 
 
-def annualize(min_col, max_col, currency_code: Column, rates: Column) -> dict:
-    """Columns period, min_usd, max_usd, fx_assumed for raw bounds in a currency.
+def annualize(df: DataFrame, currency_col: str, rates: Column,
+              min_col: str = "min_salary", max_col: str = "max_salary") -> DataFrame:
+    """Add period, min_usd, max_usd and fx_assumed for raw bounds in a currency.
 
     A lone bound is copied to the other; both are converted with the rate (1
     when the currency is unknown, flagged ``fx_assumed``).  The first period
     whose range holds both converted bounds scales them to a year.  Reversed
-    bounds are kept as they are.
+    bounds are kept as they are; no bounds, a bound <= 0 or no fitting
+    period give NULL.  Built in stages so each expression refers to the
+    converted bounds by column instead of repeating them.
     """
+    rate = F.element_at(rates, F.col(currency_col))
     lo_raw = F.coalesce(F.col(min_col), F.col(max_col))
     hi_raw = F.coalesce(F.col(max_col), F.col(min_col))
-    rate = F.element_at(rates, currency_code)
-    eff = F.coalesce(rate, F.lit(1.0))
-    lo, hi = lo_raw * eff, hi_raw * eff
-    ok = lo_raw.isNotNull() & (lo_raw > 0) & (hi_raw > 0)
+    out = df.withColumns({
+        "fx_assumed": rate.isNull(),
+        "__ok": lo_raw.isNotNull() & (lo_raw > 0) & (hi_raw > 0),
+        "__lo": lo_raw * F.coalesce(rate, F.lit(1.0)),
+        "__hi": hi_raw * F.coalesce(rate, F.lit(1.0)),
+    })
     period = None
     factor = None
     for name, a, b, mult in PAY_PERIODS:
-        fits = ok & lo.between(a, b) & hi.between(a, b)
+        fits = F.col("__ok") & F.col("__lo").between(a, b) & F.col("__hi").between(a, b)
         period = F.when(fits, name) if period is None else period.when(fits, name)
         factor = F.when(fits, mult) if factor is None else factor.when(fits, mult)
-    return {
-        "period": period,
-        "min_usd": lo * factor,
-        "max_usd": hi * factor,
-        "fx_assumed": rate.isNull(),
-    }
+    out = out.withColumns({"period": period, "__factor": factor})
+    out = out.withColumns({"min_usd": F.col("__lo") * F.col("__factor"),
+                           "max_usd": F.col("__hi") * F.col("__factor")})
+    return out.drop("__ok", "__lo", "__hi", "__factor")
 
 
 def midpoint(lo: Column, hi: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.functions.lexicon import literal_map
-from jobsift.functions.text import has_word, strip
+from jobsift.functions.text import WordIndex, has_word, strip
 
 
 def description_skills(text: Column, skills: list) -> Column:
@@ -15,18 +15,24 @@ def description_skills(text: Column, skills: list) -> Column:
     A lexicon row matches when one alias occurs as whole words, one of its
     strong terms occurs too (if it has any) and none of its exclude terms.
     """
-    low = F.lower(text)
-    hits = []
-    for s in skills:
-        cond = has_word(low, s.aliases)
-        if s.strong:
-            cond = cond & has_word(low, s.strong)
-        if s.exclude:
-            cond = cond & ~has_word(low, s.exclude)
-        hits.append(F.when(cond, F.lit(s.name)))
-    if not hits:
+    low = F.lower(F.coalesce(text, F.lit("")))
+    vocab = [t for s in skills for t in (*s.aliases, *s.strong, *s.exclude)]
+    index = WordIndex(low, vocab)
+
+    def match(present):
+        hits = []
+        for s in skills:
+            cond = index.has(present, s.aliases)
+            if s.strong:
+                cond = cond & index.has(present, s.strong)
+            if s.exclude:
+                cond = cond & ~index.has(present, s.exclude)
+            hits.append(F.when(cond, F.lit(s.name)))
+        return F.array_compact(F.array(*hits))
+
+    if not skills:
         return F.array().cast("array<string>")
-    return F.array_sort(F.array_distinct(F.array_compact(F.array(*hits))))
+    return F.array_sort(F.array_distinct(index.bind(match)))
 
 
 def raw_skill_tokens(c: Column) -> Column:

@@ -54,9 +54,9 @@ class Context:
             "currency_code": cur,
             "exp_years": N.exp_years("required_exp"),
         })
-        ann = salary.annualize("min_salary", "max_salary", F.col("currency_code"), self.rates)
-        out = out.withColumns(ann)
-        return out.withColumn("mid_usd", salary.midpoint(F.col("min_usd"), F.col("max_usd")))
+        out = salary.annualize(out, "currency_code", self.rates)
+        # annualize gives both bounds or neither, so the midpoint is their mean
+        return out.withColumn("mid_usd", (F.col("min_usd") + F.col("max_usd")) / 2)
 
     def with_country(self, df: DataFrame) -> DataFrame:
         """Add city_resolved, country_code (from the resolved city) and matched."""
@@ -70,8 +70,13 @@ class Context:
         return df.withColumn("skill_list", F.array_distinct(F.concat(desc, field)))
 
     def base(self, country: bool = False, skills: bool = False) -> DataFrame:
-        """Deduplicated postings with normalized fields (and optional enrichments)."""
-        df = self.normalized(self.deduped())
+        """Deduplicated postings with normalized fields (and optional enrichments).
+
+        Normalization runs on the landed rows before the deduplicating
+        aggregate: it is map-side work either way, and it keeps later
+        filters from being inlined into the normalizer expressions.
+        """
+        df = dedupe_postings(self.normalized(self.raw()))
         if country:
             df = self.with_country(df)
         if skills:

@@ -93,9 +93,9 @@ def annualize_salary(spark: SparkSession, root: str) -> DataFrame:
     """Validate bounds, infer the pay period and convert to yearly USD."""
     ctx = Context(spark, root)
     cur = N.currency("currency", ctx.lex.kind("currency"))
-    ann = salary.annualize("min_salary", "max_salary", cur, ctx.rates)
-    return ctx.raw().select(*KEY, ann["period"].alias("period"), ann["min_usd"].alias("min_usd"),
-                            ann["max_usd"].alias("max_usd"), ann["fx_assumed"].alias("fx_assumed"))
+    df = ctx.raw().withColumn("__cur", cur)
+    return salary.annualize(df, "__cur", ctx.rates).select(
+        *KEY, "period", "min_usd", "max_usd", "fx_assumed")
 
 
 def resolve_city(spark: SparkSession, root: str) -> DataFrame:

@@ -46,6 +46,17 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint a small derived table into the shared work dir.
+
+    Used before iterative model fitting so each iteration reads the stored
+    table instead of recomputing the postings pipeline, and so a lost
+    executor does not force that recomputation either.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
     """True when ``df`` has at most ``max_rows`` rows (reads at most max+1)."""
     return df.limit(max_rows + 1).count() <= max_rows

@@ -62,12 +62,29 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry long free text; their per-row work is CPU-heavy.
+TEXT_HEAVY = ("postings_raw",)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the scan yields fewer tasks than cores.
+
+    Large inputs already scan as many splits and are left alone; a small
+    file with one row group would otherwise run all text work in one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table from a folder of ``<name>.parquet`` files."""
     reader = spark.read
     if name in DECLARED:
         reader = reader.schema(DECLARED[name])
-    return reader.parquet(table_path(root, name))
+    df = reader.parquet(table_path(root, name))
+    return spread(df) if name in TEXT_HEAVY else df
 
 
 class Tables:
