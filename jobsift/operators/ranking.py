@@ -119,24 +119,24 @@ def ordered_row_number(df: DataFrame, partition_by: list, order_by: list,
     part_cols = [F.col(c) if isinstance(c, str) else c for c in partition_by]
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    gcols = [f"__p{i}" for i in range(len(part_cols))]
+    gcols = [f"__rn_p{i}" for i in range(len(part_cols))]
     keyed = df.withColumns({g: c for g, c in zip(gcols, part_cols)})
     sort_spec = [F.col(g).asc_nulls_first() for g in gcols] + order_cols
     numbered = (keyed.repartitionByRange(n, *sort_spec)
                 .sortWithinPartitions(*sort_spec)
-                .withColumn("__mid", F.monotonically_increasing_id())
-                .withColumn("__pid", F.shiftright("__mid", 33))
-                .withColumn("__local", F.col("__mid").bitwiseAND(F.lit((1 << 33) - 1))))
-    stats = numbered.groupBy(*gcols, "__pid").agg(
-        F.count(F.lit(1)).alias("__n"), F.min("__local").alias("__first"))
-    w = Window.partitionBy(*gcols).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    stats = stats.withColumn("__off", F.coalesce(F.sum("__n").over(w), F.lit(0)))
-    stats = stats.select(*[F.col(g).alias(f"__s{g}") for g in gcols],
-                         F.col("__pid").alias("__spid"), "__first", "__off")
+                .withColumn("__rn_mid", F.monotonically_increasing_id())
+                .withColumn("__rn_pid", F.shiftright("__rn_mid", 33))
+                .withColumn("__rn_local", F.col("__rn_mid").bitwiseAND(F.lit((1 << 33) - 1))))
+    stats = numbered.groupBy(*gcols, "__rn_pid").agg(
+        F.count(F.lit(1)).alias("__rn_n"), F.min("__rn_local").alias("__rn_first"))
+    w = Window.partitionBy(*gcols).orderBy("__rn_pid").rowsBetween(Window.unboundedPreceding, -1)
+    stats = stats.withColumn("__rn_off", F.coalesce(F.sum("__rn_n").over(w), F.lit(0)))
+    stats = stats.select(*[F.col(g).alias(f"__rn_s{g}") for g in gcols],
+                         F.col("__rn_pid").alias("__rn_spid"), "__rn_first", "__rn_off")
     # null-safe join on the group keys plus the partition id
-    cond = [F.col(g).eqNullSafe(F.col(f"__s{g}")) for g in gcols] + [F.col("__pid") == F.col("__spid")]
+    cond = [F.col(g).eqNullSafe(F.col(f"__rn_s{g}")) for g in gcols] + [F.col("__rn_pid") == F.col("__rn_spid")]
     joined = numbered.join(F.broadcast(stats), cond, "inner")
-    rn = F.col("__off") + (F.col("__local") - F.col("__first")) + 1
+    rn = F.col("__rn_off") + (F.col("__rn_local") - F.col("__rn_first")) + 1
     return joined.select(*df.columns, rn.alias(name))
 
 
