@@ -57,9 +57,21 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+# Results of size checks and lookup collects, per session and plan, so a job
+# that uses the same lookup in several places reads it once.
+_MEMO: dict = {}
+
+
+def _memo_key(df: DataFrame, what: str, bound: int):
+    return (id(df.sparkSession), df.semanticHash(), what, bound)
+
+
 def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
     """True when ``df`` has at most ``max_rows`` rows (reads at most max+1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    key = _memo_key(df, "small", max_rows)
+    if key not in _MEMO:
+        _MEMO[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _MEMO[key]
 
 
 def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -79,7 +91,10 @@ def collect_lookup(df: DataFrame, max_rows: int = MAX_LITERAL_ROWS) -> list:
     the bound is enforced so a misuse fails loudly instead of swamping the
     driver.
     """
-    rows = df.limit(max_rows + 1).collect()
+    key = _memo_key(df, "rows", max_rows)
+    if key not in _MEMO:
+        _MEMO[key] = df.limit(max_rows + 1).collect()
+    rows = _MEMO[key]
     if len(rows) > max_rows:
         raise ValueError(
             f"lookup has more than {max_rows} rows; join it instead of "
