@@ -253,3 +253,14 @@ def regression_metrics(spark: SparkSession, root: str) -> DataFrame:
                      (F.col("y") - F.col("pred")).alias("e")).where(F.col("group_key").isNotNull())
     return longf.groupBy("group_key").agg(
         F.count(F.lit(1)).alias("n"), F.avg(F.abs("e")).alias("mae"), F.sqrt(F.avg(F.col("e") * F.col("e"))).alias("rmse"))
+
+
+# Reference SQL for land_salary_history (tables as views); tests compare the job with it.
+LAND_SALARY_HISTORY_SQL = """
+SELECT record_id, year, country_code, salary FROM (
+  SELECT h.record_id, h.work_year AS year, h.employee_residence AS country_code,
+         coalesce(h.salary_in_usd, h.salary * coalesce(f.rate_to_usd, 1.0)) AS salary
+  FROM salary_history h LEFT JOIN fx_rates f ON f.currency = h.salary_currency
+) s
+WHERE salary > 0
+"""

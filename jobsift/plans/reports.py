@@ -270,3 +270,18 @@ def latest_postings(spark: SparkSession, root: str, limit: int = 100) -> DataFra
     top = base.orderBy(*order).limit(limit)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                       "job_ref", "title", "company_name", "posted_on", "scraped_at")
+
+
+def salary_by_source_period(spark: SparkSession, root: str) -> DataFrame:
+    """Pay-period mix per source after annualizing: postings per period, and their share of the source.
+
+    ``period`` is year, month, week or hour as inferred from the bounds, or
+    NULL where no bounds were given or none fits a plausible range.  A source
+    whose postings are mostly hourly or unparseable shows up at once.
+    """
+    base = Context(spark, root).base()
+    counts = base.groupBy("source_name", "period").agg(
+        F.count(F.lit(1)).alias("postings"), F.avg("mid_usd").alias("mean_salary"))
+    total = F.sum("postings").over(Window.partitionBy("source_name"))
+    return counts.select("source_name", "period", "postings",
+                         (F.col("postings") / total).alias("share"), "mean_salary")

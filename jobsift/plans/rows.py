@@ -241,3 +241,19 @@ def backfill_from_description(spark: SparkSession, root: str) -> DataFrame:
     return backfill(ctx.raw(), ctx)
 
 
+
+
+# Reference SQL for normalize_work_mode (postings_raw as a view); tests compare the job with it.
+NORMALIZE_WORK_MODE_SQL = """
+SELECT job_ref, scraped_at, remote_option, work_mode,
+       CASE WHEN work_mode IS NOT NULL THEN 'ok'
+            WHEN k IS NULL OR k IN ('', 'na', 'nan', '_na_') THEN 'missing'
+            ELSE 'invalid' END AS status
+FROM (
+  SELECT job_ref, scraped_at, remote_option, k,
+         CASE WHEN k IN ('onsite', 'on-site', '0', 'false') THEN 'Onsite'
+              WHEN k IN ('hybrid', '50') THEN 'Hybrid'
+              WHEN k IN ('remote', '100', 'true') THEN 'Remote' END AS work_mode
+  FROM (SELECT *, lower(trim(remote_option)) AS k FROM postings_raw) p
+) q
+"""
