@@ -21,9 +21,17 @@ def clean_postings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _star(ctx: Context, path: str | None = None) -> dict:
-    cleaned = clean(ctx.raw(), ctx)
+    """Clean once, store the cleaned rows next to the star, then split them.
+
+    Six star tables derive from the cleaned postings; reading them from
+    storage keeps the text extraction from running once per table, and a
+    lost executor re-reads stored rows instead of re-cleaning.
+    """
+    path = path or fresh_path(ctx.spark, "star")
+    clean(ctx.raw(), ctx).write.mode("overwrite").parquet(f"{path}/_cleaned")
+    cleaned = ctx.spark.read.parquet(f"{path}/_cleaned")
     star = ST.build_star(cleaned, ctx.lex.skills, ctx.lex.roles)
-    return ST.save_star(star, path or fresh_path(ctx.spark, "star"))
+    return ST.save_star(star, path)
 
 
 def build_star(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
