@@ -19,14 +19,16 @@ def posting_key(df: DataFrame):
                             part("company_name").alias("c"), part("location").alias("l")))
 
 
-def dedupe_postings(raw: DataFrame) -> DataFrame:
+def dedupe_postings(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per duplicate key: the first landed (smallest scraped_at, then job_ref).
 
     Written as a hash aggregate (``min_by`` the landing order) rather than a
     sorted window, so the map side already keeps one row per key and a hot
-    key never has to be sorted in one task.
+    key never has to be sorted in one task.  ``keep`` names the columns to
+    carry through; the scan then reads only those and the key columns,
+    instead of every column (long descriptions included).
     """
-    cols = raw.columns
+    cols = keep or raw.columns
     payload = F.struct(*[F.col(c).alias(c) for c in cols])
     order = F.struct(F.col("scraped_at"), F.col("job_ref"))
     best = (raw.withColumn("__key", posting_key(raw))

@@ -35,8 +35,9 @@ class Context:
     def raw(self) -> DataFrame:
         return self.t.postings_raw
 
-    def deduped(self) -> DataFrame:
-        return dedupe_postings(self.t.postings_raw)
+    def deduped(self, keep: list[str] | None = None) -> DataFrame:
+        """Deduplicated landed postings, carrying only ``keep`` columns when given."""
+        return dedupe_postings(self.t.postings_raw, keep)
 
     # -- standard derived columns -------------------------------------
     def normalized(self, df: DataFrame) -> DataFrame:

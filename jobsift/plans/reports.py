@@ -30,9 +30,9 @@ def _attach(df: DataFrame, one_row: DataFrame) -> DataFrame:
 
 def dedupe_postings(spark: SparkSession, root: str) -> DataFrame:
     """Remove duplicate postings (same URL, or same title/company/location), keeping the first landed."""
-    return Context(spark, root).deduped().select(
-        "job_ref", "source_name", "title", "company_name", "location", "url",
-        "min_salary", "max_salary", "scraped_at")
+    cols = ["job_ref", "source_name", "title", "company_name", "location", "url",
+            "min_salary", "max_salary", "scraped_at"]
+    return Context(spark, root).deduped(cols).select(*cols)
 
 
 def yearly_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -183,7 +183,8 @@ def company_key(c) -> "F.Column":
 
 def top_companies(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Most frequent hiring companies with their share of all postings."""
-    base = Context(spark, root).deduped().select(company_key("company_name").alias("company_key"))
+    base = Context(spark, root).deduped(["company_name"]).select(
+        company_key("company_name").alias("company_key"))
     total = base.agg(F.count(F.lit(1)).alias("__all"))
     counts = base.where(F.col("company_key").isNotNull()).groupBy("company_key") \
         .agg(F.count(F.lit(1)).alias("count"))
@@ -257,14 +258,16 @@ def cap_per_year(spark: SparkSession, root: str, n: int = 250_000) -> DataFrame:
 
 def sample_postings(spark: SparkSession, root: str, n: int = 50_000, seed: int = 42) -> DataFrame:
     """Repeatable sample of exactly n postings without replacement (hash order with a seed)."""
-    base = Context(spark, root).deduped().select("job_ref", "scraped_at", "title", "company_name")
+    base = Context(spark, root).deduped(["job_ref", "scraped_at", "title", "company_name"]).select(
+        "job_ref", "scraped_at", "title", "company_name")
     h = F.xxhash64(F.lit(seed), F.col("job_ref"), F.col("scraped_at"))
     return base.orderBy(h, "job_ref", "scraped_at").limit(n)
 
 
 def latest_postings(spark: SparkSession, root: str, limit: int = 100) -> DataFrame:
     """Newest postings first by leniently parsed posting date, NULLs last, for previews."""
-    base = Context(spark, root).deduped().select(
+    base = Context(spark, root).deduped(
+        ["job_ref", "title", "company_name", "posted_date", "scraped_at"]).select(
         "job_ref", "title", "company_name", N.posted_on("posted_date").alias("posted_on"), "scraped_at")
     order = [F.desc_nulls_last("posted_on"), F.desc("scraped_at"), F.asc("job_ref")]
     top = base.orderBy(*order).limit(limit)
