@@ -101,3 +101,20 @@ def union_sources(spark: SparkSession, root: str) -> DataFrame:
         F.col("id").alias("source_id"), F.lit("remote_board").alias("source_name"),
         F.col("position").alias("title"), F.col("company").alias("company_name"))
     return postings.unionByName(search, allowMissingColumns=True).unionByName(remote, allowMissingColumns=True)
+
+
+# Reference SQL for land_remote_feed (remote_feed as a view, session time zone UTC).
+LAND_REMOTE_FEED_SQL = """
+SELECT id, year, company, position, tags_text, location, url, salary FROM (
+  SELECT *,
+         CAST(CASE WHEN epoch IS NOT NULL THEN year(to_timestamp(epoch))
+                   WHEN regexp_full_match(substr(date, 1, 4), '[0-9]{4}') THEN CAST(substr(date, 1, 4) AS INTEGER)
+                   ELSE 0 END AS INTEGER) AS year,
+         array_to_string(tags, ', ') AS tags_text,
+         lower(concat_ws(' ', position, description, array_to_string(tags, ' '))) AS t
+  FROM remote_feed WHERE id IS NOT NULL) f
+WHERE year BETWEEN 2018 AND 2025
+  AND (t LIKE '%data%' OR t LIKE '%analyst%' OR t LIKE '%analytics%' OR t LIKE '%machine learning%'
+       OR t LIKE '%scientist%' OR t LIKE '%sql%' OR t LIKE '%python%' OR t LIKE '%ai%' OR t LIKE '%ml%'
+       OR t LIKE '%bi%')
+"""

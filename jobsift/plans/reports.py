@@ -288,3 +288,33 @@ def salary_by_source_period(spark: SparkSession, root: str) -> DataFrame:
     total = F.sum("postings").over(Window.partitionBy("source_name"))
     return counts.select("source_name", "period", "postings",
                          (F.col("postings") / total).alias("share"), "mean_salary")
+
+
+# Reference SQL (DuckDB over the tables as views) for two reports; tests compare the jobs with them.
+# Duplicate key: the URL, or the trimmed lower-case title, company and location.
+DEDUPE_POSTINGS_SQL = """
+SELECT job_ref, source_name, title, company_name, location, url, min_salary, max_salary, scraped_at
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY dkey ORDER BY scraped_at, job_ref) AS rn
+  FROM (
+    SELECT *, CASE WHEN url IS NOT NULL THEN 'u' || url
+                   ELSE 't' || coalesce(lower(regexp_replace(title, '^\\s+|\\s+$', '', 'g')), '') || chr(1)
+                        || coalesce(lower(regexp_replace(company_name, '^\\s+|\\s+$', '', 'g')), '') || chr(1)
+                        || coalesce(lower(regexp_replace(location, '^\\s+|\\s+$', '', 'g')), '') END AS dkey
+    FROM postings_raw) k) r
+WHERE rn = 1
+"""
+
+TOP_COMPANIES_SQL = """
+WITH base AS (""" + DEDUPE_POSTINGS_SQL + """),
+keys AS (
+  SELECT upper(regexp_replace(regexp_replace(company_name, '\\s+', ' ', 'g'), '^ | $', '', 'g')) AS company_key
+  FROM base),
+counts AS (SELECT company_key, count(*) AS cnt FROM keys
+           WHERE company_key IS NOT NULL AND company_key <> '' GROUP BY company_key)
+SELECT CAST(row_number() OVER (ORDER BY cnt DESC, company_key) AS INTEGER) AS rank, company_key,
+       cnt AS count, cnt / (SELECT count(*) FROM base) AS share
+FROM counts
+ORDER BY rank
+LIMIT 10
+"""

@@ -257,3 +257,11 @@ FROM (
   FROM (SELECT *, lower(trim(remote_option)) AS k FROM postings_raw) p
 ) q
 """
+
+# Reference SQL for normalize_experience (postings_raw as a view).
+NORMALIZE_EXPERIENCE_SQL = """
+SELECT job_ref, scraped_at, required_exp,
+       CASE upper(trim(required_exp)) WHEN 'EN' THEN 0 WHEN 'MI' THEN 2 WHEN 'SE' THEN 5 WHEN 'EX' THEN 8
+            ELSE CAST(nullif(regexp_extract(required_exp, '[0-9]+'), '') AS INTEGER) END AS exp_years
+FROM postings_raw
+"""
