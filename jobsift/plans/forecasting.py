@@ -264,3 +264,13 @@ SELECT record_id, year, country_code, salary FROM (
 ) s
 WHERE salary > 0
 """
+
+# Reference SQL for variability_check (tables as views).
+VARIABILITY_CHECK_SQL = """
+SELECT country_code, n, mean, std, cv, coalesce(cv > 0.2, false) AS enough FROM (
+  SELECT country_code, n, mean, std, std / mean AS cv FROM (
+    SELECT country_code, count(*) AS n, avg(salary) AS mean,
+           CASE WHEN count(*) >= 2 THEN stddev_samp(salary) END AS std
+    FROM (""" + LAND_SALARY_HISTORY_SQL + """) v
+    GROUP BY country_code) a) b
+"""

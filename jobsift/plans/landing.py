@@ -118,3 +118,18 @@ WHERE year BETWEEN 2018 AND 2025
        OR t LIKE '%scientist%' OR t LIKE '%sql%' OR t LIKE '%python%' OR t LIKE '%ai%' OR t LIKE '%ml%'
        OR t LIKE '%bi%')
 """
+
+# Reference SQL for land_search_results (search_results as a view).
+LAND_SEARCH_RESULTS_SQL = """
+SELECT DISTINCT result_id, title, description, CAST(created AS VARCHAR) AS created, redirect_url,
+       contract_type, contract_time, salary_is_predicted, salary_min, salary_max, latitude, longitude,
+       struct_extract(company, 'display_name') AS company,
+       struct_extract(category, 'label') AS category,
+       struct_extract(category, 'tag') AS category_tag,
+       struct_extract(location, 'display_name') AS location_name,
+       CASE WHEN len(a) >= 1 THEN a[1] END AS country,
+       CASE WHEN len(a) >= 2 THEN a[2] END AS region,
+       CASE WHEN len(a) >= 3 THEN a[len(a)] END AS city,
+       country_source
+FROM (SELECT *, struct_extract(location, 'area') AS a FROM search_results) s
+"""
