@@ -17,6 +17,7 @@ from jobsift.functions import normalize as N
 from jobsift.functions.text import collapse, strip
 from jobsift.operators import ranking
 from jobsift.plans.context import Context
+from jobsift.runtime import materialize
 
 
 def _one(df: DataFrame) -> DataFrame:
@@ -74,6 +75,9 @@ def describe_salary(spark: SparkSession, root: str) -> DataFrame:
     longf = base.select(F.explode(F.array(
         *[F.struct(F.lit(m).alias("measure"), F.col(m).alias("v")) for m in ("min_usd", "max_usd", "mid_usd")]
     )).alias("m")).select("m.*").where(F.col("v").isNotNull())
+    # The quartiles take several passes; they read this stored two-column
+    # table instead of re-running deduplication and normalization each time.
+    longf = materialize(longf)
     stats = longf.groupBy("measure").agg(
         F.count(F.lit(1)).alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
         F.min("v").alias("min"), F.max("v").alias("max"))
@@ -116,6 +120,8 @@ def salary_box_stats(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     base = Context(spark, root).base(country=True) \
         .where(F.col("country_code").isNotNull() & F.col("mid_usd").isNotNull()) \
         .select("country_code", "mid_usd")
+    # Stored once: the top-group pick, the quantile passes and the fences all read it.
+    base = materialize(base)
     top = F.broadcast(_top_groups(base, "country_code", k))
     rows = base.join(top, "country_code", "left_semi")
     qs = ranking.quantile_columns(rows, "mid_usd", {"q1": 0.25, "median": 0.5, "q3": 0.75}, by=["country_code"])
