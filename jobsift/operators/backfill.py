@@ -11,21 +11,24 @@ from jobsift.operators import geo
 from jobsift.operators import skills as SK
 
 
-def backfill(df: DataFrame, ctx) -> DataFrame:
+def backfill(df: DataFrame, ctx, keep_skills: bool = False) -> DataFrame:
     """Fill missing cells of landed postings from their description.
 
     Salary bounds are filled only when both are missing (and the currency
     only with them); a present value is never changed.  Rows without a
     description are left as they are.  ``filled`` lists the filled fields.
+    With ``keep_skills`` the description's skills stay on as the array
+    column ``desc_skills``, so a later step need not match them again.
     """
     lex = ctx.lex
     desc = F.col("job_description")
     has_desc = desc.isNotNull() & (F.length(desc) > 0)
     sal = X.salary_from_text(desc, lex)
     names = geo.country_names(ctx.t.countries_ref)
+    desc_skills = SK.description_skills(desc, lex.skills)
     extracted = {
         "required_exp": X.experience_years(desc).cast("string"),
-        "skills": F.array_join(SK.description_skills(desc, lex.skills), ", "),
+        "skills": F.array_join(F.col("__x.skill_array"), ", "),
         "education_level": X.education(desc, lex),
         "industry": X.industry(desc, lex),
         "employment_type": X.employment_type(F.col("title"), desc, lex),
@@ -35,8 +38,10 @@ def backfill(df: DataFrame, ctx) -> DataFrame:
     }
     # every extraction is computed once into one struct column
     sal_struct = F.struct(*[v.alias(k) for k, v in sal.items()])
-    out = df.withColumn("__x", F.struct(*[v.alias(k) for k, v in extracted.items()],
-                                        sal_struct.alias("salary")))
+    out = df.withColumn("__x", F.struct(desc_skills.alias("skill_array"), sal_struct.alias("salary")))
+    out = out.withColumn("__x", F.struct(F.col("__x.skill_array").alias("skill_array"),
+                                         F.col("__x.salary").alias("salary"),
+                                         *[v.alias(k) for k, v in extracted.items()]))
     filled = []
     fills = {}
     for name in extracted:
@@ -54,4 +59,7 @@ def backfill(df: DataFrame, ctx) -> DataFrame:
     fills["filled"] = F.array_compact(F.array(*filled))
     out = out.withColumns(fills)
     level = X.job_level(F.col("title"), desc, lex)
-    return out.withColumn("job_level", level).drop("__x")
+    out = out.withColumn("job_level", level)
+    if keep_skills:
+        out = out.withColumn("desc_skills", F.col("__x.skill_array"))
+    return out.drop("__x")

@@ -37,7 +37,7 @@ def clean(raw: DataFrame, ctx) -> DataFrame:
     """Canonical cleaned postings, one row per landed row."""
     lex = ctx.lex
     t = ctx.t
-    df = backfill(raw, ctx)
+    df = backfill(raw, ctx, keep_skills=True)
     mode, mode_status = N.work_mode("remote_option")
     emp, emp_status = N.employment("employment_type", lex.kind("employment_type"))
     size, size_status = N.company_size("company_size")
@@ -66,7 +66,7 @@ def clean(raw: DataFrame, ctx) -> DataFrame:
     field = SK.canonical_skill_field(F.col("skills"), lex.skills)
     df = df.withColumns({
         "__field": field,
-        "__desc_skills": SK.description_skills(F.col("job_description"), lex.skills),
+        "__desc_skills": F.col("desc_skills"),
     })
     df = df.withColumn("skill_list", F.array_distinct(F.concat(F.col("__field.skills"), F.col("__desc_skills"))))
     roles = standardize_title(F.col("title"), lex.roles)
