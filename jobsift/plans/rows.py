@@ -265,3 +265,55 @@ SELECT job_ref, scraped_at, required_exp,
             ELSE CAST(nullif(regexp_extract(required_exp, '[0-9]+'), '') AS INTEGER) END AS exp_years
 FROM postings_raw
 """
+
+# Reference SQL for annualize_salary (postings_raw, term_lexicon and fx_rates as views).
+# Plausible ranges per pay period, in USD, and the factor to a year:
+# year 20,000-500,000 x1; month 1,500-40,000 x12; week 400-8,000 x52; hour 15-250 x2,080.
+ANNUALIZE_SALARY_SQL = """
+WITH codes AS (SELECT DISTINCT value FROM term_lexicon WHERE kind = 'currency'),
+words AS (SELECT keyword, arg_min(value, priority) AS value FROM (
+            SELECT value, priority, unnest(keywords) AS keyword FROM term_lexicon WHERE kind = 'currency') k
+          GROUP BY keyword),
+p AS (SELECT job_ref, scraped_at, min_salary, max_salary,
+             regexp_replace(currency, '^\\s+|\\s+$', '', 'g') AS t FROM postings_raw),
+c AS (SELECT p.*,
+             CASE WHEN t IS NULL OR t IN ('', 'NA', 'nan', 'NaN', '_NA_') THEN NULL
+                  WHEN upper(t) IN (SELECT value FROM codes) THEN upper(t)
+                  ELSE (SELECT w.value FROM words w WHERE w.keyword = lower(p.t)) END AS cur
+      FROM p),
+r AS (SELECT c.*, f.rate_to_usd AS rate FROM c LEFT JOIN fx_rates f ON f.currency = c.cur),
+b AS (SELECT job_ref, scraped_at, (cur IS NULL OR rate IS NULL) AS fx_assumed,
+             coalesce(min_salary, max_salary) * coalesce(rate, 1.0) AS lo,
+             coalesce(max_salary, min_salary) * coalesce(rate, 1.0) AS hi
+      FROM r),
+q AS (SELECT *, CASE WHEN lo IS NULL OR lo <= 0 OR hi <= 0 THEN NULL
+                     WHEN lo BETWEEN 20000 AND 500000 AND hi BETWEEN 20000 AND 500000 THEN 'year'
+                     WHEN lo BETWEEN 1500 AND 40000 AND hi BETWEEN 1500 AND 40000 THEN 'month'
+                     WHEN lo BETWEEN 400 AND 8000 AND hi BETWEEN 400 AND 8000 THEN 'week'
+                     WHEN lo BETWEEN 15 AND 250 AND hi BETWEEN 15 AND 250 THEN 'hour' END AS period
+      FROM b)
+SELECT job_ref, scraped_at, period,
+       lo * CASE period WHEN 'year' THEN 1 WHEN 'month' THEN 12 WHEN 'week' THEN 52 WHEN 'hour' THEN 2080 END AS min_usd,
+       hi * CASE period WHEN 'year' THEN 1 WHEN 'month' THEN 12 WHEN 'week' THEN 52 WHEN 'hour' THEN 2080 END AS max_usd,
+       fx_assumed
+FROM q
+"""
+
+# Reference SQL for normalize_company_size (postings_raw as a view).
+NORMALIZE_COMPANY_SIZE_SQL = """
+WITH p AS (SELECT job_ref, scraped_at, company_size,
+                  regexp_replace(company_size, '^\\s+|\\s+$', '', 'g') AS t FROM postings_raw),
+n AS (SELECT *, list_max(list_transform(regexp_extract_all(replace(t, ',', ''), '[0-9]+[kK]?'),
+                  lambda x: CASE WHEN lower(right(x, 1)) = 'k' THEN CAST(left(x, length(x) - 1) AS DOUBLE) * 1000
+                            ELSE CAST(x AS DOUBLE) END)) AS size
+      FROM p),
+b AS (SELECT *, CASE WHEN lower(t) IN ('startup', 'small', 'medium', 'large', 'enterprise')
+                     THEN upper(left(t, 1)) || lower(substr(t, 2))
+                     WHEN size < 10 THEN 'Startup' WHEN size < 50 THEN 'Small' WHEN size < 250 THEN 'Medium'
+                     WHEN size < 1000 THEN 'Large' WHEN size >= 1000 THEN 'Enterprise' END AS bucket
+      FROM n)
+SELECT job_ref, scraped_at, company_size, bucket AS size_bucket,
+       CASE WHEN t IS NULL OR t IN ('', 'NA', 'nan', 'NaN', '_NA_') THEN 'missing'
+            WHEN bucket IS NULL THEN 'invalid' ELSE 'ok' END AS status
+FROM b
+"""
