@@ -317,3 +317,42 @@ SELECT job_ref, scraped_at, company_size, bucket AS size_bucket,
             WHEN bucket IS NULL THEN 'invalid' ELSE 'ok' END AS status
 FROM b
 """
+
+# Reference SQL for normalize_currency (postings_raw and term_lexicon as views).
+NORMALIZE_CURRENCY_SQL = """
+WITH codes AS (SELECT DISTINCT value FROM term_lexicon WHERE kind = 'currency'),
+words AS (SELECT keyword, arg_min(value, priority) AS value FROM (
+            SELECT value, priority, unnest(keywords) AS keyword FROM term_lexicon WHERE kind = 'currency') k
+          GROUP BY keyword),
+p AS (SELECT job_ref, scraped_at, currency, regexp_replace(currency, '^\\s+|\\s+$', '', 'g') AS t
+      FROM postings_raw)
+SELECT job_ref, scraped_at, currency AS currency_raw,
+       CASE WHEN t IS NULL OR t IN ('', 'NA', 'nan', 'NaN', '_NA_') THEN NULL
+            WHEN upper(t) IN (SELECT value FROM codes) THEN upper(t)
+            ELSE (SELECT w.value FROM words w WHERE w.keyword = lower(p.t)) END AS currency
+FROM p
+"""
+
+# Reference SQL for normalize_employment_type (postings_raw and term_lexicon as views).
+NORMALIZE_EMPLOYMENT_TYPE_SQL = """
+WITH vals AS (SELECT DISTINCT value FROM term_lexicon WHERE kind = 'employment_type'),
+words AS (SELECT keyword, arg_min(value, priority) AS value FROM (
+            SELECT value, priority,
+                   trim(regexp_replace(regexp_replace(lower(unnest(keywords)), '[-_]', ' ', 'g'), '\\s+', ' ', 'g'))
+                     AS keyword
+            FROM term_lexicon WHERE kind = 'employment_type') k
+          GROUP BY keyword),
+p AS (SELECT job_ref, scraped_at, employment_type,
+             regexp_replace(employment_type, '^\\s+|\\s+$', '', 'g') AS t FROM postings_raw),
+m AS (SELECT p.*,
+             CASE WHEN t IS NULL OR t IN ('', 'NA', 'nan', 'NaN', '_NA_') THEN NULL
+                  WHEN t IN (SELECT value FROM vals) THEN t
+                  ELSE (SELECT w.value FROM words w
+                        WHERE w.keyword = trim(regexp_replace(regexp_replace(lower(p.t), '[-_]', ' ', 'g'),
+                                                              '\\s+', ' ', 'g'))) END AS norm
+      FROM p)
+SELECT job_ref, scraped_at, employment_type, norm AS employment_norm,
+       CASE WHEN t IS NULL OR t IN ('', 'NA', 'nan', 'NaN', '_NA_') THEN 'missing'
+            WHEN norm IS NULL THEN 'invalid' ELSE 'ok' END AS status
+FROM m
+"""
