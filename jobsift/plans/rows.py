@@ -356,3 +356,18 @@ SELECT job_ref, scraped_at, employment_type, norm AS employment_norm,
             WHEN norm IS NULL THEN 'invalid' ELSE 'ok' END AS status
 FROM m
 """
+
+# Reference SQL for parse_salary_range (postings_raw as a view).
+PARSE_SALARY_RANGE_SQL = """
+WITH n AS (
+  SELECT job_ref, scraped_at, salary_text,
+         list_transform(regexp_extract_all(replace(salary_text, ',', ''), '[0-9]+(?:\\.[0-9]+)?[kKmM]?'),
+           lambda x: CAST(trunc(CASE WHEN lower(right(x, 1)) = 'k' THEN CAST(left(x, length(x) - 1) AS DOUBLE) * 1000
+                                     WHEN lower(right(x, 1)) = 'm' THEN CAST(left(x, length(x) - 1) AS DOUBLE) * 1000000
+                                     ELSE CAST(x AS DOUBLE) END) AS BIGINT)) AS nums
+  FROM postings_raw WHERE salary_text IS NOT NULL)
+SELECT job_ref, scraped_at, salary_text,
+       CASE WHEN len(nums) >= 1 THEN nums[1] END AS min_salary,
+       CASE WHEN len(nums) >= 2 THEN nums[2] WHEN len(nums) = 1 THEN nums[1] END AS max_salary
+FROM n
+"""
