@@ -371,3 +371,35 @@ SELECT job_ref, scraped_at, salary_text,
        CASE WHEN len(nums) >= 2 THEN nums[2] WHEN len(nums) = 1 THEN nums[1] END AS max_salary
 FROM n
 """
+
+# Reference SQL for null_sentinels (postings_raw as a view): trimmed text, NULL for empty text and
+# the sentinels NA, nan, NaN, _NA_, NULL and None; country keeps NA, a real country code.
+NULL_SENTINELS_SQL = """
+WITH t AS (
+  SELECT min_salary, scraped_at,
+         regexp_replace(job_ref, '^\\s+|\\s+$', '', 'g') AS job_ref,
+         regexp_replace(title, '^\\s+|\\s+$', '', 'g') AS title,
+         regexp_replace(company_name, '^\\s+|\\s+$', '', 'g') AS company_name,
+         regexp_replace(country, '^\\s+|\\s+$', '', 'g') AS country,
+         regexp_replace(city, '^\\s+|\\s+$', '', 'g') AS city,
+         regexp_replace(currency, '^\\s+|\\s+$', '', 'g') AS currency,
+         regexp_replace(employment_type, '^\\s+|\\s+$', '', 'g') AS employment_type,
+         regexp_replace(remote_option, '^\\s+|\\s+$', '', 'g') AS remote_option,
+         regexp_replace(required_exp, '^\\s+|\\s+$', '', 'g') AS required_exp
+  FROM postings_raw)
+SELECT CASE WHEN job_ref NOT IN ('', 'NA', 'nan', 'NaN', '_NA_', 'NULL', 'None') THEN job_ref END AS job_ref,
+       CASE WHEN title NOT IN ('', 'NA', 'nan', 'NaN', '_NA_', 'NULL', 'None') THEN title END AS title,
+       CASE WHEN company_name NOT IN ('', 'NA', 'nan', 'NaN', '_NA_', 'NULL', 'None') THEN company_name END
+         AS company_name,
+       CASE WHEN country NOT IN ('', 'nan', 'NaN', '_NA_', 'NULL', 'None') THEN country END AS country,
+       CASE WHEN city NOT IN ('', 'NA', 'nan', 'NaN', '_NA_', 'NULL', 'None') THEN city END AS city,
+       CASE WHEN currency NOT IN ('', 'NA', 'nan', 'NaN', '_NA_', 'NULL', 'None') THEN currency END AS currency,
+       CASE WHEN employment_type NOT IN ('', 'NA', 'nan', 'NaN', '_NA_', 'NULL', 'None') THEN employment_type END
+         AS employment_type,
+       CASE WHEN remote_option NOT IN ('', 'NA', 'nan', 'NaN', '_NA_', 'NULL', 'None') THEN remote_option END
+         AS remote_option,
+       CASE WHEN required_exp NOT IN ('', 'NA', 'nan', 'NaN', '_NA_', 'NULL', 'None') THEN required_exp END
+         AS required_exp,
+       min_salary, scraped_at
+FROM t
+"""
