@@ -17,6 +17,7 @@ from jobsift.functions import normalize as N
 from jobsift.functions.text import collapse, strip
 from jobsift.operators import ranking
 from jobsift.plans.context import Context
+from jobsift.plans.rows import ANNUALIZE_SALARY_SQL
 from jobsift.runtime import materialize
 
 
@@ -324,3 +325,19 @@ FROM counts
 ORDER BY rank
 LIMIT 10
 """
+
+# Reference SQL for describe_salary: deduplicated postings joined to their annualized bounds,
+# then per measure count, mean, sample deviation, min, interpolated quartiles and max.
+DESCRIBE_SALARY_SQL = """
+WITH base AS (""" + DEDUPE_POSTINGS_SQL + """),
+usd AS (SELECT DISTINCT job_ref, scraped_at, min_usd, max_usd FROM (""" + ANNUALIZE_SALARY_SQL + """) a),
+v AS (SELECT u.min_usd, u.max_usd, (u.min_usd + u.max_usd) / 2 AS mid_usd
+      FROM base b JOIN usd u ON u.job_ref = b.job_ref AND u.scraped_at = b.scraped_at),
+l AS (SELECT 'min_usd' AS measure, min_usd AS x FROM v UNION ALL
+      SELECT 'max_usd', max_usd FROM v UNION ALL
+      SELECT 'mid_usd', mid_usd FROM v)
+SELECT measure, count(x) AS count, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min,
+       quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3, max(x) AS max
+FROM l WHERE x IS NOT NULL
+GROUP BY measure
+"""
