@@ -17,7 +17,7 @@ from jobsift.functions import normalize as N
 from jobsift.functions.text import collapse, strip
 from jobsift.operators import ranking
 from jobsift.plans.context import Context
-from jobsift.plans.rows import ANNUALIZE_SALARY_SQL
+from jobsift.plans.rows import ANNUALIZE_SALARY_SQL, NORMALIZE_CURRENCY_SQL, NORMALIZE_WORK_MODE_SQL
 from jobsift.runtime import materialize
 
 
@@ -341,3 +341,36 @@ SELECT measure, count(x) AS count, avg(x) AS mean, stddev_samp(x) AS std, min(x)
 FROM l WHERE x IS NOT NULL
 GROUP BY measure
 """
+
+# Reference SQL for value_shares: currency (NULL counted) and work mode (NULL left out) shares.
+VALUE_SHARES_SQL = """
+WITH base AS (""" + DEDUPE_POSTINGS_SQL + """),
+cur AS (SELECT DISTINCT job_ref, scraped_at, currency FROM (""" + NORMALIZE_CURRENCY_SQL + """) c),
+mode AS (SELECT DISTINCT job_ref, scraped_at, work_mode FROM (""" + NORMALIZE_WORK_MODE_SQL + """) m),
+l AS (SELECT 'currency' AS attribute, c.currency AS value
+      FROM base b JOIN cur c ON c.job_ref = b.job_ref AND c.scraped_at = b.scraped_at
+      UNION ALL
+      SELECT 'work_mode', m.work_mode
+      FROM base b JOIN mode m ON m.job_ref = b.job_ref AND m.scraped_at = b.scraped_at
+      WHERE m.work_mode IS NOT NULL),
+n AS (SELECT attribute, value, count(*) AS count FROM l GROUP BY attribute, value)
+SELECT attribute, value, count, 100.0 * count / sum(count) OVER (PARTITION BY attribute) AS pct
+FROM n
+"""
+
+# Reference SQL for salary_histogram: 20 equal-width bins of mid_usd, empty bins included.
+SALARY_HISTOGRAM_SQL = """
+WITH base AS (""" + DEDUPE_POSTINGS_SQL + """),
+usd AS (SELECT DISTINCT job_ref, scraped_at, min_usd, max_usd FROM (""" + ANNUALIZE_SALARY_SQL + """) a),
+v AS (SELECT (u.min_usd + u.max_usd) / 2 AS x
+      FROM base b JOIN usd u ON u.job_ref = b.job_ref AND u.scraped_at = b.scraped_at
+      WHERE u.min_usd IS NOT NULL),
+r AS (SELECT min(x) AS lo, max(x) AS hi, (max(x) - min(x)) / 20 AS w FROM v),
+bins AS (SELECT CAST(i AS INTEGER) AS bin, r.lo + i * r.w AS lo, r.lo + (i + 1) * r.w AS hi
+         FROM range(20) t(i), r),
+c AS (SELECT CAST(CASE WHEN r.w = 0 THEN 0 ELSE least(floor((x - r.lo) / r.w), 19) END AS INTEGER) AS bin,
+             count(*) AS n
+      FROM v, r GROUP BY 1)
+SELECT bins.bin, bins.lo, bins.hi, coalesce(c.n, 0) AS count
+FROM bins LEFT JOIN c ON c.bin = bins.bin
+"""
