@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobsift.runtime import materialize
+
 
 BUCKETS = 64
 ACCURACY = 10_000
@@ -35,7 +37,10 @@ def rank_ranges(df: DataFrame, value: str, by=(), buckets: int = BUCKETS) -> tup
     base = df.select(*sel, F.col(value).cast("double").alias("__v")).where(F.col("__v").isNotNull())
     counts = base.groupBy(*keys, "__v").agg(F.count(F.lit(1)).alias("__c"))
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = counts.groupBy(*keys).agg(F.percentile_approx("__v", probs, ACCURACY).alias("__b"))
+    # Stored once: approximate bounds can differ between evaluations (they
+    # depend on the order rows arrive in), and the bucket of a value must be
+    # the same in the offsets and in the ranks.  One row per group.
+    bounds = materialize(counts.groupBy(*keys).agg(F.percentile_approx("__v", probs, ACCURACY).alias("__b")))
     # bounds and offsets hold one row per group (and bucket); adaptive
     # execution broadcasts them at run time when they are small and keeps a
     # shuffled join when a grouping has very many groups
@@ -122,11 +127,14 @@ def ordered_row_number(df: DataFrame, partition_by: list, order_by: list,
     gcols = [f"__rn_p{i}" for i in range(len(part_cols))]
     keyed = df.withColumns({g: c for g, c in zip(gcols, part_cols)})
     sort_spec = [F.col(g).asc_nulls_first() for g in gcols] + order_cols
-    numbered = (keyed.repartitionByRange(n, *sort_spec)
-                .sortWithinPartitions(*sort_spec)
-                .withColumn("__rn_mid", F.monotonically_increasing_id())
-                .withColumn("__rn_pid", F.shiftright("__rn_mid", 33))
-                .withColumn("__rn_local", F.col("__rn_mid").bitwiseAND(F.lit((1 << 33) - 1))))
+    # Stored once: the range bounds are sampled and the sample depends on the
+    # order rows arrive in, so the counts and the numbers must come from one
+    # evaluation of the partitioning, not two.
+    numbered = materialize(keyed.repartitionByRange(n, *sort_spec)
+                           .sortWithinPartitions(*sort_spec)
+                           .withColumn("__rn_mid", F.monotonically_increasing_id())
+                           .withColumn("__rn_pid", F.shiftright("__rn_mid", 33))
+                           .withColumn("__rn_local", F.col("__rn_mid").bitwiseAND(F.lit((1 << 33) - 1))))
     stats = numbered.groupBy(*gcols, "__rn_pid").agg(
         F.count(F.lit(1)).alias("__rn_n"), F.min("__rn_local").alias("__rn_first"))
     w = Window.partitionBy(*gcols).orderBy("__rn_pid").rowsBetween(Window.unboundedPreceding, -1)

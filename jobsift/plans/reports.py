@@ -17,7 +17,8 @@ from jobsift.functions import normalize as N
 from jobsift.functions.text import collapse, strip
 from jobsift.operators import ranking
 from jobsift.plans.context import Context
-from jobsift.plans.rows import ANNUALIZE_SALARY_SQL, NORMALIZE_CURRENCY_SQL, NORMALIZE_WORK_MODE_SQL
+from jobsift.plans.rows import (ANNUALIZE_SALARY_SQL, NORMALIZE_CURRENCY_SQL, NORMALIZE_POSTED_DATE_SQL,
+                                 NORMALIZE_WORK_MODE_SQL)
 from jobsift.runtime import materialize
 
 
@@ -374,3 +375,45 @@ c AS (SELECT CAST(CASE WHEN r.w = 0 THEN 0 ELSE least(floor((x - r.lo) / r.w), 1
 SELECT bins.bin, bins.lo, bins.hi, coalesce(c.n, 0) AS count
 FROM bins LEFT JOIN c ON c.bin = bins.bin
 """
+
+# Deduplicated postings with posting date, work mode and yearly USD midpoint, for the SQL below.
+_BASE_WITH_FIELDS_SQL = """
+WITH base AS (""" + DEDUPE_POSTINGS_SQL + """),
+d AS (SELECT DISTINCT job_ref, scraped_at, posted_on FROM (""" + NORMALIZE_POSTED_DATE_SQL + """) x),
+m AS (SELECT DISTINCT job_ref, scraped_at, work_mode FROM (""" + NORMALIZE_WORK_MODE_SQL + """) y),
+u AS (SELECT DISTINCT job_ref, scraped_at, (min_usd + max_usd) / 2 AS mid_usd
+      FROM (""" + ANNUALIZE_SALARY_SQL + """) z)
+SELECT b.*, d.posted_on, m.work_mode, u.mid_usd
+FROM base b
+JOIN d ON d.job_ref = b.job_ref AND d.scraped_at = b.scraped_at
+JOIN m ON m.job_ref = b.job_ref AND m.scraped_at = b.scraped_at
+JOIN u ON u.job_ref = b.job_ref AND u.scraped_at = b.scraped_at
+"""
+
+YEARLY_COVERAGE_SQL = """
+SELECT CAST(year(posted_on) AS INTEGER) AS year, count(*) AS jobs, count(work_mode) AS with_remote,
+       count(*) FILTER (WHERE min_salary > 0 AND max_salary > 0) AS with_both_salary
+FROM (""" + _BASE_WITH_FIELDS_SQL + """) f
+GROUP BY 1
+"""
+
+PERIOD_TREND_SQL = """
+SELECT grain, period, count(*) AS jobs, count(mid_usd) AS salaried, avg(mid_usd) AS mean_salary FROM (
+  SELECT 'year' AS grain, CAST(date_trunc('year', posted_on) AS DATE) AS period, mid_usd
+  FROM (""" + _BASE_WITH_FIELDS_SQL + """) f WHERE posted_on IS NOT NULL
+  UNION ALL
+  SELECT 'month', CAST(date_trunc('month', posted_on) AS DATE), mid_usd
+  FROM (""" + _BASE_WITH_FIELDS_SQL + """) g WHERE posted_on IS NOT NULL) p
+GROUP BY grain, period
+"""
+
+CAP_PER_YEAR_SQL = """
+SELECT job_ref, scraped_at, year, posted_on, has_salary, rank_in_year FROM (
+  SELECT job_ref, scraped_at, CAST(year(posted_on) AS INTEGER) AS year, posted_on,
+         mid_usd IS NOT NULL AS has_salary,
+         CAST(row_number() OVER (PARTITION BY year(posted_on)
+                                 ORDER BY (mid_usd IS NOT NULL) DESC, posted_on DESC, job_ref, scraped_at)
+              AS INTEGER) AS rank_in_year
+  FROM (""" + _BASE_WITH_FIELDS_SQL + """) f WHERE posted_on IS NOT NULL) r
+WHERE rank_in_year <= 250000
+"""

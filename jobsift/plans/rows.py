@@ -403,3 +403,18 @@ SELECT CASE WHEN job_ref NOT IN ('', 'NA', 'nan', 'NaN', '_NA_', 'NULL', 'None')
        min_salary, scraped_at
 FROM t
 """
+
+# Reference SQL for normalize_posted_date (postings_raw as a view): formats tried in order.
+NORMALIZE_POSTED_DATE_SQL = """
+SELECT job_ref, scraped_at, posted_date,
+  CASE WHEN regexp_full_match(t, '[0-9]{5}') THEN CAST(DATE '1899-12-30' + CAST(t AS INTEGER) AS DATE)
+       WHEN regexp_full_match(t, '[0-9]{4}') THEN try_cast(t || '-01-01' AS DATE)
+       ELSE coalesce(
+         CAST(try_strptime(t, '%Y-%m-%d') AS DATE),
+         CAST(try_strptime(t, '%m/%d/%Y %H:%M') AS DATE),
+         CAST(try_strptime(t, '%m/%d/%Y') AS DATE),
+         CAST(try_strptime(t, '%Y-%m-%dT%H:%M:%SZ') AS DATE),
+         CAST(try_strptime(t, '%Y-%m-%d %H:%M:%S') AS DATE),
+         CAST(try_strptime(lower(t), '%d %b %Y') AS DATE)) END AS posted_on
+FROM (SELECT *, regexp_replace(posted_date, '^\\s+|\\s+$', '', 'g') AS t FROM postings_raw) p
+"""
