@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.llm.words import pieces
+from jobsift.llm.words import padded, pieces
 from jobsift.tables import read_table
 
 CHUNK, STEP = 1024, 960
@@ -79,7 +79,7 @@ class Network:
         """Probability that each whole text is good; null counts as empty."""
         scores = np.empty(len(texts))
         for first, data, offsets in pieces(texts):
-            data, offsets = padded(data, offsets)
+            data, offsets = padded(data, offsets, WIDTH, 0)
             starts, ends, owner = chunks(offsets)
             odds = self.dense(self.pool(data, starts, ends))
             mean = np.bincount(owner, odds) / np.bincount(owner)
@@ -87,14 +87,11 @@ class Network:
         return scores
 
 
-def padded(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Put WIDTH zero bytes behind each text, so that filters end there and an empty text has a chunk too."""
-    number = np.arange(len(offsets))
-    return np.insert(data, np.repeat(offsets[1:], WIDTH), 0), offsets + number * WIDTH
-
-
 def chunks(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts, ends and text numbers of the overlapping chunks that cover each padded text."""
+    """Starts, ends and text numbers of the overlapping chunks that cover each text.
+
+    WIDTH zero bytes follow each text, so filters can run to its end and an empty text has a chunk too.
+    """
     long = np.diff(offsets) - WIDTH + 1  # places where a filter can start, and one for an empty text
     each = 1 + np.maximum(0, -(-(long - CHUNK) // STEP))
     owner = np.repeat(np.arange(len(long)), each)
@@ -115,7 +112,7 @@ def train(texts: pa.Array, good: np.ndarray, epochs: int = 10, batch: int = 64,
     data, starts, ends, owner = [], [], [], []
     size = 0
     for first, own, offsets in pieces(texts):
-        own, offsets = padded(own, offsets)
+        own, offsets = padded(own, offsets, WIDTH, 0)
         a, b, o = chunks(offsets)
         data.append(own)
         starts.append(a + size), ends.append(b + size), owner.append(o + first)

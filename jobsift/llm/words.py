@@ -72,6 +72,21 @@ def pieces(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         first = last
 
 
+def padded(data: np.ndarray, offsets: np.ndarray, count: int, value: int) -> tuple[np.ndarray, np.ndarray]:
+    """Put ``count`` bytes of ``value`` behind each text, so that a search over all texts stops at each end."""
+    return np.insert(data, np.repeat(offsets[1:], count), value), offsets + np.arange(len(offsets)) * count
+
+
+def characters_before(data: np.ndarray, places: list[int]) -> list[int]:
+    """Code points of UTF-8 ``data`` before each of the ascending byte ``places``."""
+    out, last, seen = [], 0, 0
+    for place in places:
+        seen += int(np.count_nonzero((data[last:place] & 0xC0) != 0x80))
+        last = place
+        out.append(seen)
+    return out
+
+
 def word_spans(data: np.ndarray, offsets: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Byte starts and ends of all words, and the offsets of each text's words among them."""
     inside = np.zeros(len(data) + 1, bool)
