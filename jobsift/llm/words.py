@@ -112,16 +112,25 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, kind: np.ndarray = SPACED
     return mix((total[ends] - total[starts]) * inverse[starts] + (ends - starts).astype(np.uint64)), at
 
 
-def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int, kind: np.ndarray = SPACED) -> list[np.ndarray]:
-    """Sorted distinct shingles of ``size`` words of each text.
+def shingles(data: np.ndarray, offsets: np.ndarray, size: int,
+             kind: np.ndarray = SPACED) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of the ``size`` words from every word on, the words' hashes and the offsets of each text's words.
 
-    A text with fewer words has one shingle, its whole word sequence; a text without words has none.
+    The last ``size`` - 1 words of a text start no shingle of it; what stands there runs into the next text.
     """
     words, at = word_hashes(data, offsets, kind)
     rolled = np.zeros(max(0, len(words) - size + 1), np.uint64)
     for k in range(size):
         rolled += words[k: k + len(rolled)] * _ORDER[k + 1]
-    rolled = mix(rolled + np.uint64(size))
+    return mix(rolled + np.uint64(size)), words, at
+
+
+def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int, kind: np.ndarray = SPACED) -> list[np.ndarray]:
+    """Sorted distinct shingles of ``size`` words of each text.
+
+    A text with fewer words has one shingle, its whole word sequence; a text without words has none.
+    """
+    rolled, words, at = shingles(data, offsets, size, kind)
     out = []
     for a, b in zip(at[:-1], at[1:]):
         if b - a >= size:
