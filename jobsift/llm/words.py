@@ -104,12 +104,20 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, kind: np.ndarray) -> tuple
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray, kind: np.ndarray = SPACED) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word after lower-casing A-Z, and the offsets of each text's words."""
+    hashes, _, at = hashes_and_endings(data, offsets, kind)
+    return hashes, at
+
+
+def hashes_and_endings(data: np.ndarray, offsets: np.ndarray,
+                       kind: np.ndarray = SPACED) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As word_hashes, with the last byte of every word in the middle."""
     data = LOWER[data]
     starts, ends, at = word_spans(data, offsets, kind)
     powers, inverse = _powers_to(len(data) + 1)
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE[data] * powers[: len(data)], out=total[1:])
-    return mix((total[ends] - total[starts]) * inverse[starts] + (ends - starts).astype(np.uint64)), at
+    hashes = mix((total[ends] - total[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+    return hashes, data[ends - 1], at
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray, size: int,
