@@ -28,12 +28,15 @@ from jobsift.tables import read_table
 # Counters of the table that tells rare n-grams from frequent ones; n-grams share them by hash. Its size is fixed,
 # and an n-gram that looks too frequent only costs time, never a pair.
 COUNTERS = 1 << 18
-# Ranges of hashes whose fill the last filter compares.
-RANGES = 16
+# Ranges of hashes whose fill the last filter compares; a byte holds each fill, as far as it goes.
+RANGES = 8
 # Pivots are used while the pairs left would outnumber the prefix n-grams by more than this, for so many rounds.
 PAIRS_PER_GRAM, PIVOT_ROUNDS = 8, 6
 
-NODES = "doc_id long, n_shingles long, node long, spread array<int>, prefix array<long>"
+# Ids are sent to every task up to this number; more of them are joined by a shuffle.
+BROADCAST_IDS = 1_000_000
+
+NODES = "doc_id long, n_shingles long, node long, spread long, prefix array<long>"
 
 
 @dataclass(frozen=True)
@@ -87,14 +90,16 @@ def prefix_rows(docs: DataFrame, like: Similarity) -> DataFrame:
                         nodes.append(None), spreads.append(None), prefixes.append(None)
                         continue
                     nodes.append(set_id(own))
-                    spreads.append(np.bincount((own >> np.uint64(60)).astype(np.int64), minlength=RANGES))
+                    fill = np.bincount((own >> np.uint64(61)).astype(np.int64), minlength=RANGES)
+                    spreads.append(int.from_bytes(np.minimum(fill, 255).astype(np.uint8).tobytes(), "little",
+                                                  signed=True))
                     rank = frequency[(own >> np.uint64(46)).astype(np.int64)] << np.uint64(40) | own >> np.uint64(24)
                     take = like.prefix(len(own))
                     least = np.argpartition(rank, take - 1)[:take]
                     prefixes.append(own[least[np.argsort(rank[least])]].view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, len(sizes)).cast(pa.int64()), pa.array(sizes, pa.int64()),
-                     pa.array(nodes, pa.int64()), pa.array(spreads, pa.list_(pa.int32())),
+                     pa.array(nodes, pa.int64()), pa.array(spreads, pa.int64()),
                      pa.array(prefixes, pa.list_(pa.int64()))],
                     ["doc_id", "n_shingles", "node", "spread", "prefix"])
 
@@ -110,11 +115,13 @@ def set_id(own: np.ndarray) -> int:
 def may_be_similar(like: Similarity) -> Column:
     """The three filters on a pair of prefix n-grams: columns n, place and spread of ``x`` and ``y``."""
     need = like.overlap_sql("x.n", "y.n")
+    apart = " + ".join(
+        f"abs((shiftrightunsigned(x.spread, {k}) & 255) - (shiftrightunsigned(y.spread, {k}) & 255))"
+        for k in range(0, 8 * RANGES, 8))
     return F.expr(f"""
         100 * least(x.n, y.n) >= {like.percent} * greatest(x.n, y.n)
         AND least(x.n - x.place, y.n - y.place) >= {need}
-        AND aggregate(zip_with(x.spread, y.spread, (a, b) -> abs(a - b)), 0, (s, d) -> s + d)
-            <= x.n + y.n - 2 * {need}""")
+        AND {apart} <= x.n + y.n - 2 * {need}""")
 
 
 def verify(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, like: Similarity, scratch: Scratch) -> DataFrame:
@@ -137,19 +144,24 @@ def verify(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, like: Similarity
         return pa.array(out, pa.bool_())
 
     pairs = scratch.store(pairs)
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = docs.select("doc_id", "text").join(
-        nodes.join(wanted, "node").select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    sets = scratch.store(texts.select("text").mapInArrow(sets_of, "node long, shingles binary").dropDuplicates(["node"]))
+    wanted = scratch.store(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+                           .join(nodes, "node").select(F.col("first_id").alias("doc_id")))
+    if wanted.count() <= BROADCAST_IDS:
+        wanted = F.broadcast(wanted)
+    # Rows that share an id may bring a set twice, or one that no pair asks for; neither changes the links.
+    sets = (docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").select("text")
+            .mapInArrow(sets_of, "node long, shingles binary"))
     return (pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
             .where(similar("left", "right")).select("a", "b"))
 
 
 def link_nodes(nodes: DataFrame, docs: DataFrame, like: Similarity, scratch: Scratch) -> DataFrame:
     """Components (node, component) of the graph of similar sets; nodes without a partner are left out."""
-    grams = nodes.select("node", F.col("n_shingles").alias("n"), "spread", F.posexplode("prefix").alias("place", "gram"))
+    grams = nodes.select("node", F.posexplode("prefix").alias("place", "gram"))
     met = grams.groupBy("gram").agg(F.count("*").alias("members")).where("members > 1")
-    grams = scratch.store(grams.join(met.select("gram"), "gram"))
+    # Few n-grams are shared, so only what is left of them gets the columns that the filters need.
+    grams = grams.join(met.select("gram"), "gram")
+    grams = scratch.store(grams.join(nodes.select("node", F.col("n_shingles").alias("n"), "spread"), "node"))
     total = nodes.agg(F.sum(F.size("prefix"))).first()[0] or 0
     links = components = None
     for turn in range(PIVOT_ROUNDS + 1):
