@@ -30,8 +30,8 @@ from jobsift.tables import read_table
 COUNTERS = 1 << 18
 # Ranges of hashes whose fill the last filter compares; a byte holds each fill, as far as it goes.
 RANGES = 8
-# Pivots are used while the pairs left would outnumber the prefix n-grams by more than this, for so many rounds.
-PAIRS_PER_GRAM, PIVOT_ROUNDS = 8, 6
+# Pivots are used while there are more pairs left than this for each prefix n-gram, for so many rounds.
+PAIRS_PER_GRAM, PIVOT_ROUNDS = 0.02, 6
 
 # Ids are sent to every task up to this number; more of them are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
