@@ -27,8 +27,8 @@ def industry(text: Column, lex: Lexicons) -> Column:
     return first_match(_lower(text), lex.kind("industry"), whole_words=False)
 
 
-def employment_type(title: Column, text: Column, lex: Lexicons, default: str = "Full-time") -> Column:
-    """Employment type from title and description as whole words; default Full-time."""
+def employment_type(title: Column, text: Column, lex: Lexicons, default: str | None = "Full-time") -> Column:
+    """Employment type from title and description as whole words, else ``default``."""
     joined = F.lower(F.concat_ws(" ", F.coalesce(title, F.lit("")), F.coalesce(text, F.lit(""))))
     return first_match(joined, lex.kind("employment_type"), whole_words=True, default=default)
 
@@ -57,8 +57,22 @@ NOT_PAY_WORDS = ("raised", "funding", "series", "valuation", "revenue", "investm
                  "reimburse", "grant", "fund", "sales of", "turnover")
 
 
-# Characters before a currency hit searched for pay or funding words.
+# Characters on either side of a hit that are searched for words about it.
 CONTEXT_CHARS = 40
+# What an amount is when it is followed by such a word at once, as in "$5,000 signing bonus".
+NOT_PAY_AFTER = r"^\s*(?:(?!plus|and|with)[\p{L}-]+\s+)?(?:bonus|benefit|stipend|allowance|budget|funding|investment|revenue|grant)"
+
+
+def _hits_in_context(low: Column, pattern: str) -> Column:
+    """All matches with the text ``before`` and ``after`` each, as an array of structs.
+
+    Piece i of the split text ends where match i begins, and piece i + 1 begins where it ends, so neighbouring
+    matches never count as context of each other.  The text is searched once for the matches and once for the pieces.
+    """
+    searched = F.array(F.struct(F.split(low, pattern).alias("p"), F.regexp_extract_all(low, F.lit(pattern), 0).alias("m")))
+    return F.flatten(F.transform(searched, lambda s: F.transform(s["m"], lambda m, i: F.struct(
+        m.alias("match"), F.right(F.get(s["p"], i), F.lit(CONTEXT_CHARS)).alias("before"),
+        F.left(F.get(s["p"], i + 1), F.lit(CONTEXT_CHARS)).alias("after")))))
 
 
 def _amount(x: Column) -> Column:
@@ -67,14 +81,13 @@ def _amount(x: Column) -> Column:
     return F.try_multiply(try_cast(F.regexp_replace(digits, "[kK]$", ""), "double"), scale)
 
 
-def salary_from_text(text: Column, lex: Lexicons) -> dict:
-    """Salary range and currency from prose near currency tokens.
+def salary_from_text(text: Column, lex: Lexicons) -> Column:
+    """Struct of min_salary, max_salary and currency from prose near currency tokens.
 
-    A hit is a currency token followed by an amount (optionally a range).
-    It counts when the 40 characters before it hold a pay word and no
-    funding or benefit word.  Amounts are read with ``,`` and ``.`` as
-    thousands marks and ``k`` as thousands; amounts under 100 are ignored.
-    The first accepted hit gives the bounds; its token gives the currency.
+    A hit is an amount or a range with a currency token before or behind it.  It counts when a pay word stands
+    within 40 characters on either side, no funding or benefit word before it and none right behind it.  Amounts are
+    read with ``,`` and ``.`` as thousands marks and ``k`` as thousands; amounts under 100 are ignored.  The first
+    accepted hit gives the bounds; its token gives the currency.
     """
     pairs = []
     for t in lex.kind("currency"):
@@ -82,26 +95,27 @@ def salary_from_text(text: Column, lex: Lexicons) -> dict:
         pairs.extend((k.lower(), t.value) for k in t.keywords)
     tokens = sorted({k for k, _ in pairs}, key=lambda s: (-len(s), s))
     tok = "|".join(re.escape(t) for t in tokens)
-    amount = r"[0-9][0-9,.]*\s?[kK]?"
-    pat = (rf"(?<![\p{{L}}])({tok})\s?({amount})"
-           rf"(?:\s*(?:-|–|to)\s*(?:{tok})?\s?({amount}))?")
-    low = F.lower(text)
-    # the text between hits: piece i ends right before hit i, so its last
-    # characters are the hit's left context (hits never swallow neighbours)
-    pieces = F.transform(F.split(low, pat), lambda p: F.right(p, F.lit(CONTEXT_CHARS)))
-    groups = [F.regexp_extract_all(low, F.lit(pat), i) for i in (1, 2, 3)]
-    hits = F.arrays_zip(pieces.alias("ctx"), *[g.alias(n) for g, n in zip(groups, ("tok", "a", "b"))])
+    amount = r"[0-9][0-9,.]*(?:\s?[kK](?![\p{L}]))?"
+    to = r"\s*(?:-|–|to)\s*"
+    pat = (rf"(?<![\p{{L}}])({tok})\s?({amount})(?:{to}(?:{tok})?\s?({amount}))?"
+           rf"|(?<![0-9,.])({amount})\s?(?:(?:{tok})?{to}({amount})\s?)?({tok})(?![\p{{L}}])")
+    part = lambda h, i, j: F.concat(*[F.regexp_extract(h["match"], pat, k) for k in (i, j)])
+    hits = F.transform(_hits_in_context(F.lower(text), pat), lambda h: F.struct(
+        h["before"].alias("before"), h["after"].alias("after"),
+        part(h, 1, 6).alias("t"), part(h, 2, 4).alias("a"), part(h, 3, 5).alias("b")))
     pay_re = "|".join(re.escape(w) for w in PAY_WORDS)
     not_re = "|".join(re.escape(w) for w in NOT_PAY_WORDS)
-    good = F.filter(hits, lambda h: h["tok"].isNotNull() & h["ctx"].rlike(pay_re)
-                    & ~h["ctx"].rlike(not_re) & (_amount(h["a"]) >= 100))
-    first = F.get(good, 0)
-    a = _amount(first["a"])
-    b = F.when(first["b"] != "", _amount(first["b"]))
-    lo = F.least(a, F.coalesce(b, a))
-    hi = F.greatest(a, F.coalesce(b, a))
-    cur = F.element_at(literal_map(pairs), first["tok"])
-    return {"min_salary": lo, "max_salary": hi, "currency": cur}
+    good = F.filter(hits, lambda h: (h["before"].rlike(pay_re) | h["after"].rlike(pay_re))
+                    & ~h["before"].rlike(not_re) & ~h["after"].rlike(NOT_PAY_AFTER) & (_amount(h["a"]) >= 100))
+    currencies = literal_map(pairs)
+
+    def bounds(h: Column) -> Column:
+        a = _amount(h["a"])
+        b = F.coalesce(F.when(h["b"] != "", _amount(h["b"])), a)
+        return F.struct(F.least(a, b).alias("min_salary"), F.greatest(a, b).alias("max_salary"),
+                        F.element_at(currencies, h["t"]).alias("currency"))
+
+    return F.get(F.transform(F.slice(good, 1, 1), bounds), 0)
 
 
 # Phrases that talk about the company's age rather than the candidate.
@@ -118,12 +132,11 @@ def experience_years(text: Column) -> Column:
     low = F.lower(text)
     pat = (r"(?<![0-9])([0-9]{1,2})\s*\+?\s*(?:(?:-|–|to)\s*[0-9]{1,2}\s*\+?\s*)?"
            r"(?:years?|yrs?)(?![\p{L}])")
-    ctx = F.transform(F.split(low, pat), lambda p: F.right(p, F.lit(CONTEXT_CHARS)))
-    num = F.regexp_extract_all(low, F.lit(pat), 1)
-    hits = F.arrays_zip(ctx.alias("ctx"), num.alias("n"))
+    hits = _hits_in_context(low, pat)
     age_re = "|".join(re.escape(w) for w in COMPANY_AGE_WORDS)
-    vals = F.transform(F.filter(hits, lambda h: h["n"].isNotNull() & ~h["ctx"].rlike(age_re)),
-                       lambda h: try_cast(h["n"], "int"))
+    age_after = r"^\s*(?:in business|of history|in the market|old\b|ago\b|anniversary)"
+    vals = F.transform(F.filter(hits, lambda h: ~h["before"].rlike(age_re) & ~h["after"].rlike(age_after)),
+                       lambda h: try_cast(F.regexp_extract(h["match"], pat, 1), "int"))
     best = F.array_min(vals)
     has_word = low.rlike(r"experience|exp\b|expérience|experiencia|kinh nghiệm")
     return F.when(has_word & (best <= MAX_EXPERIENCE_YEARS), best).cast("int")

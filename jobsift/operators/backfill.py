@@ -31,14 +31,13 @@ def backfill(df: DataFrame, ctx, keep_skills: bool = False) -> DataFrame:
         "skills": F.array_join(F.col("__x.skill_array"), ", "),
         "education_level": X.education(desc, lex),
         "industry": X.industry(desc, lex),
-        "employment_type": X.employment_type(F.col("title"), desc, lex),
+        "employment_type": X.employment_type(F.col("title"), desc, lex, default=None),
         "company_size": X.company_size(desc, lex),
         "remote_option": X.remote(desc, lex),
         "country": geo.tag_places(desc, names),
     }
     # every extraction is computed once into one struct column
-    sal_struct = F.struct(*[v.alias(k) for k, v in sal.items()])
-    out = df.withColumn("__x", F.struct(desc_skills.alias("skill_array"), sal_struct.alias("salary")))
+    out = df.withColumn("__x", F.struct(desc_skills.alias("skill_array"), sal.alias("salary")))
     out = out.withColumn("__x", F.struct(F.col("__x.skill_array").alias("skill_array"),
                                          F.col("__x.salary").alias("salary"),
                                          *[v.alias(k) for k, v in extracted.items()]))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from jobsift.functions.lexicon import literal_map
 from jobsift.functions.text import WordIndex, fold_key, strip
-from jobsift.runtime import collect_lookup, small_side
+from jobsift.runtime import collect_lookup
 
 DISPUTED_CODE = "-99"
 
@@ -17,7 +17,7 @@ def build_geo_reference(cities: DataFrame, countries: DataFrame) -> DataFrame:
     names = (countries.where(F.col("country_code") != DISPUTED_CODE)
              .groupBy("country_code").agg(F.max("country_name").alias("country_name")))
     return (cities.where(F.col("country_code") != DISPUTED_CODE)
-            .join(small_side(names), "country_code", "left")
+            .join(names, "country_code", "left")
             .select("geonameid", "city_name", "country_code", "latitude",
                     "longitude", "population", "country_name"))
 
@@ -59,7 +59,7 @@ def resolve_city(df: DataFrame, cities: DataFrame, alt_names: DataFrame,
     """Add city_resolved, country_code (of the city) and matched."""
     look = city_lookup(cities, alt_names).withColumnRenamed("country_code", "__cc")
     out = (df.withColumn("__alias", fold_key(F.col(city_col)))
-           .join(small_side(look), F.col("__alias") == F.col("alias"), "left")
+           .join(look, F.col("__alias") == F.col("alias"), "left")
            .drop("alias", "__alias"))
     return (out.withColumnRenamed("__cc", "city_country_code")
             .withColumn("matched", F.col("city_resolved").isNotNull()))
@@ -124,16 +124,16 @@ def tag_places(text: Column, names: list) -> Column:
 def country_attributes(countries: DataFrame) -> DataFrame:
     """One row per country code: name, latitude, longitude, population.
 
-    Repeated codes keep the greatest name and population and the first
-    in-range coordinates.
+    Repeated codes keep the greatest name and population, and latitude and longitude of one row in which both are in
+    range.
     """
     valid = countries.where(F.col("country_code") != DISPUTED_CODE)
     return valid.groupBy("country_code").agg(
         F.max("country_name").alias("country_name"),
         F.max("population").alias("population"),
-        F.min(F.when(F.col("country_latitude").between(-90, 90), F.col("country_latitude"))).alias("country_latitude"),
-        F.min(F.when(F.col("country_longitude").between(-180, 180), F.col("country_longitude"))).alias("country_longitude"),
-    )
+        F.min(F.when(F.col("country_latitude").between(-90, 90) & F.col("country_longitude").between(-180, 180),
+                     F.struct("country_latitude", "country_longitude"))).alias("__place"),
+    ).select("country_code", "country_name", "population", "__place.*")
 
 
 def enrich_geography(df: DataFrame, cities: DataFrame, alt_names: DataFrame,
@@ -151,13 +151,13 @@ def enrich_geography(df: DataFrame, cities: DataFrame, alt_names: DataFrame,
     raw_country = strip(F.col("country"))
     with_code = (resolved
                  .withColumn("__name_key", F.lower(raw_country))
-                 .join(small_side(by_name), "__name_key", "left")
+                 .join(by_name, "__name_key", "left")
                  .withColumn("__code_raw", F.when(raw_country.rlike("^[A-Za-z]{2}$"), F.upper(raw_country))))
     from_city = F.col("city_country_code")
     from_text = F.coalesce(F.col("__code_by_name"), F.col("__code_raw"))
     iso = F.coalesce(from_city, from_text) if overwrite else F.coalesce(from_text, from_city)
     out = (with_code.withColumn("iso_code", iso)
            .drop("__name_key", "__code_by_name", "__code_raw")
-           .join(small_side(attrs.withColumnRenamed("country_code", "iso_code")
-                            .withColumnRenamed("country_name", "country_resolved")), "iso_code", "left"))
+           .join(attrs.withColumnsRenamed({"country_code": "iso_code", "country_name": "country_resolved"}),
+                 "iso_code", "left"))
     return out.withColumn("country_matched", F.col("country_resolved").isNotNull())

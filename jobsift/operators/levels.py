@@ -35,14 +35,18 @@ def skill_levels(title: Column, text: Column, skills: Column, levels: list) -> C
     in_text = _matching_levels(low_text, levels)
     whole = F.when(F.size(in_title) == 1, F.get(in_title, 0)) \
         .when(F.size(in_text) == 1, F.get(in_text, 0))
-    tokens = F.split(low_text, r"\s+")
-
-    def per_skill(s):
-        flags = F.transform(tokens, lambda tok: F.contains(tok, F.lower(s)))
-        idx = F.array_position(flags, F.lit(True))
-        start = F.greatest(idx - CONTEXT_TOKENS, F.lit(1)).cast("int")
-        window = F.array_join(F.slice(tokens, start, F.lit(2 * CONTEXT_TOKENS + 1)), " ")
-        near = F.when(idx > 0, F.get(_matching_levels(window, levels), 0))
+    # Words one space apart; signs count only in names like C++, C# and Node.js.
+    words = F.regexp_replace(F.regexp_replace(low_text, r"[^\p{L}0-9+#.]+", " "), r"\.+(?= |$)", "")
+
+    def level(s: Column, text: Column) -> Column:
+        name = F.concat(F.lit(" "), F.lower(s), F.lit(" "))
+        at = F.position(name, text)
+        before = F.substring_index(F.left(text, at - 1), " ", -CONTEXT_TOKENS)
+        after = F.substring_index(F.substr(text, at + F.length(name)), " ", CONTEXT_TOKENS)
+        near = F.when(at > 0, F.get(_matching_levels(F.concat_ws(" ", before, after), levels), 0))
         return F.struct(s.alias("skill"), F.coalesce(whole, near).alias("level"))
 
-    return F.transform(F.coalesce(skills, F.array().cast("array<string>")), per_skill)
+    own = F.coalesce(skills, F.array().cast("array<string>"))
+    # The text is prepared once, as the single element of an array, and not again for every skill.
+    padded = F.array(F.concat(F.lit(" "), words, F.lit(" ")))
+    return F.flatten(F.transform(padded, lambda text: F.transform(own, lambda s: level(s, text))))

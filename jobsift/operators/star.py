@@ -218,7 +218,7 @@ def insert_statements(df: DataFrame, table: str) -> DataFrame:
     for name, dtype in df.dtypes:
         col = F.col(name)
         if dtype == "boolean":
-            lit = F.when(col, "TRUE").otherwise("FALSE")
+            lit = F.when(col, "TRUE").when(~col, "FALSE")
         elif dtype in ("int", "bigint", "double", "float", "smallint") or dtype.startswith("decimal"):
             lit = col.cast("string")
         elif dtype.startswith("array") or dtype.startswith("struct") or dtype.startswith("map"):

@@ -70,16 +70,18 @@ class Context:
         desc = SK.description_skills(F.col("job_description"), self.lex.skills)
         return df.withColumn("skill_list", F.array_distinct(F.concat(desc, field)))
 
-    def base(self, country: bool = False, skills: bool = False) -> DataFrame:
-        """Deduplicated postings with normalized fields (and optional enrichments).
+    def base(self, columns: list[str], country: bool = False, skills: bool = False) -> DataFrame:
+        """Deduplicated postings with the named columns (landed or normalized) and optional enrichments.
 
-        Normalization runs on the landed rows before the deduplicating
-        aggregate: it is map-side work either way, and it keeps later
-        filters from being inlined into the normalizer expressions.
+        Only these columns go through the deduplicating shuffle.  Skills are matched before it, so a short array
+        travels instead of the description; the scan reads a description only for that.
         """
-        df = dedupe_postings(self.normalized(self.raw()))
-        if country:
-            df = self.with_country(df)
+        df = self.normalized(self.raw())
+        keep = list(columns)
         if skills:
             df = self.with_skills(df)
-        return df
+            keep.append("skill_list")
+        if country:
+            keep.append("city")
+        df = dedupe_postings(df, list(dict.fromkeys(keep)))
+        return self.with_country(df) if country else df

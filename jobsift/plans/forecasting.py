@@ -180,7 +180,7 @@ def summarize_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def internal_level(ctx: Context) -> DataFrame:
     """Per country: mean of monthly mean posting salaries in its latest salaried year."""
-    rows = ctx.base(country=True).where(
+    rows = ctx.base(["posted_on", "mid_usd"], country=True).where(
         F.col("country_code").isNotNull() & F.col("mid_usd").isNotNull() & F.col("posted_on").isNotNull()) \
         .select("country_code", "posted_on", "mid_usd")
     monthly = rows.groupBy("country_code", F.trunc("posted_on", "month").alias("m")).agg(
@@ -213,7 +213,7 @@ def anchor_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _feasibility(ctx: Context) -> DataFrame:
-    rows = ctx.base(country=True).where(F.col("country_code").isNotNull())
+    rows = ctx.base(["mid_usd"], country=True).where(F.col("country_code").isNotNull())
     agg = rows.groupBy("country_code").agg(
         F.count(F.lit(1)).alias("rows"), F.count("mid_usd").alias("valid"),
         F.var_samp("mid_usd").alias("variance"))

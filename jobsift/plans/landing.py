@@ -54,7 +54,7 @@ def flatten_remote_feed(feed: DataFrame, first_year: int = 2018, last_year: int
                         terms=DATA_JOB_TERMS) -> DataFrame:
     """Drop the leading notice element, derive the year, keep the year window and data jobs."""
     year_from_date = F.substring("date", 1, 4)
-    year = F.when(F.col("epoch").isNotNull(), F.year(F.timestamp_seconds("epoch"))) \
+    year = F.when(F.col("epoch").isNotNull(), F.year(F.date_from_unix_date(F.floor(F.col("epoch") / 86_400).cast("int")))) \
         .when(year_from_date.rlike("^[0-9]{4}$"), year_from_date.cast("int")).otherwise(F.lit(0))
     text = F.lower(F.concat_ws(" ", F.col("position"), F.col("description"),
                                F.array_join(F.coalesce("tags", F.array().cast("array<string>")), " ")))

@@ -218,7 +218,7 @@ def salary_regressor(spark: SparkSession, root: str, model: str = "gbt", holdout
     if model not in REGRESSORS:
         raise ValueError(f"model must be one of {REGRESSORS}")
     ctx = Context(spark, root)
-    base = ctx.base(country=True, skills=True).where(F.col("mid_usd").isNotNull()).select(
+    base = ctx.base(["job_ref", "scraped_at", "mid_usd", "exp_years", "posted_on", "work_mode", "employment_norm"], country=True, skills=True).where(F.col("mid_usd").isNotNull()).select(
         "job_ref", "scraped_at", "mid_usd",
         F.coalesce(F.col("exp_years"), F.lit(-1)).cast("double").alias("exp"),
         F.coalesce(F.size("skill_list"), F.lit(0)).cast("double").alias("n_skills"),

@@ -40,7 +40,7 @@ def dedupe_postings(spark: SparkSession, root: str) -> DataFrame:
 
 def yearly_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per posting year: postings, postings with a known work mode, postings with both salary bounds."""
-    base = Context(spark, root).base()
+    base = Context(spark, root).base(["posted_on", "work_mode", "min_salary", "max_salary"])
     both = (F.col("min_salary").isNotNull() & F.col("max_salary").isNotNull()
             & (F.col("min_salary") > 0) & (F.col("max_salary") > 0))
     return (base.groupBy(F.year("posted_on").alias("year")).agg(
@@ -51,7 +51,7 @@ def yearly_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def value_shares(spark: SparkSession, root: str) -> DataFrame:
     """Count and percentage of postings per currency (NULL counted) and per work mode (NULL left out)."""
-    base = Context(spark, root).base()
+    base = Context(spark, root).base(["currency_code", "work_mode"])
     longf = base.select(F.explode(F.array(
         F.struct(F.lit("currency").alias("attribute"), F.col("currency_code").alias("value"),
                  F.lit(True).alias("counted")),
@@ -64,7 +64,7 @@ def value_shares(spark: SparkSession, root: str) -> DataFrame:
 
 def salary_by_country_currency(spark: SparkSession, root: str) -> DataFrame:
     """Job count and mean yearly USD salary per country and source currency."""
-    base = Context(spark, root).base(country=True)
+    base = Context(spark, root).base(["currency_code", "mid_usd"], country=True)
     return (base.groupBy("country_code", F.col("currency_code").alias("currency")).agg(
         F.count(F.lit(1)).alias("jobs"),
         F.count("mid_usd").alias("salaried"),
@@ -73,7 +73,7 @@ def salary_by_country_currency(spark: SparkSession, root: str) -> DataFrame:
 
 def describe_salary(spark: SparkSession, root: str) -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles and max of yearly USD salary."""
-    base = Context(spark, root).base()
+    base = Context(spark, root).base(["min_usd", "max_usd", "mid_usd"])
     longf = base.select(F.explode(F.array(
         *[F.struct(F.lit(m).alias("measure"), F.col(m).alias("v")) for m in ("min_usd", "max_usd", "mid_usd")]
     )).alias("m")).select("m.*").where(F.col("v").isNotNull())
@@ -90,7 +90,7 @@ def describe_salary(spark: SparkSession, root: str) -> DataFrame:
 
 def describe_categorical(spark: SparkSession, root: str) -> DataFrame:
     """Non-null count, distinct count, most frequent value and its frequency per attribute."""
-    base = Context(spark, root).base()
+    base = Context(spark, root).base(["source_name", "company_name", "work_mode", "employment_norm", "size_bucket", "currency_code"])
     attrs = {
         "source_name": F.col("source_name"),
         "company_name": strip(F.col("company_name")),
@@ -119,7 +119,7 @@ def _top_groups(df: DataFrame, key: str, k: int) -> DataFrame:
 
 def salary_box_stats(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Box-plot numbers of yearly USD salary for the countries with most salaried postings."""
-    base = Context(spark, root).base(country=True) \
+    base = Context(spark, root).base(["mid_usd"], country=True) \
         .where(F.col("country_code").isNotNull() & F.col("mid_usd").isNotNull()) \
         .select("country_code", "mid_usd")
     # Stored once: the top-group pick, the quantile passes and the fences all read it.
@@ -140,7 +140,7 @@ def salary_box_stats(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 
 def salary_histogram(spark: SparkSession, root: str, bins: int = 20) -> DataFrame:
     """Equal-width histogram of yearly USD salary midpoints from minimum to maximum."""
-    base = Context(spark, root).base().where(F.col("mid_usd").isNotNull()).select("mid_usd")
+    base = Context(spark, root).base(["mid_usd"]).where(F.col("mid_usd").isNotNull()).select("mid_usd")
     lo, hi = base.agg(F.min("mid_usd"), F.max("mid_usd")).first()
     edges = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
     if lo is None:
@@ -158,7 +158,7 @@ def salary_histogram(spark: SparkSession, root: str, bins: int = 20) -> DataFram
 
 def period_trend(spark: SparkSession, root: str) -> DataFrame:
     """Per year and per month: all postings, salaried postings and their mean USD salary."""
-    base = Context(spark, root).base().where(F.col("posted_on").isNotNull())
+    base = Context(spark, root).base(["posted_on", "mid_usd"]).where(F.col("posted_on").isNotNull())
     grains = F.explode(F.array(
         F.struct(F.lit("year").alias("grain"), F.trunc("posted_on", "year").alias("period")),
         F.struct(F.lit("month").alias("grain"), F.trunc("posted_on", "month").alias("period"))))
@@ -170,7 +170,7 @@ def period_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def top_skills(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Most demanded skills with their share of the top-k total and of all postings."""
-    base = Context(spark, root).base(skills=True)
+    base = Context(spark, root).base(["job_ref"], skills=True)
     total = base.agg(F.count(F.lit(1)).alias("__all"))
     counts = base.select(F.explode("skill_list").alias("skill")).groupBy("skill") \
         .agg(F.count(F.lit(1)).alias("count"))
@@ -224,7 +224,7 @@ QUANTILE_ACCURACY = 10_000
 def salary_quantiles_approx(spark: SparkSession, root: str,
                             probs=(0.1, 0.25, 0.5, 0.75, 0.9)) -> DataFrame:
     """Approximate salary percentiles per country from mergeable quantile summaries."""
-    base = Context(spark, root).base(country=True).where(
+    base = Context(spark, root).base(["mid_usd"], country=True).where(
         F.col("country_code").isNotNull() & F.col("mid_usd").isNotNull())
     ps = [float(p) for p in probs]
     agg = base.groupBy("country_code").agg(
@@ -238,7 +238,7 @@ def salary_quantiles_approx(spark: SparkSession, root: str,
 def salary_density(spark: SparkSession, root: str, points: int = 100,
                    lo: float = 0.0, hi: float = 500_000.0) -> DataFrame:
     """Gaussian kernel density of yearly USD salary per work mode on a fixed grid (Scott bandwidth)."""
-    base = Context(spark, root).base().where(
+    base = Context(spark, root).base(["work_mode", "mid_usd"]).where(
         F.col("work_mode").isNotNull() & F.col("mid_usd").isNotNull()).select("work_mode", "mid_usd")
     stats = base.groupBy("work_mode").agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("mid_usd").alias("sd")) \
         .where((F.col("n") >= 2) & (F.col("sd") > 0)) \
@@ -254,7 +254,7 @@ def salary_density(spark: SparkSession, root: str, points: int = 100,
 
 def cap_per_year(spark: SparkSession, root: str, n: int = 250_000) -> DataFrame:
     """At most n postings per year: salaried first, then newest, then by id."""
-    base = Context(spark, root).base().where(F.col("posted_on").isNotNull()) \
+    base = Context(spark, root).base(["job_ref", "scraped_at", "posted_on", "mid_usd"]).where(F.col("posted_on").isNotNull()) \
         .select("job_ref", "scraped_at", F.year("posted_on").alias("year"), "posted_on",
                 F.col("mid_usd").isNotNull().alias("has_salary"))
     ranked = ranking.ordered_row_number(
@@ -290,7 +290,7 @@ def salary_by_source_period(spark: SparkSession, root: str) -> DataFrame:
     NULL where no bounds were given or none fits a plausible range.  A source
     whose postings are mostly hourly or unparseable shows up at once.
     """
-    base = Context(spark, root).base()
+    base = Context(spark, root).base(["source_name", "period", "mid_usd"])
     counts = base.groupBy("source_name", "period").agg(
         F.count(F.lit(1)).alias("postings"), F.avg("mid_usd").alias("mean_salary"))
     total = F.sum("postings").over(Window.partitionBy("source_name"))

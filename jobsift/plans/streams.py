@@ -74,5 +74,5 @@ def reprocess_source(spark: SparkSession, root: str, source: str | None = None,
     if source is None:
         source = ctx.raw().agg(F.min("source_name")).first()[0]
     one = ctx.raw().where(F.col("source_name") == source)
-    INC.replace_partitions(clean(one, ctx), target, "source_name")
+    INC.replace_partition(clean(one, ctx), target, "source_name", source)
     return spark.read.parquet(target)

@@ -1,4 +1,4 @@
-"""Session-level helpers: durable scratch space and size-checked lookups."""
+"""Session-level helpers: durable scratch space and bounded lookups."""
 
 from __future__ import annotations
 
@@ -7,11 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-# Lookup tables (lexicons, gazetteer, rates) are broadcast or compiled into
-# expressions only below this many rows; beyond it the joins shuffle.
-MAX_BROADCAST_ROWS = 2_000_000
 # Lexicons compiled into literal expressions must stay below this size.
 MAX_LITERAL_ROWS = 20_000
 
@@ -57,33 +53,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-# Results of size checks and lookup collects, per session and plan, so a job
-# that uses the same lookup in several places reads it once.
-_MEMO: dict = {}
-
-
-def _memo_key(df: DataFrame, what: str, bound: int):
-    return (id(df.sparkSession), df.semanticHash(), what, bound)
-
-
-def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max+1)."""
-    key = _memo_key(df, "small", max_rows)
-    if key not in _MEMO:
-        _MEMO[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _MEMO[key]
-
-
-def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast hint for a lookup side whose row count is checked first.
-
-    A side above the bound is returned unhinted, so the planner falls back to
-    a shuffled join (with adaptive skew handling) instead of broadcasting
-    something that grows with the data.
-    """
-    return F.broadcast(df) if is_small(df, max_rows) else df
-
-
 def collect_lookup(df: DataFrame, max_rows: int = MAX_LITERAL_ROWS) -> list:
     """Collect a fixed-size lookup table to compile it into expressions.
 
@@ -91,10 +60,7 @@ def collect_lookup(df: DataFrame, max_rows: int = MAX_LITERAL_ROWS) -> list:
     the bound is enforced so a misuse fails loudly instead of swamping the
     driver.
     """
-    key = _memo_key(df, "rows", max_rows)
-    if key not in _MEMO:
-        _MEMO[key] = df.limit(max_rows + 1).collect()
-    rows = _MEMO[key]
+    rows = df.limit(max_rows + 1).collect()
     if len(rows) > max_rows:
         raise ValueError(
             f"lookup has more than {max_rows} rows; join it instead of "

@@ -22,14 +22,36 @@ def _clean_header(name: str) -> str:
     return name.replace(BOM, "").strip()
 
 
+def _files_by_header(spark: SparkSession, paths: list[str]) -> dict[str, list[str]]:
+    """Files grouped by their header line; the driver sees file names and headers only."""
+    lines = spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("line"),
+        F.col("_metadata.file_block_start").alias("block"), "value")
+    heads = lines.where("block = 0").groupBy("file").agg(F.min_by("value", "line").alias("header"))
+    found: dict[str, list[str]] = {}
+    for row in heads.orderBy("file").collect():
+        found.setdefault(row.header, []).append(row.file)
+    return found
+
+
 def scan_csv(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, DataFrame]:
     """Headed CSV files to (rows, rejects).
 
     Header names are trimmed (and a byte-order mark removed); quoted fields
     may hold newlines and doubled quotes.  A line whose field count does
-    not match the header is set aside in ``rejects`` with its file name
-    instead of failing the read.  All files must share one header.
+    not match its file's header is set aside in ``rejects`` with the file
+    name instead of failing the read.  Columns are matched by name, so files
+    may order them differently; a column that a file lacks is missing there.
     """
+    groups = [_scan_csv_group(spark, files) for files in _files_by_header(spark, paths).values()]
+    rows, rejects = groups[0]
+    for more, bad in groups[1:]:
+        rows = rows.unionByName(more, allowMissingColumns=True)
+        rejects = rejects.unionByName(bad)
+    return rows.select(*[c for c in rows.columns if c != "source_file"], "source_file"), rejects
+
+
+def _scan_csv_group(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, DataFrame]:
     header = (spark.read.option("header", "true").option("multiLine", "true")
               .option("escape", '"').csv(paths).columns)
     names = [_clean_header(c) for c in header]
@@ -60,16 +82,23 @@ def _records_to_columns(records: DataFrame, keep: list[str]) -> DataFrame:
     return records.select(*keep, *[F.col("record")[k].alias(k) for k in keys])
 
 
+# Between the end of one array and the start of the next one on a later line.
+ARRAY_BREAK = r"(?<=\])[ \t]*[\r\n]\s*(?=\[)"
+
+
 def scan_json_records(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Files holding one top-level JSON array of records, one row per object.
+    """Files of top-level JSON arrays of records, one row per object.
 
+    A file may hold several arrays, each starting on a line of its own (a line feed can't stand inside a JSON text,
+    and between two elements there would be a comma, so the cut never hits an array's inside).
     Array elements that are not objects (numbers, strings, lists, null) are
     skipped.  Nested values are kept as JSON text, so records of differing
     shapes land in one table without a schema fight.
     """
     files = (spark.read.text(paths, wholetext=True)
              .select(F.col("_metadata.file_name").alias("source_file"), "value"))
-    elems = files.select("source_file", F.explode(F.from_json("value", "array<string>")).alias("elem"))
+    arrays = files.select("source_file", F.explode(F.split("value", ARRAY_BREAK)).alias("array"))
+    elems = arrays.select("source_file", F.explode(F.from_json("array", "array<string>")).alias("elem"))
     objs = elems.where(F.ltrim("elem").startswith("{"))
     records = objs.select("source_file", F.from_json("elem", "map<string,string>").alias("record"))
     return _records_to_columns(records.where(F.col("record").isNotNull()), ["source_file"])

@@ -13,6 +13,7 @@ it is the job's memory, so callers keep passing the same one.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +22,6 @@ from pyspark.sql import types as T
 
 from jobsift.functions.text import collapse, strip
 
-# Current-state tables are split into this many hash buckets of the key; a
-# batch rewrites only the buckets its keys fall into.
-UPSERT_BUCKETS = 64
-
 
 def stream_path(path: str) -> str:
     """Path for the file stream source that also accepts a single file.
@@ -96,10 +93,6 @@ UPSERT_COLUMNS = ["job_ref", "source_name", "title", "company_name", "min_salary
                   "max_salary", "url", "scraped_at"]
 
 
-def bucket_of(key: str, buckets: int = UPSERT_BUCKETS):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
 def merge_latest(rows: DataFrame, key: str = "job_ref") -> DataFrame:
     """Collapse rows (landed or stored) to one per key: the latest record and the versions seen.
 
@@ -119,41 +112,26 @@ def merge_latest(rows: DataFrame, key: str = "job_ref") -> DataFrame:
                     F.size("seen").cast("long").alias("versions")))
 
 
-def upsert_batch(target: str, key: str = "job_ref", buckets: int = UPSERT_BUCKETS):
-    """foreachBatch function merging a batch of landed rows into the bucketed target at ``target``.
+def upsert_batch(target: str, key: str = "job_ref") -> Callable[[DataFrame, int], None]:
+    """foreachBatch function that adds a batch's latest records to the table at ``target``.
 
-    Only the buckets that the batch's keys hash to are read back and
-    rewritten (dynamic partition overwrite), so a batch costs the size of
-    those buckets, not of the whole table.
+    Each batch is a part of its own, named by its stream and number, and no other part is read or changed.  So a
+    batch costs its own size, a failure can't harm what is stored, and a replayed batch replaces only itself.
+    ``read_current`` merges the parts.
     """
+    def add(batch: DataFrame, batch_id: int) -> None:
+        landed = batch.select(*UPSERT_COLUMNS).withColumn("seen", F.array(F.col("scraped_at")))
+        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        (merge_latest(landed, key).drop("versions")
+         .write.mode("overwrite").parquet(f"{target}/stream={stream}/batch={batch_id}"))
+
+    return add
+
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        landed = (batch.select(*UPSERT_COLUMNS)
-                  .withColumn("seen", F.array(F.col("scraped_at")))
-                  .withColumn("bucket", bucket_of(key, buckets)))
-        try:
-            stored = spark.read.parquet(target)
-        except Exception:
-            stored = None
-        rows = landed
-        if stored is not None:
-            touched = landed.select("bucket").distinct()
-            old = stored.join(F.broadcast(touched), "bucket", "left_semi")
-            rows = landed.unionByName(old.select(*landed.columns))
-        merged = merge_latest(rows.drop("bucket"), key).withColumn("bucket", bucket_of(key, buckets))
-        # Cut the lineage to the target before overwriting its buckets.
-        merged = merged.checkpoint(eager=True)
-        (merged.write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(target))
-
-    return merge
-
-
-def read_current(spark: SparkSession, target: str) -> DataFrame:
-    """The current-state table without its bookkeeping columns."""
-    return spark.read.parquet(target).select(*UPSERT_COLUMNS, "versions")
+def read_current(spark: SparkSession, target: str, key: str = "job_ref") -> DataFrame:
+    """The latest record of every key and the number of its distinct landings."""
+    parts = spark.read.parquet(target).select(*UPSERT_COLUMNS, "seen")
+    return merge_latest(parts, key).select(*UPSERT_COLUMNS, "versions")
 
 
 # -- replace one source's rows -----------------------------------------------
@@ -161,3 +139,13 @@ def replace_partitions(df: DataFrame, target: str, by: str) -> None:
     """Write ``df`` partitioned by ``by``, replacing only the partitions it holds."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(by).parquet(target))
+
+
+# Characters that partition folders spell as % and two hexadecimal digits.
+ESCAPED = re.compile(r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+
+
+def replace_partition(df: DataFrame, target: str, by: str, value: str) -> None:
+    """Write the rows of one value of ``by`` in place of those stored for it; without rows none are left."""
+    folder = ESCAPED.sub(lambda m: f"%{ord(m[0]):02X}", value)
+    df.drop(by).write.mode("overwrite").parquet(f"{target}/{by}={folder}")

@@ -127,3 +127,31 @@ def test_html_cards_resolve_links_and_join_details(spark):
     two = out["https://other.site/j/2"]
     assert two.description is None and two.company is None
     assert len(one.job_id) == 64
+
+
+def test_csv_columns_are_matched_by_name(spark, scratch):
+    # made-up exports whose columns stand in another order
+    _write(f"{scratch}/csv/a.csv", "id,title\n1,Analyst\n")
+    _write(f"{scratch}/csv/b.csv", "title,pay,id\nEngineer,90,2\n")
+    rows, rejects = files.scan_csv(spark, [f"{scratch}/csv"])
+    assert sorted((r.id, r.title, r.pay) for r in rows.collect()) == [("1", "Analyst", None), ("2", "Engineer", "90")]
+    assert rejects.count() == 0
+
+
+def test_json_file_with_several_arrays(spark, scratch):
+    _write(f"{scratch}/json/a.json", '[{"id": 1, "t": "a] [b"}, 7]\n[{"id": 2, "n": [[1], [2]]}]\r\n\n  [{"id": 3}]\n')
+    _write(f"{scratch}/json/b.json", '[\n {"id": 4,\n  "n": [\n [1],\n [2]\n ]}\n]')
+    rows = files.scan_json_records(spark, [f"{scratch}/json"]).collect()
+    assert sorted(r.id for r in rows) == ["1", "2", "3", "4"]
+    assert {r.id: r.t for r in rows}["1"] == "a] [b"
+
+
+def test_void_tags_and_repeated_detail_pages(spark):
+    # made-up pages for the test
+    card = '<div class="job-card"><img src="x"><a href="/{0}"><b class="job-title">{0}<br></b></a></div>'
+    page = '<time datetime="2024-0{1}-01"></time><div class="description">Text<br>of {0}</div><footer>no</footer>'
+    listings = spark.createDataFrame([("https://x.test/list", card.format("A") + card.format("B"))], "url string, html string")
+    details = spark.createDataFrame([("https://x.test/A", page.format("A", 1)), ("https://x.test/A", page.format("A", 2))],
+                                    "url string, html string")
+    rows = sorted(feeds.extract_html_records(listings, details).collect(), key=lambda r: r.title)
+    assert [(r.title, r.description, r.posted_date) for r in rows] == [("A", "Text of A", "2024-02-01"), ("B", None, None)]

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from jobsift.plans import streams
@@ -85,3 +88,29 @@ def test_reprocess_source_leaves_other_sources(spark, small, scratch):
     after = out.where(F.col("source_name") != sources[-1])
     assert _rows(after.select("job_ref", "scraped_at", "source_name")) == before_rows
     assert out.count() == raw.count()
+
+
+def test_upsert_replays_change_nothing_and_parts_never_touch_each_other(spark, scratch):
+    # made-up landed rows for the test
+    columns = ("job_ref string, source_name string, title string, company_name string, min_salary double, "
+               "max_salary double, url string, scraped_at timestamp")
+    def landed(*rows):
+        return spark.createDataFrame([(i, "web", t, None, None, None, None, datetime(2024, 1, d)) for i, t, d in rows],
+                                     columns)
+    target = f"{scratch}/current"
+    add = INC.upsert_batch(target)
+    add(landed(("a-1", "old", 1), ("a-2", "only", 1)), 0)
+    before = {str(p): p.stat().st_mtime_ns for p in Path(target).rglob("*.parquet")}
+    for _ in range(2):  # the second call is a replay after a crash
+        add(landed(("a-1", "new", 3), ("a-1", "late", 2)), 1)
+    assert {p: t for p, t in ((str(p), p.stat().st_mtime_ns) for p in Path(target).rglob("*.parquet"))
+            if p in before} == before
+    got = {r.job_ref: (r.title, r.versions) for r in INC.read_current(spark, target).collect()}
+    assert got == {"a-1": ("new", 3), "a-2": ("only", 1)}
+
+
+def test_a_source_without_rows_left_is_cleared(spark, scratch):
+    rows = spark.createDataFrame([(1, "a: b/c"), (2, "web")], "n int, source_name string")
+    INC.replace_partitions(rows, f"{scratch}/t", "source_name")
+    INC.replace_partition(rows.limit(0), f"{scratch}/t", "source_name", "a: b/c")
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/t").collect()] == [(2, "web")]
