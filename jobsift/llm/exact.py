@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from jobsift.tables import read_table
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+# Rows are ordered by this many characters first, then by a digest, then by the whole text. Splitters stay small
+# that way, and texts that begin alike still spread over tasks.
+HEAD = 32
 # What a row weighs besides its text when work is dealt out, in bytes.
 ROW_BYTES = 64
 
@@ -53,9 +56,9 @@ def mark_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 
     dealt = (rows.join(F.broadcast(heavy), F.sha2(text, 256) == F.col("heavy_sha"), "left")
              .withColumn("run", F.coalesce(F.pmod(F.xxhash64(own_id), F.col("runs")), F.lit(0)))
-             .repartitionByRange(tasks, text, F.col("run"))
-             .withColumn("key", text))
-    group = Window.partitionBy("key", "run")
+             .repartitionByRange(tasks, F.left(text, F.lit(HEAD)), F.xxhash64(text), "run")
+             .withColumns({"key": text, "head": F.left(text, F.lit(HEAD)), "digest": F.xxhash64(text)}))
+    group = Window.partitionBy("head", "digest", "run", "key")
     order = own_id.asc_nulls_last() if keep == "smallest" else own_id.desc_nulls_last()
     sorted_group = group.orderBy(order)
     marked = dealt.select(
