@@ -417,3 +417,26 @@ SELECT job_ref, scraped_at, year, posted_on, has_salary, rank_in_year FROM (
   FROM (""" + _BASE_WITH_FIELDS_SQL + """) f WHERE posted_on IS NOT NULL) r
 WHERE rank_in_year <= 250000
 """
+
+
+def remote_share_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per posting year and country, how many postings offer each work mode, and their share."""
+    base = Context(spark, root).base(["posted_on", "work_mode"], country=True).where(
+        F.col("posted_on").isNotNull() & F.col("work_mode").isNotNull())
+    counts = base.groupBy(F.year("posted_on").alias("year"), "country_code", "work_mode").agg(
+        F.count(F.lit(1)).alias("postings"))
+    total = F.sum("postings").over(Window.partitionBy("year", "country_code"))
+    return counts.withColumn("share", F.col("postings") / total)
+
+
+def skill_pair_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per country, how many postings ask for two skills together; each pair once, in code-point order.
+
+    Pairs are made inside each posting from its own short skill list, and counted map-side before the shuffle.
+    """
+    base = Context(spark, root).base(["job_ref"], country=True, skills=True)
+    sets = base.select("country_code", F.array_sort(F.array_distinct("skill_list")).alias("s"))
+    pairs = F.flatten(F.transform("s", lambda a, i: F.transform(
+        F.slice("s", i + 2, F.size("s")), lambda b: F.struct(a.alias("skill_a"), b.alias("skill_b")))))
+    return (sets.select("country_code", F.explode(pairs).alias("p")).groupBy("country_code", "p.skill_a", "p.skill_b")
+            .agg(F.count(F.lit(1)).alias("postings")))

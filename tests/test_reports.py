@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from itertools import combinations
+
 import pandas as pd
 import pytest
 
+from jobsift.plans.context import Context
 from jobsift.plans import reports
 from tests.conftest import data_dir
 from tests.test_skills import _description_skills, _field_skills, _lexicon
@@ -36,3 +40,19 @@ def test_top_skills_matches_pandas(spark, name):
            for r in reports.top_skills(spark, folder).orderBy("rank").collect()]
     assert [g[:3] for g in got] == [w[:3] for w in want]
     assert all(g[3] == pytest.approx(w[3]) and g[4] == pytest.approx(w[4]) for g, w in zip(got, want))
+
+
+def test_skill_pairs_and_work_mode_shares(spark, small):
+    root = small
+    ctx = Context(spark, root)
+    rows = ctx.base(["posted_on", "work_mode"], country=True, skills=True).collect()
+    pairs = Counter((r.country_code, a, b) for r in rows for a, b in combinations(sorted(set(r.skill_list)), 2))
+    got = reports.skill_pair_counts(spark, root).collect()
+    assert pairs and {tuple(r)[:3]: r.postings for r in got} == pairs and len(got) == len(pairs)
+    modes = Counter((r.posted_on.year, r.country_code, r.work_mode) for r in rows if r.posted_on and r.work_mode)
+    groups = Counter()
+    for (year, country, _), n in modes.items():
+        groups[year, country] += n
+    got = reports.remote_share_trend(spark, root).collect()
+    assert {tuple(r)[:3]: (r.postings, r.share) for r in got} == {
+        k: (n, n / groups[k[:2]]) for k, n in modes.items()}
