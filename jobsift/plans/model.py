@@ -11,7 +11,7 @@ from jobsift.operators import star as ST
 from jobsift.operators.cleaning import clean
 from jobsift.operators.ranking import ordered_row_number
 from jobsift.plans.context import Context
-from jobsift.runtime import fresh_path
+from jobsift.runtime import fresh_path, materialize
 
 
 def clean_postings(spark: SparkSession, root: str) -> DataFrame:
@@ -228,7 +228,8 @@ def salary_regressor(spark: SparkSession, root: str, model: str = "gbt", holdout
         F.coalesce("country_code", F.lit("unknown")).alias("cc"))
     # deterministic hold-out by hashing the posting key
     u = (F.abs(F.xxhash64(F.lit(seed), "job_ref", "scraped_at")) % 1000) / 1000.0
-    base = base.withColumn("__test", u < holdout)
+    # Stored, since every fitting step reads the features again.
+    base = materialize(base.withColumn("__test", u < holdout))
     cats = ["mode", "emp", "cc"]
     idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in cats]
     enc = OneHotEncoder(inputCols=[f"{c}_i" for c in cats], outputCols=[f"{c}_v" for c in cats],
