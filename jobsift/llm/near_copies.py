@@ -31,7 +31,7 @@ COUNTERS = 1 << 18
 # Ranges of hashes whose fill the last filter compares; a byte holds each fill, as far as it goes.
 RANGES = 8
 # Pivots are used while there are more pairs left than this for each prefix n-gram, for so many rounds.
-PAIRS_PER_GRAM, PIVOT_ROUNDS = 0.02, 6
+PAIRS_PER_GRAM, PIVOT_ROUNDS = 8, 6
 
 # Ids are sent to every task up to this number; more of them are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
@@ -131,18 +131,10 @@ def verify(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, like: Similarity
             for _, data, offsets in pieces(batch.column(0)):
                 own = [s for s in shingle_sets(data, offsets, like.words) if len(s)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([set_id(s) for s in own], pa.int64()), pa.array([s.tobytes() for s in own], pa.binary())],
+                    [pa.array([set_id(s) for s in own], pa.int64()),
+                     pa.array([s.view(np.int64) for s in own], pa.list_(pa.int64()))],
                     ["node", "shingles"])
 
-    @F.arrow_udf("boolean")
-    def similar(left: pa.Array, right: pa.Array) -> pa.Array:
-        out = []
-        for a, b in zip(left, right):
-            x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (a, b))
-            shared = len(np.intersect1d(x, y, assume_unique=True))
-            out.append(100 * shared >= like.percent * (len(x) + len(y) - shared))
-        return pa.array(out, pa.bool_())
-
     pairs = scratch.store(pairs)
     wanted = scratch.store(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
                            .join(nodes, "node").select(F.col("first_id").alias("doc_id")))
@@ -150,9 +142,12 @@ def verify(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, like: Similarity
         wanted = F.broadcast(wanted)
     # Rows that share an id may bring a set twice, or one that no pair asks for; neither changes the links.
     sets = (docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").select("text")
-            .mapInArrow(sets_of, "node long, shingles binary"))
+            .mapInArrow(sets_of, "node long, shingles array<long>"))
     return (pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
-            .where(similar("left", "right")).select("a", "b"))
+            .select("a", "b", F.size("left").alias("x"), F.size("right").alias("y"),
+                    F.size(F.array_intersect("left", "right")).alias("shared"))
+            .where(100 * F.col("shared") >= like.percent * (F.col("x") + F.col("y") - F.col("shared")))
+            .select("a", "b"))
 
 
 def link_nodes(nodes: DataFrame, docs: DataFrame, like: Similarity, scratch: Scratch) -> DataFrame:
@@ -211,7 +206,8 @@ def near_copy_groups(docs: DataFrame, like: Similarity = Similarity()) -> DataFr
         nodes = scratch.store(
             rows.where("node IS NOT NULL AND doc_id IS NOT NULL").groupBy("node")
             .agg(F.min_by(F.struct("doc_id", "n_shingles", "spread", "prefix"), "doc_id").alias("first"))
-            .select("node", F.col("first.doc_id").alias("first_id"), "first.n_shingles", "first.spread", "first.prefix"))
+            .select("node", F.col("first.doc_id").alias("first_id"), "first.n_shingles", "first.spread",
+                    "first.prefix"))
         own = nodes.select("node", "first_id")
         components = link_nodes(nodes, docs, like, scratch)
         if components is not None:
