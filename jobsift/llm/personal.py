@@ -2,10 +2,10 @@
 
 E-mail addresses, IP addresses, payment cards and phone numbers have forms of their own, and so have long keys.
 Other identifiers are known by what stands before them (``password=``, ``token: "``). Such cues are learned from the
-corpus itself. Long keys are the seeds; a cue gains confidence from the share of its values that are trusted, values
-of one form (the kinds of characters they mix) gain trust from the cues that announce them, and Spark repeats both
-steps over the whole graph of cues and forms. What stands behind a confident cue is then marked too, whatever its
-form.
+corpus itself. Long keys are the seeds; a cue gains confidence from the share of its values that are trusted, and a
+form of values (the kinds of characters they mix) gains trust from the share of its values that stand behind such cues.
+Spark adds up the graph of cues and forms, and the trust at which both agree is solved for. What stands behind a
+confident cue is then marked too, whatever its form.
 """
 
 from __future__ import annotations
@@ -44,7 +44,9 @@ CUES = pa.list_(pa.struct([("cue", pa.string()), ("form", pa.string()), ("value"
 RESULT = ("n_email long, n_ip long, n_card long, n_phone long, base string, "
           "cues array<struct<cue string, form string, value long, start long, end long, seed boolean>>")
 
-ROUNDS = 3
+# What is left of trust each time it passes from cues to a form. It decides how small a share of a form's values may
+# stand behind seeded cues for the others to be believed: about a quarter.
+PASSED_ON = 0.85
 # A cue is believed when this share of its values is trusted and so many different values speak for it.
 CONFIDENT, SUPPORT = 0.6, 3
 
@@ -129,24 +131,47 @@ def scan_texts(texts: pa.Array) -> pa.Array:
         ["n_email", "n_ip", "n_card", "n_phone", "base", "cues"])
 
 
-def confident_cues(found: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def form_trust(edges: DataFrame) -> list[tuple[str, float]]:
+    """Trust in each form: the mean score of the cues before its values, less what is lost in passing it on.
+
+    ``edges`` has columns cue, form, n (distinct values) and seeds. Scores depend on the trust in forms in turn. There
+    are few forms, so Spark adds up how much of each form's trust comes from each other form, and the equations are
+    solved exactly. A few odd values behind a good cue thus weigh as little as their share of the form.
+    """
+    cues = edges.groupBy("cue").agg(
+        F.sum("n").alias("values"), F.sum("seeds").alias("sure"),
+        F.collect_list(F.struct("form", "n", (F.col("n") - F.col("seeds")).alias("open"))).alias("own"))
+    # What is certain stands beside the forms as a source of its own, without a name.
+    certain = F.struct(F.lit(None).cast("string").alias("form"), F.lit(0).cast("long").alias("n"),
+                       F.col("sure").alias("open"))
+    rows = (cues.select("values", F.explode("own").alias("e"), F.concat("own", F.array(certain)).alias("sources"))
+            .select("values", "e.form", "e.n", F.explode("sources").alias("s"))
+            .groupBy("form", F.col("s.form").alias("source"))
+            .agg(F.sum(F.col("n") * F.col("s.open") / F.col("values")).alias("w")).collect())
+    forms = sorted({r.form for r in rows})
+    place = {form: i for i, form in enumerate([*forms, None])}
+    weights = np.zeros((len(forms), len(forms) + 1))
+    for r in rows:
+        weights[place[r.form], place[r.source]] = r.w
+    weights *= PASSED_ON / weights.sum(axis=1, keepdims=True)
+    trust = np.linalg.solve(np.eye(len(forms)) - weights[:, :-1], weights[:, -1])
+    return list(zip(forms, trust.tolist()))
+
+
+def confident_cues(found: DataFrame) -> DataFrame:
     """Cues (column ``cue``) that announce identifiers, scored on the graph of cues and the forms of their values.
 
     ``found`` has columns cue, form, value and seed, one row for each place; how often a value repeats does not
-    matter. A cue's score is the mean trust of its values. A seed is trusted fully, any other value as much as the
-    best cue that announces values of its form. Each round passes trust one step further.
+    matter. A cue's score is the mean trust of its values: a seed is trusted fully, any other value as its form is.
     """
-    edges = (found.where("cue != ''").groupBy("cue", "form", "value").agg(F.max(F.col("seed").cast("int")).alias("s"))
-             .groupBy("cue", "form").agg(F.count("*").alias("n"), F.sum("s").alias("seeds")))
-    trusted = edges.withColumn("trust", F.lit(0.0))
-    for _ in range(rounds):
-        cues = trusted.groupBy("cue").agg(
-            (F.sum(F.col("seeds") + (F.col("n") - F.col("seeds")) * F.col("trust")) / F.sum("n")).alias("score"),
-            F.sum("n").alias("values"))
-        forms = (edges.join(cues.where(F.col("values") >= SUPPORT), "cue")
-                 .groupBy("form").agg(F.max("score").alias("trust")))
-        trusted = edges.join(forms, "form", "left").withColumn("trust", F.coalesce("trust", F.lit(0.0)))
-    return cues.where((F.col("score") >= CONFIDENT) & (F.col("values") >= SUPPORT)).select("cue")
+    edges = materialize(
+        found.where("cue != ''").groupBy("cue", "form", "value").agg(F.max(F.col("seed").cast("int")).alias("s"))
+        .groupBy("cue", "form").agg(F.count("*").alias("n"), F.sum("s").alias("seeds")))
+    trust = found.sparkSession.createDataFrame(form_trust(edges), "form string, trust double")
+    return (edges.join(F.broadcast(trust), "form").groupBy("cue").agg(
+        (F.sum(F.col("seeds") + (F.col("n") - F.col("seeds")) * F.col("trust")) / F.sum("n")).alias("score"),
+        F.sum("n").alias("values"))
+        .where((F.col("score") >= CONFIDENT) & (F.col("values") >= SUPPORT)).select("cue"))
 
 
 def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

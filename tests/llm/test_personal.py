@@ -65,6 +65,18 @@ def test_cues_learned_from_keys_find_other_identifiers(documents):
     assert {got[i] for i in (21, 22, 30, 31, 32, 33)} == {""}
 
 
+def test_placeholders_behind_a_good_cue_leave_plain_words_and_links_alone(documents):
+    key = lambda i: hashlib.sha256(str(i).encode()).hexdigest()[:40]
+    words = ["gardening", "turquoise", "weather", "holidays", "kitchen", "railway", "harbour", "mountain"]
+    docs = documents(
+        [(i, f'token = "{key(i)}"') for i in range(30)]
+        + [(40, 'token = "changeme"'), (41, 'token = "//your.token/here"')]
+        + [(50 + i, f"subject: {w} and note: {w}s, see https://{w}.example/{w}") for i, w in enumerate(words)])
+    got = {r.doc_id: r.more for r in P.find_personal_data(docs).collect()}
+    assert got[0] == "keyed:9:49" and got[40] == "keyed:9:17"
+    assert {got[50 + i] for i in range(len(words))} == {""}
+
+
 def test_empty_table_and_whole_documents(spark, documents):
     assert P.find_personal_data(documents([])).collect() == []
     root = data_dir("odd")
