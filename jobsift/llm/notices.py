@@ -2,7 +2,8 @@
 
 A short notice with at most k edits, cut into k + 1 parts, still contains one of the parts unchanged. So the parts
 (seeds) of all notices are looked up at once, and only around their hits does a bounded-error match verify the
-notice and count its edits. Apart from that, three fixed phrases are counted word by word.
+notice and count its edits. The words that name the licence have a small budget of their own, so that a neighbouring
+licence is not taken for a misspelt one. Apart from that, three fixed phrases are counted word by word.
 """
 
 from __future__ import annotations
@@ -45,6 +46,12 @@ NOTICES = {
 # One edit is allowed for this many characters of a notice.
 CHARACTERS_PER_EDIT = 9
 
+#: Words of the notices that tell one licence from another. One edit is allowed for three characters of a name.
+NAMES = ("apache", "2 0", "mit", "general", "lesser", "mozilla", "nc", "attribution")
+CHARACTERS_PER_NAME_EDIT = 3
+#: Names of other licences that lie within the edits of a name.
+OTHER_NAMES = {"nd"}
+
 RESULT = ("n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, "
           "score double, spans array<struct<label string, start long, end long, edits int>>")
 
@@ -57,7 +64,8 @@ def search_tools() -> tuple[re.Pattern, ahocorasick.Automaton, dict[str, regex.P
     seeds, patterns = defaultdict(list), {}
     for notice in NOTICES:
         edits = len(notice) // CHARACTERS_PER_EDIT
-        patterns[notice] = regex.compile("(?b)" + edge.format(f"(?:{notice}){{e<={edits}}}"))
+        marked = re.sub(rf"\b(?:{'|'.join(NAMES)})\b", r"(\g<0>)", notice)
+        patterns[notice] = regex.compile("(?b)" + edge.format(f"(?:{marked}){{e<={edits}}}"))
         cuts = [len(notice) * k // (edits + 1) for k in range(edits + 2)]
         for a, b in zip(cuts, cuts[1:]):
             seeds[notice[a:b]].append((notice, a, edits))
@@ -68,6 +76,33 @@ def search_tools() -> tuple[re.Pattern, ahocorasick.Automaton, dict[str, regex.P
     return phrases, automaton, patterns
 
 
+def is_name(words: str, name: str) -> bool:
+    """True if ``words`` are the name, perhaps misspelt, and not the name or version of another licence."""
+    if name[0].isdigit():
+        digits = set(re.findall("[0-9]", words))
+        return bool(digits) and digits <= set(name)
+    edits = max(1, len(name) // CHARACTERS_PER_NAME_EDIT)
+    return words not in OTHER_NAMES and regex.fullmatch(f"(?:{name}){{e<={edits}}}", words) is not None
+
+
+def names_licence(hit: regex.Match, notice: str) -> bool:
+    """True if every name in the notice stands in the match too."""
+    names = re.findall(rf"\b(?:{'|'.join(NAMES)})\b", notice)
+    for group, name in enumerate(names, 1):
+        if f" {name} " in f" {hit[0]} ":
+            continue
+        # Whole words are compared, because edits may move the borders of the name into a word.
+        start, end = (place - hit.start() for place in hit.span(group))
+        start = hit[0].rfind(" ", 0, start + (hit[0][start: start + 1] == " ")) + 1
+        end = hit[0].find(" ", max(start, end - (hit[0][end - 1: end] == " ")))
+        words = hit[0][start: end if end >= 0 else None]
+        # A name that has grown together with the word beside it is only seen at its own place.
+        joined = not name[0].isdigit() and words not in OTHER_NAMES and is_name(hit[group], name)
+        if not joined and not is_name(words, name):
+            return False
+    return True
+
+
 def notice_matches(plain: str) -> list[tuple[str, int, int, int]]:
     """(notice, start, end, edits) of every notice in lower-case text whose words are one space apart.
 
@@ -83,7 +118,7 @@ def notice_matches(plain: str) -> list[tuple[str, int, int, int]]:
                 continue
             # One more character on either side lets the pattern see that words begin and end there.
             hit = patterns[notice].search(plain, max(0, low), begin + len(notice) + edits + 1)
-            if hit and "\n" not in hit[0].strip("\n "):
+            if hit and "\n" not in hit[0].strip("\n ") and names_licence(hit, notice):
                 found.append((notice, hit.start(), hit.end(), sum(hit.fuzzy_counts)))
                 done[notice] = hit.end()
     return found

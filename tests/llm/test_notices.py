@@ -49,6 +49,21 @@ def test_every_notice_is_found_within_its_edits_and_located(notice):
         assert 0 < result["score"] <= 1
 
 
+@pytest.mark.parametrize("text, labels", [
+    ("Released under the GPL license.", ""), ("Released under the BSD license.", ""),
+    ("Released under the ISC license.", ""), ("Licensed under CC BY SA", "cc-by"), ("Licensed under CC BY-ND 4.0", "cc-by"),
+    ("Licensed under the Apache License, Version 1.1", ""), ("Licensed under the Apache License, Version 1.0", ""),
+    ("Licensed under the GNU Affero General Public License", "gpl"),
+    ("Subject to the terms of the Nokia Public License", ""),
+    ("Released under teh MIT licence", "mit"), ("Licenced under CC BY-NC 4.0", "cc-by,cc-by-nc"),
+    ("Licensed under the Apache Licence, Version 2", "apache-2.0"),
+    ("Licensed under the Apache License, Version 2.0", "apache-2.0"),
+])
+def test_neighbouring_licences_are_told_apart(text, labels):
+    result, = N.scan_texts(pa.array([text])).to_pylist()
+    assert result["labels"] == labels
+
+
 def test_notices_do_not_run_over_the_end_of_a_text():
     got = N.scan_texts(pa.array(["released under the", "mit license", "all rights", "reserved"])).to_pylist()
     assert [r["labels"] for r in got] == [""] * 4
