@@ -1,9 +1,11 @@
 """Main text of web pages by line-block distribution.
 
 Markup is stripped into lines, one for each block of the page. Lines that a reader would not count as the article
-(menus, page headers and footers, sidebars, notices, adverts, forms, comments) weigh nothing; every other line
+(menus, page headers and footers, sidebars, notices, adverts, forms, comments) are left out; every other line
 weighs its text outside links. Summed over a sliding window of lines, these weights surge where the article starts
-and dive where it ends; the text between is kept.
+and dive where it ends; the text between is kept. Where the page marks its article, all of its lines are kept. A form
+or an element with a telling class may also be wrapped around the whole page: if there is no article outside such
+elements, it is looked for inside them.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ SURGE = 80
 #: Elements whose content is never text for readers.
 UNREAD = {"script", "style", "template", "noscript", "iframe", "object", "svg", "canvas", "head", "textarea"}
 #: Elements that hold something other than the article.
-ASIDE = {"nav", "footer", "aside", "form", "dialog", "menu", "button", "select", "fieldset"}
+ASIDE = {"nav", "footer", "aside", "dialog", "menu", "button", "select", "fieldset"}
 #: Elements that hold the article where a page has them.
 MAIN = {"article", "main"}
 #: Elements that run inside a line; all others begin and end a line.
@@ -36,12 +38,14 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code"
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Roles, and words in an element's class or id, that mark something other than the article.
 ASIDE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "alertdialog",
-               "menu", "menubar", "form"}
+               "menu", "menubar"}
 ASIDE_WORDS = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|banners?|breadcrumbs?|comments?|commentlist|consent|"
     r"cookies?|disqus|footer|gdpr|masthead|menus?|modal|nav|navbar|navigation|newsletter|notices?|pagination|pager|"
     r"popup|promos?|related|replies|respond|share|sharing|sidebar|social|sponsor(?:ed|s)?|subscribe|toolbar|widgets?)"
     r"(?:$|[\s_-])", re.I)
+#: Classes that tell how a page is laid out: has-sidebar, content-sidebar-wrap.
+LAYOUT = re.compile(r"(?<!\S)(?:(?:has|with|no|without)[_-]\S+|\S*sidebar[_-](?:wrap|wrapper|layout)\S*)", re.I)
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)>""",
                  re.S)
@@ -50,36 +54,42 @@ SPACE = re.compile(r"\s+")
 
 
 def is_aside(name: str, attributes: str, in_article: bool) -> bool:
-    """True for an element that a reader would not count as part of the article."""
+    """True for an element that is never part of the article, nor holds it."""
     if name in ASIDE or name == "header" and not in_article:
         return True
     if name in MAIN or name in ("html", "body") or not attributes:
         return False
-    for key, *values in ATTRIBUTE.findall(attributes):
-        value = "".join(values)
-        if (key.lower() == "hidden" or key.lower() == "role" and value.lower() in ASIDE_ROLES
-                or key.lower() in ("class", "id") and ASIDE_WORDS.search(value)):
-            return True
-    return False
+    return any(key.lower() == "hidden" or key.lower() == "role" and "".join(values).lower() in ASIDE_ROLES
+               for key, *values in ATTRIBUTE.findall(attributes))
 
 
-def page_lines(html: str) -> list[tuple[str, int, bool]]:
-    """Strip markup into (text, weight, whether it stands in an article element), one for each line with text.
+def seems_aside(name: str, attributes: str) -> bool:
+    """True for an element whose class or id speaks against the article, though it may be wrapped around it."""
+    if name in MAIN or name in ("html", "body") or not attributes:
+        return False
+    found = [(key.lower(), "".join(values)) for key, *values in ATTRIBUTE.findall(attributes)]
+    return any(key == "role" and value.lower() == "form" or key in ("class", "id") and ASIDE_WORDS.search(value)
+               and ASIDE_WORDS.search(LAYOUT.sub("", value)) for key, value in found)
+
 
-    The weight is the length outside links, and -1 for lines that are not part of any article.
+def page_lines(html: str) -> list[tuple[str, int, bool, int]]:
+    """Strip markup into (text, weight, whether it stands in an article element, doubts), one for each line with text.
+
+    The weight is the length outside links. Lines that are not part of any article are left out. Doubts are the forms
+    and the elements with a telling class around the line; a main element ends those around it, an article the forms.
     """
-    lines: list[tuple[str, int, bool]] = []
+    lines: list[tuple[str, int, bool, int]] = []
     parts: list[str] = []
-    open_blocks: list[tuple[str, bool, bool]] = []
+    open_blocks: list[tuple[str, bool, bool, int, int]] = []
     depth: Counter[str] = Counter()
     aside = article = False
-    links = linked = at = 0
+    links = linked = at = forms = telling = 0
 
     def end_line() -> None:
         nonlocal linked
         text = SPACE.sub(" ", unescape("".join(parts))).strip()
-        if text:
-            lines.append((text, -1 if aside else max(0, len(text) - linked), article))
+        if text and not aside:
+            lines.append((text, max(0, len(text) - linked), article, forms + telling))
         parts.clear()
         linked = 0
 
@@ -111,44 +121,56 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
                 continue
             if not closes:
                 if name not in ("p", "li", "dt", "dd", "tr", "td", "th", "option") or tag[3]:
-                    open_blocks.append((name, aside, article))
+                    open_blocks.append((name, aside, article, forms, telling))
                     depth[name] += 1
                     aside = aside or is_aside(name, tag[3], article)
+                    if name in MAIN and not article:
+                        forms, telling = 0, 0 if name == "main" else telling
+                    forms += name == "form"
+                    telling += seems_aside(name, tag[3])
                     article = article or name in MAIN and not aside
             elif depth[name]:
                 opened = ""
                 while opened != name:
-                    opened, aside, article = open_blocks.pop()
+                    opened, aside, article, forms, telling = open_blocks.pop()
                     depth[opened] -= 1
             links = 0
     end_line()
     return lines
 
 
-def main_text(html: str | None) -> str:
-    """The article of one page: its blocks in page order, joined by line feeds; empty if there is none."""
-    lines = page_lines(html or "")
-    marked = any(article and weight >= 0 for _, weight, article in lines)
-    if marked:  # the page itself says which lines count, so those of links only count too
-        weights = [int(article and weight >= 0) for _, weight, article in lines]
-    else:
-        weights = [max(0, weight) for _, weight, _ in lines]
+def dense_runs(lines: list[tuple[str, int]], enough: float) -> list[str]:
+    """Texts of the (text, weight) lines from the foot of each surge to its dive, where a window weighs ``enough``."""
+    weights = [weight for _, weight in lines]
     windows = [sum(weights[i: i + WINDOW]) for i in range(len(weights))]
-    enough = min(SURGE, max(windows, default=0) / 2)
+    enough = min(enough, max(windows, default=0) / 2)
     kept: list[str] = []
     at = 0
     while at < len(lines):
         if not weights[at]:
             at += 1
             continue
-        # From the foot of the surge to the dive: until a whole window of lines weighs nothing.
+        # Until a whole window of lines weighs nothing.
         end = at
         while end < len(lines) and windows[end]:
             end += 1
         if max(windows[at:end]) >= enough:
-            kept += [text for text, weight, article in lines[at:end] if weight >= 0 and (article or not marked)]
+            kept += [text for text, _ in lines[at:end]]
         at = end
-    return "\n".join(kept)
+    return kept
+
+
+def main_text(html: str | None) -> str:
+    """The article of one page: its blocks in page order, joined by line feeds; empty if there is none."""
+    lines = page_lines(html or "")
+    for doubts in sorted({line[3] for line in lines}):
+        own = [line for line in lines if line[3] <= doubts]
+        marked = [text for text, _, article, _ in own if article]
+        if marked:  # the page itself says which lines count, so short ones and those of links only count too
+            return "\n".join(marked)
+        if any(sum(line[1] for line in own[i: i + WINDOW]) >= SURGE for i in range(len(own))):
+            return "\n".join(dense_runs([line[:2] for line in own], SURGE))
+    return "\n".join(dense_runs([line[:2] for line in lines if not line[3]], SURGE))
 
 
 def extract_main_text(html: Column) -> Column:

@@ -26,6 +26,17 @@ def test_article_without_its_surroundings(tag):
         f"A day & a ferry\n{LONG} Bold and more\nShort.\n{LONG}")
 
 
+@pytest.mark.parametrize("before, after", [
+    ('<div class="content-sidebar-wrap"><main>', "</main></div>"), ('<div class="has-sidebar">', "</div>"),
+    ('<form id="aspnetForm" action="/">', "</form>"), ('<form><div class="widget"><main>', "</main></div></form>"),
+    ('<form><article>', "</article></form>"), ('<div id="social"><article>', "</article></div>"),
+])
+def test_article_inside_a_wrapper_with_a_telling_name(before, after):
+    inside = f'<h1>Ferry</h1><p>{LONG}</p><div class="sidebar"><p>{LONG} no</p></div><p>{LONG}</p>'
+    page = f"<body><nav><a>Home no</a></nav>{before}{inside}{after}<footer>no</footer></body>"
+    assert main_text(page) == f"Ferry\n{LONG}\n{LONG}"
+
+
 def test_short_broken_and_missing_pages():
     assert main_text(None) == main_text("") == main_text("<nav><a>Home</a></nav>") == ""
     assert main_text("<article><h1>Hi</h1><p>Yes.</p></article><footer>no</footer>") == "Hi\nYes."
