@@ -37,6 +37,13 @@ def test_article_inside_a_wrapper_with_a_telling_name(before, after):
     assert main_text(page) == f"Ferry\n{LONG}\n{LONG}"
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_long_blocks_inside_an_article_do_not_cut_it(tag):
+    advert = '<div class="ad">' + "<p>Buy no</p>" * 5 + "</div>"
+    page = f"<{tag}><h1>Ferry</h1>{advert}<p>{LONG}</p><p>{LONG}</p><p>{LONG}</p>{advert}<p>The end.</p></{tag}>"
+    assert main_text(page) == f"Ferry\n{LONG}\n{LONG}\n{LONG}\nThe end."
+
+
 def test_short_broken_and_missing_pages():
     assert main_text(None) == main_text("") == main_text("<nav><a>Home</a></nav>") == ""
     assert main_text("<article><h1>Hi</h1><p>Yes.</p></article><footer>no</footer>") == "Hi\nYes."
