@@ -31,7 +31,7 @@ CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 #: A sign that ties a value to the word before it; the value runs to the next space or quote.
-TIE = re.compile(r"""[:=][ ]?["']?([^\s"']{6,200})""")
+TIE = re.compile(r"""[:=][ ]?["']?([^\s"']{6,}+)""")
 CUE_WORD = re.compile(r"[A-Za-z_][A-Za-z0-9_]+$")
 #: Values that are identifiers by their form alone: long hexadecimal keys and cloud access keys.
 SEED = re.compile(r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,}|AKIA[0-9A-Z]{16})(?![0-9A-Za-z])")
@@ -99,7 +99,8 @@ def keyed_values(text: str) -> list[tuple[int, int, int, str]]:
         if cue and len(value) >= 6:
             found[m.start(1)] = (len(KINDS), m.start(1), m.start(1) + len(value), cue[0].lower() + m[0][0])
     for m in SEED.finditer(text):
-        found.setdefault(m.start(), (len(KINDS), *m.span(), ""))
+        if m.start() not in found or found[m.start()][2] < m.end():
+            found[m.start()] = (len(KINDS), *m.span(), "")
     return list(found.values())
 
 

@@ -65,6 +65,12 @@ def test_cues_learned_from_keys_find_other_identifiers(documents):
     assert {got[i] for i in (21, 22, 30, 31, 32, 33)} == {""}
 
 
+def test_long_values_are_taken_to_their_end():
+    for value in ("eyJhbGciOi." * 90 + "xYz", "0123456789abcdef" * 20):
+        found = P.scan_texts(pa.array([f"token={value} and more"])).to_pylist()[0]["cues"]
+        assert [(c["start"], c["end"]) for c in found] == [(6, 6 + len(value))]
+
+
 def test_placeholders_behind_a_good_cue_leave_plain_words_and_links_alone(documents):
     key = lambda i: hashlib.sha256(str(i).encode()).hexdigest()[:40]
     words = ["gardening", "turquoise", "weather", "holidays", "kitchen", "railway", "harbour", "mountain"]
