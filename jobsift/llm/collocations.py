@@ -28,7 +28,7 @@ from jobsift.tables import read_table
 #: Longest phrase, in words, and how many first words decide its range.
 LONGEST, HEAD = 5, 3
 # Words that one shard holds; it bounds the memory of a task, whatever the size of its texts' partition.
-SHARD_WORDS = 1_500_000
+SHARD_WORDS = 600_000
 
 #: Bytes that end a run of words which phrases may not cross: . , ; : ! ? and line ends.
 STOPS = np.zeros(256, bool)
@@ -36,7 +36,10 @@ STOPS[[*map(ord, ".,;:!?"), *range(0x0A, 0x0E)]] = True
 WORD = ~STOPS
 WORD[[0x20, 0x09]] = False
 
-SLICE = "range int, words array<long>, sizes array<int>, arcs array<int>"
+SLICE = "range int, words array<long>, sizes array<int>, arcs array<binary>"
+# The most frequent words have numbers that all shards share, so only rarer ones are spelled out in each slice.
+COMMON_WORDS = 1 << 16
+
 PHRASE = "ids array<long>, n long"
 
 
@@ -137,12 +140,17 @@ def ranges_of(ids: list[np.ndarray], ranges: int) -> np.ndarray:
     return ((total >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
 
 
-def slices(words: np.ndarray, levels: list[tuple[np.ndarray, ...]], ranges: int) -> Iterator[dict]:
+def slices(words: np.ndarray, levels: list[tuple[np.ndarray, ...]], common: np.ndarray,
+           ranges: int) -> Iterator[dict]:
     """Cut a shard's transducer by prefix range into rows of SLICE.
 
-    ``arcs`` lists pairs (first, second, weight), triples (first, second, third, weight) and further arcs (source,
-    label, weight), each field in one stretch; ``sizes`` tells how many of each kind there are.
+    ``arcs`` has, packed, the pairs (first, second, weight), triples (first, second, third, weight) and further arcs
+    (source, label, weight) of the range; ``sizes`` tells how many of each kind there are. Labels number the words in
+    ``common`` first, then those of the row.
     """
+    order = np.argsort(common)
+    known = order[np.searchsorted(common[order], words) % len(common)]
+    known[common[known] != words] = -1
     (first, second, weight), (source, third, weight3), *further = levels
     pair, triple = [first, second], [first[source], second[source], third]
     kinds = [(ranges_of([words[c] for c in pair], ranges), [*pair, weight])]
@@ -164,17 +172,34 @@ def slices(words: np.ndarray, levels: list[tuple[np.ndarray, ...]], ranges: int)
         if not len(own[0][0]) + len(own[1][0]):
             continue
         labels = [own[0][:2], own[1][:3], *([o[1]] for o in own[2:])]
-        used, label = np.unique(np.concatenate([c for cs in labels for c in cs]), return_inverse=True)
+        label = np.concatenate([c for cs in labels for c in cs])
+        rare = known[label] < 0
+        used, number = np.unique(label[rare], return_inverse=True)
+        label = known[label]
+        label[rare] = number + len(common)
         done = 0
         for kind, (o, cs) in enumerate(zip(own, labels)):
             for k in range(len(cs)):
                 o[k + (kind > 1)] = label[done: done + len(cs[k])]
                 done += len(cs[k])
         yield {"range": r, "words": words[used], "sizes": np.array([len(o[0]) for o in own], np.int32),
-               "arcs": np.concatenate([f for o in own for f in o]).astype(np.int32)}
+               "arcs": [packed(o) for o in own]}
+
+
+def packed(fields: list[np.ndarray]) -> bytes:
+    """Columns of one length as compressed bytes. The first one is sorted, so its steps take less room."""
+    table = np.array([np.diff(fields[0], prepend=0), *fields[1:]], np.int32)
+    return pa.compress(table.reshape(-1, 1).view(np.uint8).T.tobytes(), "zstd", asbytes=True)
 
 
-def build_shards(docs: DataFrame, ranges: int) -> DataFrame:
+def unpacked(data: bytes, count: int, size: int) -> np.ndarray:
+    """The ``count`` columns of length ``size`` that ``packed`` was given."""
+    found = np.frombuffer(pa.decompress(data, 4 * count * size, "zstd"), np.uint8)
+    table = np.ascontiguousarray(found.reshape(4, -1).T).view(np.int32).reshape(count, size)
+    return np.concatenate([np.cumsum(table[:1], axis=1, dtype=np.int32), table[1:]])
+
+
+def build_shards(docs: DataFrame, common: np.ndarray, ranges: int) -> DataFrame:
     """Count transducers of all shards, cut by prefix range (SLICE)."""
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def shard(held: list) -> Iterator[pa.RecordBatch]:
@@ -182,12 +207,13 @@ def build_shards(docs: DataFrame, ranges: int) -> DataFrame:
             for _, own in held:
                 runs.append(own + last)
                 last = runs[-1][-1]
-            rows = list(slices(*shard_levels(np.concatenate([i for i, _ in held]), np.concatenate(runs)), ranges))
+            rows = list(slices(*shard_levels(np.concatenate([i for i, _ in held]), np.concatenate(runs)), common, ranges))
             if rows:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([r["range"] for r in rows], pa.int32()),
                      pa.array([r["words"] for r in rows], pa.list_(pa.int64())),
-                     *(pa.array([r[c] for r in rows], pa.list_(pa.int32())) for c in ("sizes", "arcs"))],
+                     pa.array([r["sizes"] for r in rows], pa.list_(pa.int32())),
+                     pa.array([r["arcs"] for r in rows], pa.list_(pa.binary()))],
                     ["range", "words", "sizes", "arcs"])
 
         held: list[tuple[np.ndarray, np.ndarray]] = []
@@ -218,43 +244,41 @@ def unite(source: np.ndarray, label: np.ndarray, weight: np.ndarray, labels: int
     return arcs[kept] // labels, arcs[kept] % labels, total[kept], number[inverse]
 
 
-def unite_slices(table: pa.Table, least: int) -> pa.Table:
-    """Frequent phrases (PHRASE) of one range, from its slices of all shards."""
-    rows = [(w.values.to_numpy(), s.values.to_numpy(), a.values.to_numpy())
-            for w, s, a in zip(table["words"], table["sizes"], table["arcs"])]
-    words, label = np.unique(np.concatenate([r[0] for r in rows]), return_inverse=True)
-    fields = [4 if kind == 1 else 3 for kind in range(LONGEST - 1)]
-    kinds: list[list[list[np.ndarray]]] = [[[] for _ in range(n)] for n in fields]
-    before, seen = np.zeros(len(fields), np.int64), 0
-    for own, sizes, arcs in rows:
+def unite_slices(table: pa.Table, common: np.ndarray, least: int) -> pa.Table:
+    """Frequent phrases (PHRASE) of one range, from its slices of all shards, one length after the other."""
+    own = table["words"].combine_chunks()
+    words, label = np.unique(np.concatenate([common, own.flatten().to_numpy()]), return_inverse=True)
+    shared, label = label[:len(common)], label[len(common):]
+    first_label = np.concatenate([[0], np.cumsum(own.value_lengths().to_numpy())])
+    sizes = np.array(table["sizes"].to_pylist(), np.int64)
+
+    def arcs(kind: int, count: int, sources: int) -> np.ndarray:
+        """Arcs of one kind from all slices; the first ``sources`` columns number arcs of the kind before."""
+        before = np.concatenate([[0], np.cumsum(sizes[:, kind - 1])])
+        columns = np.empty((count, sizes[:, kind].sum()), np.int64)
         at = 0
-        for kind, size in enumerate(sizes):
-            for k in range(fields[kind]):
-                column = arcs[at: at + size].astype(np.int64)
-                at += size
-                if k == fields[kind] - 1:
-                    pass
-                elif kind > 1 and k == 0:
-                    column += before[kind - 1]
-                else:
-                    column = label[seen + column]
-                kinds[kind][k].append(column)
-        before += sizes
-        seen += len(own)
-    columns = [[np.concatenate(c) for c in kind] for kind in kinds]
-    first, second, n, _ = unite(*columns[0], len(words), least)
+        for row, (data, size) in enumerate(zip(table["arcs"], sizes[:, kind])):
+            part = unpacked(data[kind].as_py(), count, int(size))
+            columns[:sources, at: at + size] = part[:sources] + before[row]
+            names = np.concatenate([shared, label[first_label[row]: first_label[row + 1]]])
+            columns[sources:-1, at: at + size] = names[part[sources:-1]]
+            columns[-1, at: at + size] = part[-1]
+            at += size
+        return columns
+
+    first, second, n, _ = unite(*arcs(0, 3, 0), len(words), least)
     found = [(np.stack([first, second], 1), n)]
-    a, b, c, weight = columns[1]
-    pairs, _, _, number = unite(a, b, weight, len(words), least)
-    paths = np.zeros((len(pairs), 2), np.int64)
-    paths[number[number >= 0]] = np.stack([a, b], 1)[number >= 0]
-    for source, label, weight in [(None, c, weight), *columns[2:]]:
-        number = number if source is None else number[source]
+    a, b, c, weight = arcs(1, 4, 0)
+    first, second, _, number = unite(a, b, weight, len(words), least)
+    paths = np.stack([first, second], 1)
+    for kind in range(1, LONGEST - 1):
+        if kind > 1:
+            source, c, weight = arcs(kind, 3, 1)
+            number = number[source]
         alive = number >= 0
-        state, label, n, kept = unite(number[alive], label[alive], weight[alive], len(words), least)
-        paths = np.concatenate([paths[state], label[:, None]], 1)
+        state, last, n, kept = unite(number[alive], c[alive], weight[alive], len(words), least)
+        paths = np.concatenate([paths[state], last[:, None]], 1)
         found.append((paths, n))
-        number = np.full(len(alive), -1)
         number[alive] = kept
     return phrase_table([(words[paths], n) for paths, n in found])
 
@@ -310,9 +334,12 @@ def find_collocations(docs: DataFrame, mining: Mining = Mining(), text_column: s
         words = scratch.store(count_words(docs))
         totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
         frequent = words.where(F.col("n") >= mining.least)
+        common = words.orderBy(F.desc("n"), "id").limit(COMMON_WORDS).select("id").toArrow()["id"].to_numpy()
+        if not len(common):
+            common = np.zeros(1, np.int64)
         phrases = scratch.store(
-            build_shards(docs, ranges).groupBy("range")
-            .applyInArrow(lambda table: unite_slices(table, mining.least), PHRASE))
+            build_shards(docs, common, ranges).groupBy("range")
+            .applyInArrow(lambda table: unite_slices(table, common, mining.least), PHRASE))
         looked_up = scratch.store(count_parts(phrases, frequent, ranges))
         # A longer phrase that covers all places of this one does so through a phrase that is one word longer.
         covered = (looked_up.where((F.size("part") == F.size("ids") - 1) & (F.col("m") == F.col("a")))

@@ -77,17 +77,18 @@ def test_slices_of_several_shards_unite_to_the_counts_of_one():
     draw = np.random.default_rng(3)
     ids, runs = draw.integers(0, 6, 5000), np.sort(draw.integers(0, 200, 5000))
     cut = int(np.searchsorted(runs, runs[2500]))
+    common = np.array([4, 99, 1])
 
     def counts(parts):
-        rows = [r for i, n in parts for r in C.slices(*C.shard_levels(i, n), 7)]
+        rows = [r for i, n in parts for r in C.slices(*C.shard_levels(i, n), common, 7)]
         out = {}
         for r in range(7):
             own = [x for x in rows if x["range"] == r]
             if own:
                 table = pa.table({"words": pa.array([x["words"] for x in own], pa.list_(pa.int64())),
                                   "sizes": pa.array([x["sizes"] for x in own], pa.list_(pa.int32())),
-                                  "arcs": pa.array([x["arcs"] for x in own], pa.list_(pa.int32()))})
-                for row in C.unite_slices(table, 3).to_pylist():
+                                  "arcs": pa.array([x["arcs"] for x in own], pa.list_(pa.binary()))})
+                for row in C.unite_slices(table, common, 3).to_pylist():
                     assert tuple(row["ids"]) not in out
                     out[tuple(row["ids"])] = row["n"]
         return out
