@@ -18,7 +18,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from functools import lru_cache
 
 import numpy as np
@@ -27,15 +27,15 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.llm.tokens import IRREGULAR, default_tokenizer, ranked_encoding, spelled_bytes
+from jobsift.llm.tokens import IRREGULAR, default_tokenizer, ranked_encoding
 from jobsift.tables import read_table
 
 #: A single space between two words: both tokenizers start a new token there.
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 # Characters of words remembered at most; beyond that, the memory starts anew.
 MOST_CHARACTERS = 1 << 22
-# Token ends merged in one piece.
-PIECE = 1 << 14
+# Token ends merged in one piece, words encoded in one call, and characters of texts that are worked on at a time.
+PIECE, RUN, RUN_CHARACTERS = 1 << 14, 1 << 12, 1 << 21
 
 RESULT = ("n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string")
 
@@ -72,16 +72,38 @@ def common_ends(a: np.ndarray, b: np.ndarray, size: int = PIECE) -> tuple[np.nda
     return np.concatenate(in_a), np.concatenate(in_b)
 
 
+def sums(values: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Sum of the values between each two neighbours in ``at``."""
+    return np.diff(np.r_[0, np.cumsum(values)][at])
+
+
 @dataclass(frozen=True)
 class Words:
-    """Words with their alignment: sizes, the ids of tokens that end together, and groups as ``a1,a2|b1;a3|b2,b3``."""
+    """Words with their alignment: sizes, pairs of ids that end together, and groups as ``a1,a2|b1;a3|b2,b3;``."""
 
     n_a: np.ndarray
     n_b: np.ndarray
     equal: np.ndarray
+    n_links: np.ndarray
     links: np.ndarray
-    links_at: np.ndarray
-    groups: list[str]
+    n_spelled: np.ndarray
+    spelled: np.ndarray
+
+    def joined(self, more: Words) -> Words:
+        return Words(*(np.concatenate([getattr(self, f.name), getattr(more, f.name)]) for f in fields(Words)))
+
+
+class _Numbered(dict):
+    """Numbers its keys in the order in which they are first asked for, and lists the new ones."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        self.new.append(word)
+        return number
 
 
 class Aligner:
@@ -92,70 +114,113 @@ class Aligner:
         if self.a is None:
             raise ValueError("the first tokenizer must be a byte-level BPE whose ids follow its merges")
         self.b = sentencepiece.SentencePieceProcessor(model_proto=model)
-        spelled = spelled_bytes()
         names = json.loads(definition)["model"]["vocab"]
         self.size_a = np.zeros(max(names.values()) + 1, np.int64)
         for name, i in names.items():
-            self.size_a[i] = sum(c in spelled for c in name)
+            self.size_a[i] = len(name)  # the vocabulary spells every byte as one character
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i in range(self.b.get_piece_size()) for p in [self.b.id_to_piece(i)]]
         self.size_b = np.array([len(p) for p in self.bytes_b])
+        ids = [str(i) for i in range(max(len(self.size_a), len(self.size_b)))]
+        self.width = np.array([len(i) for i in ids])
+        self.digits = np.frombuffer("".join(i.ljust(8) for i in ids).encode(), np.uint8).reshape(-1, 8)
         self._forget()
 
     def _forget(self) -> None:
-        self.number: dict[str, int] = {}
-        self.characters = 0
+        self.number, self.characters = _Numbered(), 0
         self.words = self._align([])
 
+    def _encode(self, words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, bool]]:
+        """Ids of words that follow each other, each behind a space, and how many tokens each word has.
+
+        If the tokenizers don't give back the text, its words are tried one by one; a wrong one has no tokens.
+        """
+        text = " ".join(words)
+        whole = b" " + text.encode()
+        b = self.b.encode(text)
+        if b"".join(map(self.bytes_b.__getitem__, b)) == whole:
+            ends = np.cumsum([len(w.encode()) + 1 for w in words])
+            for_both = []
+            for ids, size in ((np.array(self.a.encode_ordinary(" " + text)), self.size_a), (np.array(b), self.size_b)):
+                for_both += [ids, np.diff(np.searchsorted(np.cumsum(size[ids]), ends, "right"), prepend=0)]
+            yield (*for_both, True)
+        elif len(words) > 1:
+            for word in words:
+                yield from self._encode([word])
+        else:
+            none = np.zeros(0, np.int64)
+            yield none, np.zeros(1, np.int64), none, np.zeros(1, np.int64), False
+
     def _align(self, words: list[str]) -> Words:
         """Encode and align words, each behind a space."""
-        ids_a = [self.a.encode_ordinary(" " + w) for w in words]
-        ids_b = self.b.encode(words, num_threads=1) if words else []
-        equal = np.array([b"".join(map(self.bytes_b.__getitem__, ids)) == b" " + w.encode()
-                          for w, ids in zip(words, ids_b)], bool)
-        ids_a = [ids if good else [] for ids, good in zip(ids_a, equal)]
-        ids_b = [ids if good else [] for ids, good in zip(ids_b, equal)]
-        a, b = (np.array([i for ids in every for i in ids], np.int64) for every in (ids_a, ids_b))
-        n_a, n_b = (np.array([len(ids) for ids in every], np.int64) for every in (ids_a, ids_b))
+        runs: list[list[str]] = [[]]
+        for word in words:
+            # Space at either end of a word would join with the one beside it.
+            if not word or word[0].isspace() or word[-1].isspace():
+                runs += [[word], []]
+            else:
+                runs[-1].append(word)
+                if len(runs[-1]) == RUN:
+                    runs.append([])
+        found = [f for run in runs if run for f in self._encode(run)]
+        a, n_a, b, n_b = (np.concatenate([np.empty(0, np.int64), *(f[k] for f in found)]) for k in range(4))
+        equal = np.repeat(np.array([f[4] for f in found], bool), [len(f[1]) for f in found])
         last_a, last_b = common_ends(np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b]))
-        links_at = np.r_[0, np.searchsorted(last_a, np.cumsum(n_a))]
-        spelled_a, spelled_b = list(map(str, a.tolist())), list(map(str, b.tolist()))
-        groups = [f"{','.join(spelled_a[p:q])}|{','.join(spelled_b[r:s])}" for p, q, r, s in zip(
-            [0, *(last_a + 1).tolist()], (last_a + 1).tolist(), [0, *(last_b + 1).tolist()], (last_b + 1).tolist())]
-        own = [";".join(groups[p:q]) for p, q in zip(links_at.tolist(), links_at[1:].tolist())]
-        return Words(n_a, n_b, equal, a[last_a] << 32 | b[last_b], links_at, own)
-
-    def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        n_links = np.diff(np.searchsorted(last_a, np.r_[0, np.cumsum(n_a)]))
+        spelled, sizes = self._spell(a, b, last_a, last_b)
+        return Words(n_a, n_b, equal, n_links, a[last_a] << 32 | b[last_b],
+                     sums(sizes, np.r_[0, np.cumsum(n_links)]), spelled)
+
+    def _spell(self, a: np.ndarray, b: np.ndarray, last_a: np.ndarray,
+               last_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All groups as bytes, and how many bytes each group takes."""
+        sizes_a, sizes_b = np.diff(last_a, prepend=-1), np.diff(last_b, prepend=-1)
+        at_a = np.arange(len(a)) + np.repeat(np.cumsum(sizes_b) - sizes_b, sizes_a)
+        at_b = np.arange(len(b)) + np.repeat(np.cumsum(sizes_a), sizes_b)
+        ids, marks = np.empty(len(a) + len(b), np.int64), np.full(len(a) + len(b), ord(","), np.uint8)
+        ids[at_a], ids[at_b] = a, b
+        marks[at_a[last_a]], marks[at_b[last_b]] = ord("|"), ord(";")
+        width = self.width[ids]
+        ends = np.cumsum(width + 1)
+        out = np.empty(int(ends[-1]) if len(ends) else 0, np.uint8)
+        for k in range(int(width.max(initial=0))):
+            own = width > k
+            out[(ends - width - 1 + k)[own]] = self.digits[ids[own], k]
+        out[ends - 1] = marks
+        return out, np.diff(ends[at_b[last_b]], prepend=0)
+
+    def read(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of the words of all texts, and where each text's words begin among them; learns new words."""
         if self.characters > MOST_CHARACTERS:
             self._forget()
         numbers: list[int] = []
-        at, new = [0], []
-        for text in texts.to_pylist():
+        at = [0]
+        for text in texts:
             if text:
-                for word in BETWEEN_WORDS.split(text) if self._irregular(text) else text.split(" "):
-                    number = self.number.get(word)
-                    if number is None:
-                        number = self.number[word] = len(self.number)
-                        new.append(word)
-                        self.characters += len(word)
-                    numbers.append(number)
+                numbers.extend(map(self.number.__getitem__, BETWEEN_WORDS.split(text) if (
+                    text[0].isspace() or text[-1].isspace() or IRREGULAR.search(text)) else text.split(" ")))
             at.append(len(numbers))
-        if new:
-            old, own = self.words, self._align(new)
-            self.words = Words(
-                *(np.concatenate([getattr(old, c), getattr(own, c)]) for c in ("n_a", "n_b", "equal", "links")),
-                np.concatenate([old.links_at, own.links_at[1:] + old.links_at[-1]]), old.groups + own.groups)
+        if self.number.new:
+            self.words = self.words.joined(self._align(self.number.new))
+            self.characters += sum(map(len, self.number.new))
+            self.number.new = []
         return np.array(numbers, np.int64), np.array(at)
 
-    @staticmethod
-    def _irregular(text: str) -> bool:
-        return text[0].isspace() or text[-1].isspace() or IRREGULAR.search(text) is not None
-
     def readable(self, numbers: np.ndarray, at: np.ndarray) -> np.ndarray:
         """For each text whether both tokenizers give back its bytes; an empty text has none."""
-        wrong = np.r_[0, np.cumsum(~self.words.equal[numbers])]
-        return (np.diff(wrong[at]) == 0) & (np.diff(at) > 0)
+        return (sums(~self.words.equal[numbers], at) == 0) & (np.diff(at) > 0)
+
+
+def runs_of(texts: pa.Array) -> Iterator[list[str | None]]:
+    """Texts in runs of about RUN_CHARACTERS; a longer text is still taken whole."""
+    held, size = [], 0
+    for text in texts:
+        held.append(text.as_py())
+        size += len(held[-1] or "")
+        if size > RUN_CHARACTERS:
+            yield held
+            held, size = [], 0
+    yield held
 
 
 @lru_cache(maxsize=1)
@@ -169,14 +234,29 @@ def count_links(docs: DataFrame, definition: str, model: bytes) -> tuple[np.ndar
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = aligner(definition, model)
         links, total = np.empty(0, np.int64), np.empty(0, np.int64)
-        for batch in batches:
-            numbers, at = own.read(batch.column(0))
-            used = np.bincount(numbers[np.repeat(own.readable(numbers, at), np.diff(at))],
-                               minlength=len(own.words.equal))
-            links, place = np.unique(np.concatenate([links, own.words.links]), return_inverse=True)
-            total = np.bincount(place, np.concatenate([total, np.repeat(used, np.diff(own.words.links_at))]),
+        memory, words = own.number, own.words
+        used = np.zeros(len(words.equal), np.int64)
+
+        def add_up() -> None:
+            """Count the links of the words used so far."""
+            nonlocal links, total
+            links, place = np.unique(np.concatenate([links, words.links]), return_inverse=True)
+            total = np.bincount(place, np.concatenate([total, np.repeat(used, words.n_links)]),
                                 len(links)).astype(np.int64)
             links, total = links[total > 0], total[total > 0]
+
+        for batch in batches:
+            for texts in runs_of(batch.column(0)):
+                numbers, at = own.read(texts)
+                if own.number is not memory:  # it started anew
+                    add_up()
+                    memory, used = own.number, np.zeros(0, np.int64)
+                words = own.words
+                new = np.bincount(numbers[np.repeat(own.readable(numbers, at), np.diff(at))],
+                                  minlength=len(words.equal))
+                new[:len(used)] += used
+                used = new
+        add_up()
         yield pa.RecordBatch.from_arrays([pa.array(links), pa.array(total)], ["link", "n"])
 
     found = (docs.select("text").mapInArrow(count, "link long, n long").groupBy("link").agg(F.sum("n").alias("n"))
@@ -184,6 +264,32 @@ def count_links(docs: DataFrame, definition: str, model: bytes) -> tuple[np.ndar
     return found["link"].to_numpy(), found["n"].to_numpy()
 
 
+def aligned(own: Aligner, texts: list[str | None], links: np.ndarray, counts: np.ndarray,
+            best: np.ndarray) -> pa.Array:
+    """One RESULT struct for each text, given all links, their counts and whether no other one of the B id has more."""
+    numbers, at = own.read(texts)
+    words, good = own.words, own.readable(numbers, at)
+    at_links = np.r_[0, np.cumsum(words.n_links)]
+    # A word that stands in unreadable texts only has links that nobody counted; it is not added up below.
+    where = np.minimum(np.searchsorted(links, words.links), max(len(links) - 1, 0)) if len(links) else None
+    rated = [sums(value[where], at_links) if len(links) else np.zeros(len(words.n_a), np.int64)
+             for value in (best, counts)]
+    columns = [pa.array(np.where(good, sums(n[numbers], at), 0).astype(np.int64))
+               for n in (words.n_a, words.n_b, words.n_links, words.n_links, *rated)]
+    numbers = numbers[np.repeat(good, np.diff(at))]
+    sizes = words.n_spelled[numbers]
+    ends = np.cumsum(np.where(good, np.diff(at), 0))
+    starts = (np.cumsum(words.n_spelled) - words.n_spelled)[numbers]
+    sizes[ends[good] - 1] -= 1  # nothing follows the last group of a text
+    offsets = np.r_[0, np.cumsum(sizes)]
+    spelled = words.spelled[np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])]
+    groups = pa.LargeStringArray.from_buffers(
+        len(good), pa.py_buffer(offsets[np.r_[0, ends]].astype(np.int64)), pa.py_buffer(spelled))
+    return pa.StructArray.from_arrays(
+        [*columns, groups.cast(pa.string())],
+        ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
+
+
 def align_tokens(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                  tokenizer: str | None = None, pieces: str | None = None) -> DataFrame:
     """Alignment of two tokenizers on every text: id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups.
@@ -210,21 +316,7 @@ def align_tokens(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     @F.arrow_udf(RESULT)
     def align(texts: pa.Array) -> pa.Array:
         own = aligner(definition, model)
-        numbers, at = own.read(texts)
-        words, good = own.words, own.readable(numbers, at)
-        where = np.searchsorted(links, words.links)
-        where[where == len(links)] = 0  # a word that stands in unreadable texts only; it is not added up below
-        of_word = [words.n_a, words.n_b, np.diff(words.links_at), np.diff(words.links_at)]
-        for value in ((best, counts) if len(links) else ()):
-            of_word.append(np.diff(np.r_[0, np.cumsum(value[where])][words.links_at]))
-        of_word += [np.zeros_like(words.n_a)] * (6 - len(of_word))
-        columns = [pa.array(np.where(good, np.diff(np.r_[0, np.cumsum(n[numbers])][at]), 0).astype(np.int64))
-                   for n in of_word]
-        groups = [";".join(map(words.groups.__getitem__, numbers[p:q].tolist())) if g else ""
-                  for p, q, g in zip(at, at[1:], good)]
-        return pa.StructArray.from_arrays(
-            [*columns, pa.array(groups, pa.string())],
-            ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
+        return pa.concat_arrays([aligned(own, run, links, counts, best) for run in runs_of(texts)])
 
     return docs.select(F.col("id").alias(id_column), align("text").alias("found")).select(id_column, "found.*")
 
