@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.functions.text import SENTINELS, strip
+from jobsift.functions.text import SENTINELS, collapse, is_missing_text, strip
 from jobsift.operators import geo
 from jobsift.operators import star as ST
+from jobsift.operators.append import load_batch
 from jobsift.operators.cleaning import clean
 from jobsift.operators.ranking import ordered_row_number
 from jobsift.plans.context import Context
@@ -75,45 +76,40 @@ def subset_star(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_star_tables(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Load the star into target tables parents first, setting rows that break keys aside.
+    """Load the star into new target tables, parents first, setting rows that break keys aside.
 
-    Rows with a NULL key or a reference to a missing parent go to a rejects
-    folder per table; the report gives inserted and skipped rows per table.
+    Ids are assigned anew by the target; rows with a missing key or a reference to nothing go to a rejects folder
+    per table. The report gives inserted and skipped rows per table.
     """
-    star = _star(Context(spark, root))
-    target = target or fresh_path(spark, "star_target")
-    parents = {"job_postings": [("company_id", "companies"), ("location_id", "locations")],
-               "job_skills": [("job_id", "job_postings"), ("skill_id", "skills")],
-               "job_roles": [("job_id", "job_postings"), ("role_id", "role_names")],
-               "job_levels": [("job_id", "job_postings")]}
-    keys = {"companies": "company_id", "locations": "location_id", "skills": "skill_id",
-            "role_names": "role_id", "job_postings": "job_id"}
-    loaded = {}
-    reports = []
-    for name in ST.TABLE_ORDER:
-        df = star[name]
-        ok = F.lit(True)
-        if name in keys:
-            ok = ok & F.col(keys[name]).isNotNull()
-        flagged = df
-        for col, parent in parents.get(name, []):
-            ids = loaded[parent].select(F.col(keys[parent]).alias(f"__p_{col}")).distinct() \
-                .withColumn(f"__hit_{col}", F.lit(True))
-            flagged = flagged.join(ids, flagged[col] == ids[f"__p_{col}"], "left").drop(f"__p_{col}")
-            ok = ok & (F.col(col).isNull() | F.col(f"__hit_{col}").isNotNull())
-        flagged = flagged.withColumn("__ok", ok)
-        cols = df.columns
-        flagged.where(F.col("__ok")).select(*cols).write.mode("overwrite").parquet(f"{target}/{name}")
-        flagged.where(~F.col("__ok")).select(*cols).write.mode("overwrite").parquet(f"{target}/rejects/{name}")
-        loaded[name] = spark.read.parquet(f"{target}/{name}")
-        rejected = spark.read.parquet(f"{target}/rejects/{name}")
-        reports.append(loaded[name].agg(F.count(F.lit(1)).alias("inserted")).select(
-            F.lit(name).alias("table_name"), "inserted",
-            F.lit(rejected.count()).cast("bigint").alias("skipped")))
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out
+    return load_batch(spark, target or fresh_path(spark, "star_target"), _star(Context(spark, root)), first=True)
+
+
+BATCH_START = "2024-01-01"
+
+
+def model_companies(postings: DataFrame) -> dict[str, DataFrame]:
+    """Postings with a company and their companies, as a star of two tables with ids of its own.
+
+    Postings are numbered by landing time, companies by their first posting. White space in names doesn't matter.
+    """
+    usable = postings.where(~is_missing_text("company_name")).select(
+        "job_ref", "scraped_at", collapse("company_name").alias("company_name"))
+    jobs = ordered_row_number(usable, [], [F.asc("scraped_at"), F.asc("job_ref")], name="job_id")
+    names = jobs.groupBy("company_name").agg(F.min("job_id").alias("__first"))
+    companies = ordered_row_number(names, [], ["__first"], name="company_id").select("company_id", "company_name")
+    fact = jobs.join(companies, "company_name").select("job_id", "job_ref", "scraped_at", "company_id")
+    return {"companies": companies, "job_postings": fact}
+
+
+def append_star_batch(spark: SparkSession, root: str, since: str = BATCH_START) -> DataFrame:
+    """Postings landed from ``since`` on, added to a model of all earlier ones; ids given before stay as they are."""
+    postings = Context(spark, root).raw().select("job_ref", "scraped_at", "company_name")
+    start = F.to_timestamp(F.lit(since))
+    target = fresh_path(spark, "star_history")
+    load_batch(spark, target, model_companies(postings.where(F.col("scraped_at") < start)), first=True)
+    load_batch(spark, target, model_companies(postings.where(F.col("scraped_at") >= start)))
+    jobs, companies = (spark.read.parquet(f"{target}/{name}") for name in ("job_postings", "companies"))
+    return jobs.join(companies, "company_id").select("job_id", "job_ref", "scraped_at", "company_name", "company_id")
 
 
 def export_insert_script(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
