@@ -15,6 +15,8 @@ from jobsift.operators.cleaning import clean
 from jobsift.plans.context import Context
 from jobsift.runtime import fresh_path
 from jobsift.streaming import incremental as INC
+from jobsift.streaming.history import OFFER, history_table, landed_periods, read_history
+from jobsift.streaming.versioned import VersionedTable, adding
 from jobsift.tables import POSTINGS_RAW, table_path
 
 STREAM_COLUMNS = ["job_ref", "source_name", "title", "company_name", "posted_date",
@@ -58,6 +60,42 @@ def upsert_latest_postings(spark: SparkSession, root: str, state: str | None = N
     return INC.read_current(spark, target)
 
 
+def track_offer_changes(spark: SparkSession, root: str, state: str | None = None,
+                        max_files: int | None = None) -> DataFrame:
+    """Full history of each posting: every offer with the time it was first seen and the time the next one was."""
+    checkpoint, target = _folders(spark, "offer-history", state)
+    stream = INC.read_stream(spark, table_path(root, "postings_raw"), POSTINGS_RAW, max_files)
+    INC.run_available(stream.select("job_ref", "scraped_at", *OFFER), checkpoint,
+                      batch_fn=adding(history_table(target), landed_periods))
+    return read_history(spark, target)
+
+
+BOARD = "job_ref string, scraped_at timestamp, city string, month date, mid_usd double"
+
+
+def live_market_board(spark: SparkSession, root: str, state: str | None = None,
+                      max_files: int | None = None) -> DataFrame:
+    """Postings and mean pay per country and month, each posting counted once by its newest record.
+
+    The newest record of every posting is what is stored, so one that moves to another country or month leaves its old
+    group with the same batch.
+    """
+    ctx = Context(spark, root)
+    checkpoint, target = _folders(spark, "market-board", state)
+
+    def latest(rows: DataFrame) -> DataFrame:
+        newest = F.max(F.struct("scraped_at", "city", "month", "mid_usd")).alias("r")
+        return rows.groupBy("job_ref").agg(newest).select("job_ref", "r.*")
+
+    stream = INC.read_stream(spark, table_path(root, "postings_raw"), POSTINGS_RAW, max_files)
+    records = ctx.normalized(stream).select(
+        "job_ref", "scraped_at", "city", F.trunc("posted_on", "month").alias("month"), "mid_usd")
+    table = lambda session: VersionedTable(session, target, BOARD, latest)
+    INC.run_available(records, checkpoint, batch_fn=adding(table))
+    return ctx.with_country(table(spark).read()).groupBy("country_code", "month").agg(
+        F.count("*").alias("postings"), F.count("mid_usd").alias("salaried"), F.avg("mid_usd").alias("mean_usd"))
+
+
 def reprocess_source(spark: SparkSession, root: str, source: str | None = None,
                      target: str | None = None) -> DataFrame:
     """Recompute one source's cleaned rows and replace only that source's partition.

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobsift.functions.text import collapse, strip
+from jobsift.streaming.versioned import VersionedTable, adding
 
 
 def stream_path(path: str) -> str:
@@ -112,26 +113,25 @@ def merge_latest(rows: DataFrame, key: str = "job_ref") -> DataFrame:
                     F.size("seen").cast("long").alias("versions")))
 
 
-def upsert_batch(target: str, key: str = "job_ref") -> Callable[[DataFrame, int], None]:
-    """foreachBatch function that adds a batch's latest records to the table at ``target``.
+CURRENT = ("job_ref string, source_name string, title string, company_name string, min_salary double, "
+           "max_salary double, url string, scraped_at timestamp, seen array<timestamp>")
 
-    Each batch is a part of its own, named by its stream and number, and no other part is read or changed.  So a
-    batch costs its own size, a failure can't harm what is stored, and a replayed batch replaces only itself.
-    ``read_current`` merges the parts.
-    """
-    def add(batch: DataFrame, batch_id: int) -> None:
-        landed = batch.select(*UPSERT_COLUMNS).withColumn("seen", F.array(F.col("scraped_at")))
-        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        (merge_latest(landed, key).drop("versions")
-         .write.mode("overwrite").parquet(f"{target}/stream={stream}/batch={batch_id}"))
 
-    return add
+def current_table(target: str, key: str = "job_ref") -> Callable[[SparkSession], VersionedTable]:
+    """The table of latest records below ``target``, for a given session."""
+    return lambda spark: VersionedTable(spark, target, CURRENT, lambda rows: merge_latest(rows, key).drop("versions"))
+
+
+def upsert_batch(target: str, key: str = "job_ref") -> Callable[[DataFrame, int], None]:
+    """foreachBatch function that adds a batch's latest records to the table at ``target``."""
+    return adding(current_table(target, key), lambda batch: batch.select(*UPSERT_COLUMNS).withColumn(
+        "seen", F.array("scraped_at")))
 
 
 def read_current(spark: SparkSession, target: str, key: str = "job_ref") -> DataFrame:
     """The latest record of every key and the number of its distinct landings."""
-    parts = spark.read.parquet(target).select(*UPSERT_COLUMNS, "seen")
-    return merge_latest(parts, key).select(*UPSERT_COLUMNS, "versions")
+    return current_table(target, key)(spark).read().select(
+        *UPSERT_COLUMNS, F.size("seen").cast("long").alias("versions"))
 
 
 # -- replace one source's rows -----------------------------------------------
