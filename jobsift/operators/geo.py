@@ -99,6 +99,30 @@ def split_location(location: Column, cities: DataFrame, countries: DataFrame) ->
     }
 
 
+def locate(df: DataFrame, cities: DataFrame, countries: DataFrame, column: str = "location") -> DataFrame:
+    """Add place_city, place_country and is_remote from free location text, whatever the size of the gazetteer.
+
+    The same reading as :func:`split_location`, but joined: each distinct text
+    is split once and its parts meet the gazetteer's names in a join.  Texts
+    without a place keep NULL.
+    """
+    part = F.posexplode(F.filter(F.transform(F.split("__text", r"[,\-|]"), lambda p: strip(p)), lambda p: p != ""))
+    parts = df.select(F.col(column).alias("__text")).distinct().select("__text", part.alias("at", "part"))
+    by_city = cities.groupBy(F.lower("city_name").alias("city_key")).agg(
+        F.min_by("city_name", "geonameid").alias("place_city"))
+    known = countries.where((F.col("country_code") != DISPUTED_CODE) & F.col("country_name").isNotNull())
+    by_name = known.groupBy(F.lower("country_name").alias("name_key")).agg(F.min("country_name").alias("by_name"))
+    by_code = known.groupBy("country_code").agg(F.max("country_name").alias("by_code"))
+    found = (parts.join(by_city, F.lower("part") == F.col("city_key"), "left")
+             .join(by_name, F.lower("part") == F.col("name_key"), "left")
+             .join(by_code, F.upper("part") == F.col("country_code"), "left")
+             .withColumn("place_country", F.coalesce("by_name", "by_code"))
+             .groupBy("__text").agg(*(F.min_by(c, F.when(F.col(c).isNotNull(), F.col("at"))).alias(c)
+                                      for c in ("place_city", "place_country"))))
+    return (df.join(found, F.col(column) == F.col("__text"), "left").drop("__text")
+            .withColumn("is_remote", F.contains(F.lower(column), F.lit("remote"))))
+
+
 def country_names(countries: DataFrame) -> list:
     rows = collect_lookup(countries.select("country_name").where(F.col("country_name").isNotNull()).distinct())
     return sorted({r.country_name for r in rows})

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.functions.text import contains_any
+from jobsift.operators.geo import locate
+from jobsift.operators.mapping import Mapping, mapping_report, numbered
 from jobsift.plans.context import Context
 from jobsift.runtime import fresh_path
 
@@ -90,6 +92,25 @@ def conform_search_results(spark: SparkSession, root: str) -> DataFrame:
     return conform_search(flatten_search_results(Context(spark, root).t.search_results))
 
 
+def conform_feeds(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """All feeds in the 25-column posting schema, by their headers alone; repeated rows are kept.
+
+    Written by feed below ``postings``; ``report`` beside it lists dropped headers and wholly empty columns per feed.
+    """
+    t = Context(spark, root).t
+    feeds = {"postings_raw": t.postings_raw, "search_results": flatten_search_results(t.search_results),
+             "remote_feed": t.remote_feed.where(F.col("id").isNotNull()),
+             "salary_history": numbered(t.salary_history, "record_id")}
+    path, mapping = out_path or fresh_path(spark, "conformed_feeds"), Mapping()
+    for name, feed in feeds.items():
+        rows = locate(mapping.apply(feed, name), t.cities_ref, t.countries_ref)
+        gaps = {"city": F.coalesce("city", "place_city"), "country": F.coalesce("country", "place_country")}
+        rows.withColumns(gaps).select(*mapping.columns).write.parquet(f"{path}/postings/feed={name}")
+    out = spark.read.parquet(f"{path}/postings")
+    mapping_report(feeds, out, mapping).write.parquet(f"{path}/report")
+    return out.select(*mapping.columns)
+
+
 def union_sources(spark: SparkSession, root: str) -> DataFrame:
     """Landed postings, conformed search results and remote-feed rows unioned by column name."""
     t = Context(spark, root).t

@@ -109,9 +109,8 @@ def resolve_city(spark: SparkSession, root: str) -> DataFrame:
 def split_location(spark: SparkSession, root: str) -> DataFrame:
     """Free location text to city, country and a remote flag."""
     ctx = Context(spark, root)
-    parts = geo.split_location(F.col("location"), ctx.t.cities_ref, ctx.t.countries_ref)
-    return ctx.raw().select(*KEY, parts["city"].alias("city"), parts["country"].alias("country"),
-                            parts["is_remote"].alias("is_remote"))
+    found = geo.locate(ctx.raw().select(*KEY, "location"), ctx.t.cities_ref, ctx.t.countries_ref)
+    return found.select(*KEY, F.col("place_city").alias("city"), F.col("place_country").alias("country"), "is_remote")
 
 
 def tag_places(spark: SparkSession, root: str) -> DataFrame:
