@@ -5,74 +5,56 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from jobsift.functions.text import strip
+from jobsift.functions.text import fold_key_py, strip, strip_accents
 
-# Words that put a title in data work, and leadership words for tier 3.
-DATA_CONTEXT = ("data", "analytics", "bi", "ml", "ai", "machine learning", "business intelligence")
-LEADERSHIP = ("manager", "head", "director", "lead", "chief", "vp")
-AI_MARKERS = ("ai", "ia")
-HARD_EXCLUDES = ("entry", "office", "sales", "support")
+# Second tier: words that put a title in data work, and what a core word then stands for (the first one counts).
+DATA_CONTEXT = ("data", "analytics", "analysis", "machine", "learning", "ai", "platform", "warehouse", "modeling",
+                "modelling")
+CORE_WORDS = {"architect": "Data Architect", "steward": "Data Manager", "modeler": "Data Architect",
+              "modeller": "Data Architect"}
+# Third tier: leadership words in English and French, and words of jobs that only handle data or buildings.
+LEADERSHIP = ("officer", "director", "directeur", "responsable", "chief", "head", "lead")
+NOT_LEADERSHIP = ("technician", "center", "centre", "facilities", "entry", "clerk", "assistant", "collector", "survey",
+                  "security", "shift", "hvac", "electrical")
+AI_WORDS = ("ai", "ia")
 
 
 def fold_title(c: Column) -> Column:
-    """Lower case; digits and punctuation become spaces; spaces collapsed; padded."""
-    x = F.regexp_replace(F.lower(c), r"(?U)[^\p{L}\s]", " ")
-    x = strip(F.regexp_replace(x, r"(?U)\s+", " "))
-    return F.concat(F.lit(" "), x, F.lit(" "))
+    """Lower case without accents; all but letters become spaces; collapsed and padded by one space."""
+    words = strip(F.regexp_replace(F.lower(strip_accents(c)), r"[^\p{L}]+", " "))
+    return F.concat(F.lit(" "), words, F.lit(" "))
 
 
-def _fold_term(t: str) -> str:
-    out = []
-    for ch in t.lower():
-        out.append(ch if ch.isalpha() or ch.isspace() else " ")
-    return " ".join("".join(out).split())
+def _fold_term(term: str) -> str:
+    letters = "".join(ch if ch.isalpha() else " " for ch in term)
+    return fold_key_py(letters).lower()
 
 
-def _has_phrase(padded: Column, phrases) -> Column:
-    cond = None
-    for p in phrases:
-        f = _fold_term(p)
-        if not f:
-            continue
-        c = F.contains(padded, F.lit(f" {f} "))
-        cond = c if cond is None else cond | c
-    return cond if cond is not None else F.lit(False)
+def _says(title: Column, terms) -> Column:
+    """Whether a folded title holds one of the terms as whole words."""
+    found = F.lit(False)
+    for term in sorted({_fold_term(t) for t in terms} - {""}):
+        found = found | F.contains(title, F.lit(f" {term} "))
+    return found
 
 
 def standardize_title(title: Column, roles: list) -> dict:
     """roles (sorted array), tier (1, 2, 3 or NULL) and status for a title.
 
-    Tier 1: every role with a keyword or alias as whole words and none of
-    its exclude phrases.  Tier 2: a data-context word plus a role's strong
-    (core) term, first role by priority.  Tier 3: "data" plus a leadership
-    word gives Data Manager, or Data Lead when the title also says AI.
+    Tier 1: every role whose name, keyword, alias or strong term is in the title, unless one of its exclude terms is.
+    Tier 2: a core word such as "steward" in a title about data. Tier 3: "data" with a leadership word gives Data
+    Manager, or Data Lead when the title also says AI.
     """
     t = fold_title(title)
-    tier1 = []
-    for r in roles:
-        hit = _has_phrase(t, list(r.keywords) + list(r.aliases))
-        if r.exclude:
-            hit = hit & ~_has_phrase(t, r.exclude)
-        tier1.append(F.when(hit, F.lit(r.name)))
-    t1 = F.array_sort(F.array_distinct(F.array_compact(F.array(*tier1)))) if tier1 else F.array().cast("array<string>")
-    ctx = _has_phrase(t, DATA_CONTEXT)
-    t2 = None
-    for r in roles:
-        if not r.strong:
-            continue
-        hit = ctx & _has_phrase(t, r.strong)
-        if r.exclude:
-            hit = hit & ~_has_phrase(t, r.exclude)
-        t2 = F.when(hit, F.lit(r.name)) if t2 is None else t2.when(hit, F.lit(r.name))
-    names = {r.name for r in roles}
-    lead = _has_phrase(t, ["data"]) & _has_phrase(t, LEADERSHIP) & ~_has_phrase(t, HARD_EXCLUDES)
-    t3 = F.when(lead & _has_phrase(t, AI_MARKERS) & F.lit("Data Lead" in names), F.lit("Data Lead")) \
-        .when(lead & F.lit("Data Manager" in names), F.lit("Data Manager"))
-    t2 = t2 if t2 is not None else F.lit(None).cast("string")
-    roles_out = (F.when(F.size(t1) > 0, t1)
-                 .when(t2.isNotNull(), F.array(t2))
-                 .when(t3.isNotNull(), F.array(t3))
-                 .otherwise(F.array().cast("array<string>")))
-    tier = (F.when(F.size(t1) > 0, 1).when(t2.isNotNull(), 2).when(t3.isNotNull(), 3))
-    status = F.when(title.isNull(), "missing").when(tier.isNull(), "unmatched").otherwise("ok")
-    return {"roles": roles_out, "tier": tier, "status": status}
+    named = [F.when(_says(t, [r.name, *r.keywords, *r.aliases, *r.strong]) & ~_says(t, r.exclude), F.lit(r.name))
+             for r in roles]
+    first = F.array_sort(F.array_distinct(F.array_compact(F.array(*named)))) if named else F.array().cast("array<string>")
+    in_context = _says(t, DATA_CONTEXT)
+    second = F.coalesce(*(F.when(in_context & _says(t, [word]), F.lit(role)) for word, role in CORE_WORDS.items()))
+    leads = _says(t, ["data"]) & _says(t, LEADERSHIP) & ~_says(t, NOT_LEADERSHIP)
+    third = F.when(leads, F.when(_says(t, AI_WORDS), "Data Lead").otherwise("Data Manager"))
+    tier = F.when(F.size(first) > 0, 1).when(second.isNotNull(), 2).when(third.isNotNull(), 3)
+    found = F.when(tier == 1, first).when(tier.isNotNull(), F.array(F.coalesce(second, third))) \
+        .otherwise(F.array().cast("array<string>"))
+    return {"roles": found, "tier": tier,
+            "status": F.when(title.isNull(), "missing").when(tier.isNull(), "unmatched").otherwise("ok")}
