@@ -48,13 +48,14 @@ def standardize_title(title: Column, roles: list) -> dict:
     t = fold_title(title)
     named = [F.when(_says(t, [r.name, *r.keywords, *r.aliases, *r.strong]) & ~_says(t, r.exclude), F.lit(r.name))
              for r in roles]
-    first = F.array_sort(F.array_distinct(F.array_compact(F.array(*named)))) if named else F.array().cast("array<string>")
+    none = F.array().cast("array<string>")
+    first = F.array_sort(F.array_distinct(F.array_compact(F.array(*named)))) if named else none
     in_context = _says(t, DATA_CONTEXT)
     second = F.coalesce(*(F.when(in_context & _says(t, [word]), F.lit(role)) for word, role in CORE_WORDS.items()))
     leads = _says(t, ["data"]) & _says(t, LEADERSHIP) & ~_says(t, NOT_LEADERSHIP)
     third = F.when(leads, F.when(_says(t, AI_WORDS), "Data Lead").otherwise("Data Manager"))
     tier = F.when(F.size(first) > 0, 1).when(second.isNotNull(), 2).when(third.isNotNull(), 3)
     found = F.when(tier == 1, first).when(tier.isNotNull(), F.array(F.coalesce(second, third))) \
-        .otherwise(F.array().cast("array<string>"))
+        .otherwise(none)
     return {"roles": found, "tier": tier,
             "status": F.when(title.isNull(), "missing").when(tier.isNull(), "unmatched").otherwise("ok")}

@@ -10,11 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobsift.operators.constraints import JOB_LEVELS
 from jobsift.operators.ranking import ordered_row_number
 
-WORK_MODES = ("Onsite", "Hybrid", "Remote")
-EMPLOYMENT_TYPES = ("Full-time", "Part-time", "Internship", "Temporary")
-JOB_LEVELS = ("Intern", "Junior", "Mid", "Senior", "Lead")
+# What the star needs of cleaned postings; numbering them moves only this, never descriptions.
+JOB_COLUMNS = ["job_ref", "source_name", "scraped_at", "title", "company_name", "industry", "company_size", "city",
+               "country", "iso_code", "latitude", "longitude", "population", "posted_on", "min_usd", "max_usd",
+               "currency", "source_currency", "employment_type", "work_mode", "exp_years", "education_level",
+               "job_level", "role_names", "skills", "skill_levels"]
 
 # Tables in dependency order: parents before children.
 TABLE_ORDER = ("companies", "locations", "skills", "role_names", "job_postings",
@@ -25,7 +28,7 @@ def build_star(clean: DataFrame, skills_lex: list, roles_lex: list) -> dict:
     """Split cleaned postings into eight tables (duplicate postings are kept)."""
     spark = clean.sparkSession
     order = [F.asc("scraped_at"), F.asc("job_ref"), F.asc("source_name")]
-    jobs = ordered_row_number(clean, [], order, name="job_id")
+    jobs = ordered_row_number(clean.select(*JOB_COLUMNS), [], order, name="job_id")
     first = F.struct("scraped_at", "job_ref")
 
     comp = (jobs.where(F.col("company_name").isNotNull())
@@ -150,64 +153,6 @@ def subset_star(star: dict, job_ids: DataFrame) -> dict:
     return out
 
 
-def _violations(table: str, kind: str, column: str, count: DataFrame) -> DataFrame:
-    return count.select(F.lit(table).alias("table_name"), F.lit(kind).alias("rule"),
-                        F.lit(column).alias("column_name"), F.col("n").cast("bigint").alias("violations"))
-
-
-def check_constraints(star: dict) -> DataFrame:
-    """Violations of NOT NULL, primary key, foreign key, CHECK and length rules, one row per rule."""
-    checks = []
-
-    def not_null(t, c):
-        checks.append(_violations(t, "not_null", c, star[t].agg(F.count_if(F.col(c).isNull()).alias("n"))))
-
-    def unique(t, cols):
-        dup = star[t].groupBy(*cols).count().where(F.col("count") > 1)
-        checks.append(_violations(t, "primary_key", ",".join(cols),
-                                  dup.agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias("n"))))
-
-    def fk(t, c, parent, pc):
-        orphans = star[t].where(F.col(c).isNotNull()).join(
-            star[parent].select(F.col(pc).alias(c)), c, "left_anti")
-        checks.append(_violations(t, "foreign_key", c, orphans.agg(F.count(F.lit(1)).alias("n"))))
-
-    def check_in(t, c, domain):
-        checks.append(_violations(t, "check", c, star[t].agg(
-            F.count_if(F.col(c).isNotNull() & ~F.col(c).isin(*domain)).alias("n"))))
-
-    def length(t, c, n):
-        checks.append(_violations(t, "length", c, star[t].agg(
-            F.count_if(F.length(c) > n).alias("n"))))
-
-    for t, k in (("companies", "company_id"), ("locations", "location_id"), ("skills", "skill_id"),
-                 ("role_names", "role_id"), ("job_postings", "job_id")):
-        not_null(t, k)
-        unique(t, [k])
-    not_null("companies", "company_name")
-    unique("companies", ["company_name"])
-    unique("skills", ["skill_name"])
-    unique("role_names", ["role_name"])
-    for b, c in (("job_skills", "skill_id"), ("job_roles", "role_id"), ("job_levels", "level_name")):
-        not_null(b, "job_id")
-        not_null(b, c)
-        unique(b, ["job_id", c])
-        fk(b, "job_id", "job_postings", "job_id")
-    fk("job_skills", "skill_id", "skills", "skill_id")
-    fk("job_roles", "role_id", "role_names", "role_id")
-    fk("job_postings", "company_id", "companies", "company_id")
-    fk("job_postings", "location_id", "locations", "location_id")
-    check_in("job_postings", "work_mode", WORK_MODES)
-    check_in("job_postings", "employment_type", EMPLOYMENT_TYPES)
-    check_in("job_levels", "level_name", JOB_LEVELS)
-    check_in("job_postings", "currency", ("USD",))
-    length("locations", "iso_code", 2)
-    out = checks[0]
-    for c in checks[1:]:
-        out = out.unionByName(c)
-    return out
-
-
 def insert_statements(df: DataFrame, table: str) -> DataFrame:
     """One ``INSERT`` statement per row as a ``value`` text column.
 

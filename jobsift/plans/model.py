@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from jobsift.operators import geo
 from jobsift.operators import star as ST
 from jobsift.operators.append import load_batch
 from jobsift.operators.cleaning import clean
+from jobsift.operators.constraints import check_tables
 from jobsift.operators.ranking import ordered_row_number
 from jobsift.plans.context import Context
 from jobsift.runtime import fresh_path, materialize
@@ -29,20 +32,28 @@ def _star(ctx: Context, path: str | None = None) -> dict:
     lost executor re-reads stored rows instead of re-cleaning.
     """
     path = path or fresh_path(ctx.spark, "star")
-    clean(ctx.raw(), ctx).write.mode("overwrite").parquet(f"{path}/_cleaned")
+    clean(ctx.raw(), ctx).select(*ST.JOB_COLUMNS).write.mode("overwrite").parquet(f"{path}/_cleaned")
     cleaned = ctx.spark.read.parquet(f"{path}/_cleaned")
     star = ST.build_star(cleaned, ctx.lex.skills, ctx.lex.roles)
     return ST.save_star(star, path)
 
 
 def build_star(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
-    """Split cleaned postings into the eight star tables, write them and report their sizes."""
-    return ST.star_summary(_star(Context(spark, root), out_path))
+    """Split cleaned postings into the eight star tables and write them.
+
+    Reports per table its rows, how often they break a rule, and which rules those are.
+    """
+    star = _star(Context(spark, root), out_path)
+    broken = F.concat_ws(" ", "rule", "column_name")
+    quality = check_tables(star).groupBy("table_name").agg(
+        F.sum("violations").alias("violations"),
+        F.array_sort(F.collect_list(F.when(F.col("violations") > 0, broken))).alias("broken_rules"))
+    return ST.star_summary(star).join(quality, "table_name")
 
 
 def check_constraints(spark: SparkSession, root: str) -> DataFrame:
     """Star-model rule violations: NOT NULL, keys, foreign keys, CHECK domains, lengths."""
-    return ST.check_constraints(_star(Context(spark, root)))
+    return check_tables(_star(Context(spark, root)))
 
 
 def aggregate_lists(spark: SparkSession, root: str) -> DataFrame:
@@ -135,17 +146,56 @@ def export_insert_script(spark: SparkSession, root: str, out_path: str | None =
 YEAR_CAP = 250_000
 
 
+def rank_in_year(wide: DataFrame) -> DataFrame:
+    """Complete jobs with ``has_salary`` and their place among those of their year: salaried first, then newest."""
+    needed = ["job_id", "posted_on", "employment_type", "country", "work_mode"]
+    complete = wide.dropna(subset=needed).withColumn("has_salary", F.col("mid_usd").isNotNull())
+    return ordered_row_number(complete, ["year"], [F.desc("has_salary"), F.desc("posted_on"), F.asc("job_id")],
+                              name="rank_in_year")
+
+
+#: Views for SQL users, over the tables of one version of the star.
+VIEWS = {
+    "wide_jobs": "SELECT * FROM {wide}",
+    "balanced_jobs": "SELECT w.*, r.has_salary, r.rank_in_year FROM {wide} w JOIN {ranks} r USING (job_id) "
+                     "WHERE r.rank_in_year <= {cap}",
+    "merged_jobs": "SELECT * FROM {job_postings} LEFT JOIN {companies} USING (company_id) "
+                   "LEFT JOIN {locations} USING (location_id) LEFT JOIN {job_levels} USING (job_id) "
+                   "LEFT JOIN {job_roles} USING (job_id) LEFT JOIN {role_names} USING (role_id) "
+                   "LEFT JOIN {job_skills} USING (job_id) LEFT JOIN {skills} USING (skill_id)",
+    "countries": "SELECT country, iso_code, lower(iso_code) AS iso_lower, count(*) AS places FROM {locations} "
+                 "WHERE iso_code IS NOT NULL GROUP BY country, iso_code",
+}
+
+
+def publish_views(spark: SparkSession, root: str, database: str = "jobs", cap: int = YEAR_CAP) -> DataFrame:
+    """Publish the star as four named views in the catalog; lists them with their rows.
+
+    Each run brings tables of its own, and the views switch to them once all are written, so a reader never sees half
+    a version. Sessions that share the catalog find the views by name.
+    """
+    path = fresh_path(spark, "published")
+    star = _star(Context(spark, root), path)
+    wide = ST.denormalize_wide(star)
+    wide.write.parquet(f"{path}/wide")
+    ranks = rank_in_year(spark.read.parquet(f"{path}/wide").select(
+        "job_id", "year", "posted_on", "employment_type", "country", "work_mode", "mid_usd"))
+    ranks.select("job_id", "has_salary", "rank_in_year").write.parquet(f"{path}/ranks")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    names = {}
+    for table in (*ST.TABLE_ORDER, "wide", "ranks"):
+        names[table] = f"{database}.{table}_{path.rsplit('-', 1)[-1]}"
+        spark.catalog.createTable(names[table], path=f"{path}/{table}", source="parquet")
+    for view, query in VIEWS.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{view} AS {query.format(cap=cap, **names)}")
+    return reduce(DataFrame.union, (spark.table(f"{database}.{view}").agg(F.count("*").alias("rows")).select(
+        F.lit(f"{database}.{view}").alias("view_name"), "rows") for view in VIEWS))
+
+
 def analysis_dataset(spark: SparkSession, root: str, cap: int = YEAR_CAP, n: int = SAMPLE_SIZE,
                      seed: int = SAMPLE_SEED, out_path: str | None = None) -> DataFrame:
     """Complete postings capped per year (salaried first, newest), with lists, in USD, plus a sample flag."""
-    star = _star(Context(spark, root))
-    wide = ST.denormalize_wide(star)
-    complete = wide.where(F.col("job_id").isNotNull() & F.col("posted_on").isNotNull()
-                          & F.col("employment_type").isNotNull() & F.col("country").isNotNull()
-                          & F.col("work_mode").isNotNull()) \
-        .withColumn("has_salary", F.col("mid_usd").isNotNull())
-    ranked = ordered_row_number(complete, ["year"], [F.desc("has_salary"), F.desc("posted_on"), F.asc("job_id")],
-                                name="rank_in_year")
+    ranked = rank_in_year(ST.denormalize_wide(_star(Context(spark, root))))
     capped = ranked.where(F.col("rank_in_year") <= cap)
     sample = _sample_ids(capped, n, seed).withColumn("in_sample", F.lit(True))
     out = capped.join(sample, "job_id", "left").withColumn("in_sample", F.coalesce("in_sample", F.lit(False)))

@@ -42,7 +42,9 @@ def skill_pay_premium(spark: SparkSession, root: str) -> DataFrame:
                        .select("country_code", "mid_usd", "skill_list"))
     usual = quantile_table(base, "mid_usd", {"usual": 0.5}, ["country_code"]).drop("postings")
     asked = materialize(base.join(usual, "country_code").select(
-        F.explode(F.array_distinct("skill_list")).alias("skill"), "mid_usd", (F.col("mid_usd") / F.col("usual")).alias("relative")))
+        F.explode(F.array_distinct("skill_list")).alias("skill"), "mid_usd",
+        (F.col("mid_usd") / F.col("usual")).alias("relative")))
     pay = quantile_table(asked, "mid_usd", {"median_usd": 0.5}, ["skill"])
     relative = quantile_table(asked, "relative", {"relative": 0.5}, ["skill"]).drop("postings")
-    return pay.join(relative, "skill").select("skill", "postings", "median_usd", (F.col("relative") - 1).alias("premium"))
+    return pay.join(relative, "skill").select(
+        "skill", "postings", "median_usd", (F.col("relative") - 1).alias("premium"))

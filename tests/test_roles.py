@@ -37,8 +37,8 @@ TITLES = {
 def test_titles_by_tier(spark):
     df = spark.createDataFrame([(t,) for t in TITLES], "title string")
     found = standardize_title(F.col("title"), ROLES)
-    got = {r.title: (r.roles, r.tier) for r in df.select("title", found["roles"].alias("roles"), found["tier"].alias("tier")).collect()}
-    assert got == TITLES
+    found = df.select("title", found["roles"].alias("roles"), found["tier"].alias("tier")).collect()
+    assert {r.title: (r.roles, r.tier) for r in found} == TITLES
 
 
 def quantile(values, p):
@@ -62,7 +62,8 @@ def test_bands_by_role_and_level(spark, paid):
     for r in base:
         for name in role[r.job_ref, r.scraped_at]:
             groups.setdefault((name, level[r.job_ref, r.scraped_at]), []).append(r.mid_usd)
-    got = {(r.role, r.job_level): (r.postings, r.q1, r.median, r.q3) for r in pay.role_salary_bands(spark, root).collect()}
+    got = {(r.role, r.job_level): (r.postings, r.q1, r.median, r.q3)
+           for r in pay.role_salary_bands(spark, root).collect()}
     assert groups and got == {k: pytest.approx((len(v), *(quantile(v, p) for p in (0.25, 0.5, 0.75))))
                               for k, v in groups.items()}
 
