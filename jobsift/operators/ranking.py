@@ -151,3 +151,25 @@ def ordered_row_number(df: DataFrame, partition_by: list, order_by: list,
 def top_k(df: DataFrame, order_by: list, k: int) -> DataFrame:
     """First k rows in order (each task keeps its own top k before merging)."""
     return df.orderBy(*order_by).limit(k)
+
+
+# Hash values are counted by their first bits; the counts are what the driver sees of a table, whatever its size.
+HASH_BITS = 16
+
+
+def sample_exact(df: DataFrame, keys: list, n: int, seed: int) -> DataFrame:
+    """Exactly ``n`` rows (all, if there are fewer), the same ones for the same rows and seed.
+
+    Rows are taken in the order of a hash of their ``keys``.  Counts by hash
+    range tell where the n-th row lies, so only rows of that one range are
+    sorted; all others are kept or left where they are.
+    """
+    rows = materialize(df.withColumn("__hash", F.xxhash64(F.lit(seed), *keys)))
+    part = F.shiftrightunsigned("__hash", 64 - HASH_BITS)
+    left = n
+    for found in sorted(rows.groupBy(part.alias("part")).count().collect()):
+        if found["count"] > left:
+            border = rows.where(part == found.part).orderBy("__hash", *keys).limit(left)
+            return rows.where(part < found.part).union(border).drop("__hash")
+        left -= found["count"]
+    return rows.drop("__hash")

@@ -13,7 +13,7 @@ from jobsift.operators import star as ST
 from jobsift.operators.append import load_batch
 from jobsift.operators.cleaning import clean
 from jobsift.operators.constraints import check_tables
-from jobsift.operators.ranking import ordered_row_number
+from jobsift.operators.ranking import ordered_row_number, sample_exact
 from jobsift.plans.context import Context
 from jobsift.runtime import fresh_path, materialize
 
@@ -76,8 +76,7 @@ SAMPLE_SEED = 42
 
 
 def _sample_ids(fact: DataFrame, n: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED) -> DataFrame:
-    h = F.xxhash64(F.lit(seed), F.col("job_id"))
-    return fact.select("job_id").orderBy(h, "job_id").limit(n)
+    return sample_exact(fact.select("job_id"), ["job_id"], n, seed)
 
 
 def subset_star(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.functions.text import collapse, null_if_sentinel
+from jobsift.functions.normalize import null_text
+from jobsift.functions.text import collapse
 from jobsift.operators.openings import link_openings as link
 from jobsift.plans.context import Context
 from jobsift.plans.reports import company_key
@@ -68,5 +69,5 @@ def merge_openings(spark: SparkSession, root: str) -> DataFrame:
     fields = {c: [c] for c in text} | {"place": ["city_resolved", "country_code"]} | {c: [c] for c in single} | {
         "pay": ["min_usd", "max_usd"]}
     cents = F.struct(*(F.round(F.col(c) * 100).alias(c) for c in fields["pay"]))
-    named = records.join(link(records.select(*KEYS)), "job_ref").withColumns({c: null_if_sentinel(c) for c in text})
+    named = records.join(link(records.select(*KEYS)), "job_ref").withColumns({c: null_text(F.col(c)) for c in text})
     return merge_records(named, "opening_id", fields, {"pay": cents})

@@ -265,11 +265,9 @@ def cap_per_year(spark: SparkSession, root: str, n: int = 250_000) -> DataFrame:
 
 
 def sample_postings(spark: SparkSession, root: str, n: int = 50_000, seed: int = 42) -> DataFrame:
-    """Repeatable sample of exactly n postings without replacement (hash order with a seed)."""
-    base = Context(spark, root).deduped(["job_ref", "scraped_at", "title", "company_name"]).select(
-        "job_ref", "scraped_at", "title", "company_name")
-    h = F.xxhash64(F.lit(seed), F.col("job_ref"), F.col("scraped_at"))
-    return base.orderBy(h, "job_ref", "scraped_at").limit(n)
+    """Repeatable sample of exactly n postings without replacement."""
+    base = Context(spark, root).deduped(["job_ref", "scraped_at", "title", "company_name"])
+    return ranking.sample_exact(base, ["job_ref", "scraped_at"], n, seed)
 
 
 def latest_postings(spark: SparkSession, root: str, limit: int = 100) -> DataFrame:
