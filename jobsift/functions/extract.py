@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from jobsift.functions.text import try_cast
 
 from jobsift.functions.lexicon import Lexicons, first_match, literal_map
-from jobsift.functions.normalize import size_from_headcount
+from jobsift.functions.normalize import EXPERIENCE_CODES, size_from_headcount
 
 
 def _lower(c: Column) -> Column:
@@ -122,13 +122,19 @@ def salary_from_text(text: Column, lex: Lexicons) -> Column:
 COMPANY_AGE_WORDS = ("founded", "established", "in business", "company has", "we have been",
                      "for over", "history", "since", "anniversary", "old company")
 MAX_EXPERIENCE_YEARS = 20
+# A level code in capitals beside the word that it belongs to: "experience level: SE", "MI seniority".
+LEVEL_CODE = (r"(?i:\b(?:experience|seniority|level))[^\p{L}\p{N}]{1,3}(?:(?i:level|code|is)[^\p{L}\p{N}]{1,3})?"
+              r"(EN|MI|SE|EX)(?![\p{L}\p{N}-])"
+              r"|(?<![\p{L}\p{N}-])(EN|MI|SE|EX)[^\p{L}\p{N}]{1,2}(?i:(?:level|seniority|experience)\b)")
 
 
 def experience_years(text: Column) -> Column:
-    """Smallest 'N years' figure in experience talk, skipping company-age phrases.
+    """Years of a level code, else the smallest 'N years' figure in experience talk, skipping company-age phrases.
 
-    The text must mention experience.  Figures above 20 are dropped.
+    Without a code the text must mention experience.  Figures above 20 are dropped.
     """
+    code = F.concat(F.regexp_extract(text, LEVEL_CODE, 1), F.regexp_extract(text, LEVEL_CODE, 2))
+    by_code = F.element_at(literal_map(EXPERIENCE_CODES.items()), code)
     low = F.lower(text)
     pat = (r"(?<![0-9])([0-9]{1,2})\s*\+?\s*(?:(?:-|–|to)\s*[0-9]{1,2}\s*\+?\s*)?"
            r"(?:years?|yrs?)(?![\p{L}])")
@@ -139,14 +145,22 @@ def experience_years(text: Column) -> Column:
                        lambda h: try_cast(F.regexp_extract(h["match"], pat, 1), "int"))
     best = F.array_min(vals)
     has_word = low.rlike(r"experience|exp\b|expérience|experiencia|kinh nghiệm")
-    return F.when(has_word & (best <= MAX_EXPERIENCE_YEARS), best).cast("int")
+    return F.coalesce(by_code, F.when(has_word & (best <= MAX_EXPERIENCE_YEARS), best)).cast("int")
+
+
+# Verbs whose people are not on the payroll: "we serve over 500 people".
+NOT_STAFF = (r"(?:serv|help|reach|support|train|teach|connect|insur|feed)\w*\s+(?:to\s+)?"
+             r"(?:over|more than|about|around|some|nearly|up to)?\s*$")
 
 
 def company_size(text: Column, lex: Lexicons) -> Column:
     """Company-size bucket from a head-count phrase, else size keywords."""
     low = F.lower(text)
-    pat = r"([0-9][0-9,]*)\s*(?:\+|-\s*[0-9][0-9,]*)?\s*(?:employees|staff|people|team members|headcount)"
-    m = F.regexp_extract(low, pat, 0)
+    pat = (r"(?:headcount|workforce|team|company|staff) (?:of|is) (?:over |about |more than )?[0-9][0-9,]*"
+           r"|(?<![0-9,.])[0-9][0-9,]*\s*(?:\+|(?:-|–|to)\s*[0-9][0-9,]*)?[\s-]*"
+           r"(?:employees|staff|people|persons?|team members|colleagues|headcount)")
+    hits = F.filter(_hits_in_context(low, pat), lambda h: ~h["before"].rlike(NOT_STAFF))
+    m = F.coalesce(F.get(hits, 0)["match"], F.lit(""))
     nums = F.transform(F.regexp_extract_all(m, F.lit(r"[0-9][0-9,]*"), 0),
                        lambda x: try_cast(F.regexp_replace(x, ",", ""), "double"))
     head = F.when(m != "", F.array_max(nums))

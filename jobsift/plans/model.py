@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.functions.text import SENTINELS, collapse, is_missing_text, strip
+from jobsift.functions.normalize import null_text
+from jobsift.functions.text import collapse, is_missing_text
 from jobsift.operators import geo
 from jobsift.operators import star as ST
 from jobsift.operators.append import load_batch
 from jobsift.operators.cleaning import clean
-from jobsift.operators.constraints import check_tables
+from jobsift.operators.constraints import (
+    COMPANY_SIZES, EDUCATION_LEVELS, EMPLOYMENT_TYPES, INDUSTRIES, WORK_MODES, check_tables)
 from jobsift.operators.ranking import ordered_row_number, sample_exact
+from jobsift.operators.skills import raw_skill_tokens
 from jobsift.plans.context import Context
 from jobsift.runtime import fresh_path, materialize
 
@@ -203,40 +206,53 @@ def analysis_dataset(spark: SparkSession, root: str, cap: int = YEAR_CAP, n: int
     return spark.read.parquet(path)
 
 
-# Raw column -> cleaned column compared by the change audit.
+# Landed column -> cleaned column compared by the change audit, and what the cleaned one may hold.
 AUDITED = {"company_name": "company_name", "city": "city", "country": "country",
            "employment_type": "employment_type", "remote_option": "work_mode",
            "company_size": "company_size", "education_level": "education_level",
-           "industry": "industry", "currency": "source_currency"}
+           "industry": "industry", "currency": "source_currency", "skills": "skills"}
+ALLOWED = {"employment_type": EMPLOYMENT_TYPES, "remote_option": WORK_MODES, "company_size": COMPANY_SIZES,
+           "education_level": EDUCATION_LEVELS, "industry": INDUSTRIES}
+OUTCOMES = ("right", "empty", "wrong", "filled", "changed", "unmatched")
+
+
+def audit_changes(pairs: DataFrame, columns: list[str], allowed: dict[str, tuple[str, ...]]) -> DataFrame:
+    """What cleaning did to each column, in one pass: column_name and a count per outcome.
+
+    ``pairs`` has the struct columns ``before`` and ``after``; a list counts as missing when it is empty. Each row has
+    one outcome per column: ``empty`` (missing before and after), ``filled`` (only before), ``unmatched`` (only after),
+    ``wrong`` (present, but not among the allowed values), ``right`` (as it was) or ``changed``.
+    """
+    kinds = {side: dict(pairs.select(f"{side}.*").dtypes) for side in ("before", "after")}
+
+    def value(side: str, name: str) -> Column:
+        cell = F.col(side)[name]
+        if kinds[side][name].startswith("array"):
+            return F.when(F.size(cell) > 0, F.array_join(F.array_sort(cell), ", "))
+        return null_text(cell, keep_na=(name == "country"))
+
+    def outcome(name: str) -> Column:
+        before, after = value("before", name), value("after", name)
+        valid = after.isin(*allowed[name]) if name in allowed else F.lit(True)
+        return (F.when(before.isNull() & after.isNull(), "empty").when(after.isNull(), "unmatched")
+                .when(~valid, "wrong").when(before.isNull(), "filled").when(before == after, "right")
+                .otherwise("changed"))
+
+    found = pairs.select(*(outcome(c).alias(c) for c in columns))
+    counts = found.agg(*(F.count_if(F.col(c) == o).alias(f"{c} {o}") for c in columns for o in OUTCOMES))
+    return counts.select(F.inline(F.array(*(
+        F.struct(F.lit(c).alias("column_name"), *(F.col(f"{c} {o}").alias(o) for o in OUTCOMES)) for c in columns))))
 
 
 def change_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Per column: values kept, still empty, filled, changed and unmatched after cleaning."""
+    """Per column: values that cleaning left right, empty or wrong, and those it filled, changed or could not match."""
     ctx = Context(spark, root)
-    raw = ctx.raw()
-    cleaned = clean(raw, ctx)
-    before = raw.select("job_ref", "scraped_at", *[F.col(c).alias(f"b_{c}") for c in AUDITED])
-    # landed copies share (job_ref, scraped_at); compare each key once
-    b = before.dropDuplicates(["job_ref", "scraped_at"])
-    a = cleaned.select("job_ref", "scraped_at", "city_status",
-                       *[F.col(v).cast("string").alias(f"a_{k}") for k, v in AUDITED.items()]) \
-        .dropDuplicates(["job_ref", "scraped_at"])
-    j = b.join(a, ["job_ref", "scraped_at"])
-    rows = []
-    for k in AUDITED:
-        bv, av = F.col(f"b_{k}"), F.col(f"a_{k}")
-        bmiss = bv.isNull() | (strip(bv) == "") | strip(bv).isin(*SENTINELS)
-        unmatched = (F.col("city_status") == "unmatched") if k == "city" else (~bmiss & av.isNull())
-        rows.append(j.agg(
-            F.count_if(~bmiss & av.isNotNull() & (strip(bv) == av)).alias("right"),
-            F.count_if(bmiss & av.isNull()).alias("empty"),
-            F.count_if(bmiss & av.isNotNull()).alias("filled"),
-            F.count_if(~bmiss & av.isNotNull() & (strip(bv) != av)).alias("changed"),
-            F.count_if(unmatched).alias("unmatched")).select(F.lit(k).alias("column_name"), "*"))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+    raw, key = ctx.raw(), ["job_ref", "scraped_at"]
+    # Landed copies share their key; each key counts once.
+    listed = {c: raw_skill_tokens(F.col(c)) if c == "skills" else F.col(c) for c in AUDITED}
+    before = raw.select(*key, F.struct(*(v.alias(c) for c, v in listed.items())).alias("before"))
+    after = clean(raw, ctx).select(*key, F.struct(*(F.col(v).alias(c) for c, v in AUDITED.items())).alias("after"))
+    return audit_changes(before.dropDuplicates(key).join(after.dropDuplicates(key), key), list(AUDITED), ALLOWED)
 
 
 def enrich_geography(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobsift.functions import extract as X
+from jobsift.functions.lexicon import Lexicons
+from jobsift.functions.normalize import size_from_headcount
 from jobsift.operators.backfill import backfill
 from jobsift.operators.levels import skill_levels
 from jobsift.plans.context import Context
@@ -40,11 +42,27 @@ def test_experience_is_not_the_age_of_the_company(spark):
         "5+ years of experience": 5,
         "Experience: 30 years": None,
         "2 years": None,
+        "Experience level: SE. The team has 3 years of experience": 5,
+        "We look for MI level people": 2,
+        "Seniority (EX)": 8,
+        "Two years of experience en France": None,
+        "Experience with SE-Linux": None,
     }
     rows = spark.createDataFrame([(t,) for t in want], "t string").select("t", X.experience_years(F.col("t")).alias("n"))
     assert {r.t: r.n for r in rows.collect()} == want
 
 
+def test_company_size_counts_staff_only(spark, ctx):
+    want = {
+        "We are 120 employees": "120", "A team of 30 in Oslo": "30", "Over 5,000 people work here": "5000",
+        "With 51-200 staff": "200", "A 12-person company": "12", "Our headcount is 900": "900",
+        "We serve 500 people. We are 12 colleagues": "12", "We help over 9,000 people": None, "Nothing to see": None}
+    size = lambda c: size_from_headcount(F.col(c).cast("double"))
+    rows = spark.createDataFrame(list(want.items()), "t string, n string").select(
+        "t", X.company_size(F.col("t"), Lexicons(terms=[], skills=[], roles=[])).alias("got"), size("n").alias("want"))
+    assert [r for r in rows.collect() if r.got != r.want] == []
+
+
 def test_levels_belong_to_whole_skill_names(spark, ctx):
     text = ("Our dear driver works here and there on more than one thing. Expert in R. This line keeps both skills "
             "well apart, as it should. A basic idea of Data Modeling, and nothing of the other.")
