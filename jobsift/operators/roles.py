@@ -45,17 +45,22 @@ def standardize_title(title: Column, roles: list) -> dict:
     Tier 2: a core word such as "steward" in a title about data. Tier 3: "data" with a leadership word gives Data
     Manager, or Data Lead when the title also says AI.
     """
-    t = fold_title(title)
-    named = [F.when(_says(t, [r.name, *r.keywords, *r.aliases, *r.strong]) & ~_says(t, r.exclude), F.lit(r.name))
-             for r in roles]
     none = F.array().cast("array<string>")
-    first = F.array_sort(F.array_distinct(F.array_compact(F.array(*named)))) if named else none
-    in_context = _says(t, DATA_CONTEXT)
-    second = F.coalesce(*(F.when(in_context & _says(t, [word]), F.lit(role)) for word, role in CORE_WORDS.items()))
-    leads = _says(t, ["data"]) & _says(t, LEADERSHIP) & ~_says(t, NOT_LEADERSHIP)
-    third = F.when(leads, F.when(_says(t, AI_WORDS), "Data Lead").otherwise("Data Manager"))
-    tier = F.when(F.size(first) > 0, 1).when(second.isNotNull(), 2).when(third.isNotNull(), 3)
-    found = F.when(tier == 1, first).when(tier.isNotNull(), F.array(F.coalesce(second, third))) \
-        .otherwise(none)
-    return {"roles": found, "tier": tier,
+
+    def rules(t: Column) -> Column:
+        named = [F.when(_says(t, [r.name, *r.keywords, *r.aliases, *r.strong]) & ~_says(t, r.exclude), F.lit(r.name))
+                 for r in roles]
+        first = F.array_sort(F.array_distinct(F.array_compact(F.array(*named)))) if named else none
+        in_context = _says(t, DATA_CONTEXT)
+        second = F.coalesce(*(F.when(in_context & _says(t, [word]), F.lit(role)) for word, role in CORE_WORDS.items()))
+        leads = _says(t, ["data"]) & _says(t, LEADERSHIP) & ~_says(t, NOT_LEADERSHIP)
+        third = F.when(leads, F.when(_says(t, AI_WORDS), "Data Lead").otherwise("Data Manager"))
+        return F.struct(first.alias("first"), second.alias("second"), third.alias("third"))
+
+    # Bound to one array element, the title is folded once however many terms are looked for.
+    found = F.get(F.transform(F.array(fold_title(title)), rules), 0)
+    tier = F.when(F.size(found["first"]) > 0, 1).when(found["second"].isNotNull(), 2).when(found["third"].isNotNull(), 3)
+    names = F.when(tier == 1, found["first"]).when(
+        tier.isNotNull(), F.array(F.coalesce(found["second"], found["third"]))).otherwise(none)
+    return {"roles": names, "tier": tier,
             "status": F.when(title.isNull(), "missing").when(tier.isNull(), "unmatched").otherwise("ok")}
