@@ -2,12 +2,13 @@
 
 Two sets that are similar enough share an n-gram among the first few of each, in any common order; with rare
 n-grams first, few other sets do. So only sets that meet on such a prefix n-gram are compared, after three filters:
-on the sizes of the sets, on the place of the shared n-gram in both, and on how differently the sets spread over the
-range of hashes. Each remaining pair is verified once, on the full sets.
+on the sizes of the sets, on the place of the shared n-gram in both, and on a sketch from which the number of n-grams
+that only one of them has can be bounded. Each remaining pair is verified on the full sets.
 
 Equal sets count as one node. In a large group of near copies most pairs need no comparison, since only membership
-is asked for: every prefix n-gram first compares its members with a single pivot, and pairs that are already
-connected are left out from then on. All others are compared in the end, so no link between groups is lost.
+is asked for: every prefix n-gram first names one of its members as pivot, and each set is compared with the pivot that
+most of its n-grams name. Pairs that are connected by then are left out, and all others are compared in the end, so no
+link between groups is lost.
 """
 
 from __future__ import annotations
@@ -28,15 +29,18 @@ from jobsift.tables import read_table
 # Counters of the table that tells rare n-grams from frequent ones; n-grams share them by hash. Its size is fixed,
 # and an n-gram that looks too frequent only costs time, never a pair.
 COUNTERS = 1 << 18
-# Ranges of hashes whose fill the last filter compares; a byte holds each fill, as far as it goes.
-RANGES = 8
-# Pivots are used while there are more pairs left than this for each prefix n-gram, for so many rounds.
-PAIRS_PER_GRAM, PIVOT_ROUNDS = 8, 6
+# 64-bit words of a sketch. Each bit tells whether an odd number of a set's n-grams falls to it, so two sketches differ
+# in no more bits than there are n-grams in only one of the sets.
+SKETCH_WORDS = 4
+# Pivots are used at least once, and again while a round leaves less than this share of the open pairs.
+PROGRESS = 0.5
+# Pairs of one set that meet in a task; a set in more pairs is copied to several tasks.
+PAIRS_PER_TASK = 500
 
 # Ids are sent to every task up to this number; more of them are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 
-NODES = "doc_id long, n_shingles long, node long, spread long, prefix array<long>"
+NODES = "doc_id long, n_shingles long, node long, sketch array<long>, prefix array<long>"
 
 
 @dataclass(frozen=True)
@@ -77,31 +81,29 @@ def count_ngrams(docs: DataFrame, like: Similarity) -> np.ndarray:
 
 
 def prefix_rows(docs: DataFrame, like: Similarity) -> DataFrame:
-    """Size, node, spread over hash ranges and rare-first prefix of every text's set (NODES)."""
+    """Size, node, sketch and rare-first prefix of every text's set (NODES)."""
     frequency = count_ngrams(docs, like)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, offsets in pieces(batch.column(1)):
-                sizes, nodes, spreads, prefixes = [], [], [], []
+                sizes, nodes, sketches, prefixes = [], [], [], []
                 for own in shingle_sets(data, offsets, like.words):
                     sizes.append(len(own))
                     if not len(own):
-                        nodes.append(None), spreads.append(None), prefixes.append(None)
+                        nodes.append(None), sketches.append(None), prefixes.append(None)
                         continue
                     nodes.append(set_id(own))
-                    fill = np.bincount((own >> np.uint64(61)).astype(np.int64), minlength=RANGES)
-                    spreads.append(int.from_bytes(np.minimum(fill, 255).astype(np.uint8).tobytes(), "little",
-                                                  signed=True))
+                    sketches.append(sketch(own))
                     rank = frequency[(own >> np.uint64(46)).astype(np.int64)] << np.uint64(40) | own >> np.uint64(24)
                     take = like.prefix(len(own))
                     least = np.argpartition(rank, take - 1)[:take]
                     prefixes.append(own[least[np.argsort(rank[least])]].view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, len(sizes)).cast(pa.int64()), pa.array(sizes, pa.int64()),
-                     pa.array(nodes, pa.int64()), pa.array(spreads, pa.int64()),
+                     pa.array(nodes, pa.int64()), pa.array(sketches, pa.list_(pa.int64())),
                      pa.array(prefixes, pa.list_(pa.int64()))],
-                    ["doc_id", "n_shingles", "node", "spread", "prefix"])
+                    ["doc_id", "n_shingles", "node", "sketch", "prefix"])
 
     return docs.select("doc_id", "text").mapInArrow(describe, NODES)
 
@@ -112,18 +114,33 @@ def set_id(own: np.ndarray) -> int:
                           signed=True) ^ len(own)
 
 
+def sketch(own: np.ndarray) -> np.ndarray:
+    """Parity of the number of shingles that fall to each of 64 * SKETCH_WORDS bits."""
+    fill = np.bincount((own % np.uint64(64 * SKETCH_WORDS)).astype(np.int64), minlength=64 * SKETCH_WORDS)
+    return np.packbits((fill & 1).astype(np.uint8)).view(np.int64)
+
+
 def may_be_similar(like: Similarity) -> Column:
-    """The three filters on a pair of prefix n-grams: columns n, place and spread of ``x`` and ``y``."""
+    """The three filters on a pair of prefix n-grams: columns n, place and sketch of ``x`` and ``y``."""
     need = like.overlap_sql("x.n", "y.n")
-    apart = " + ".join(
-        f"abs((shiftrightunsigned(x.spread, {k}) & 255) - (shiftrightunsigned(y.spread, {k}) & 255))"
-        for k in range(0, 8 * RANGES, 8))
+    apart = " + ".join(f"bit_count(x.sketch[{k}] ^ y.sketch[{k}])" for k in range(SKETCH_WORDS))
     return F.expr(f"""
         100 * least(x.n, y.n) >= {like.percent} * greatest(x.n, y.n)
         AND least(x.n - x.place, y.n - y.place) >= {need}
         AND {apart} <= x.n + y.n - 2 * {need}""")
 
 
+def with_sets(pairs: DataFrame, sets: DataFrame, key: str, other: str, name: str) -> DataFrame:
+    """Add to every pair the shingles of node ``key`` as ``name``; sets in many pairs are dealt to several tasks."""
+    busy = F.broadcast(pairs.groupBy(key).agg(F.count("*").alias("pairs")).where(F.col("pairs") > PAIRS_PER_TASK)
+                       .select(key, F.expr(f"pairs div {PAIRS_PER_TASK}").alias("more")))
+    dealt = pairs.join(busy, key, "left").withColumn(
+        "part", F.pmod(F.xxhash64(other), F.coalesce("more", F.lit(0)) + 1)).drop("more")
+    copies = sets.toDF(key, name).join(busy, key, "left").withColumn(
+        "part", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("more", F.lit(0))))).drop("more")
+    return dealt.join(copies, [key, "part"]).drop("part")
+
+
 def verify(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, like: Similarity, scratch: Scratch) -> DataFrame:
     """The pairs of nodes (a, b) whose full sets are similar enough. Only texts that are compared are read again."""
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,7 +152,6 @@ def verify(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, like: Similarity
                      pa.array([s.view(np.int64) for s in own], pa.list_(pa.int64()))],
                     ["node", "shingles"])
 
-    pairs = scratch.store(pairs)
     wanted = scratch.store(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
                            .join(nodes, "node").select(F.col("first_id").alias("doc_id")))
     if wanted.count() <= BROADCAST_IDS:
@@ -143,54 +159,55 @@ def verify(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, like: Similarity
     # Rows that share an id may bring a set twice, or one that no pair asks for; neither changes the links.
     sets = (docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").select("text")
             .mapInArrow(sets_of, "node long, shingles array<long>"))
-    return (pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
+    return (with_sets(with_sets(pairs, sets, "a", "b", "left"), sets, "b", "a", "right")
             .select("a", "b", F.size("left").alias("x"), F.size("right").alias("y"),
                     F.size(F.array_intersect("left", "right")).alias("shared"))
             .where(100 * F.col("shared") >= like.percent * (F.col("x") + F.col("y") - F.col("shared")))
             .select("a", "b"))
 
 
-def link_nodes(nodes: DataFrame, docs: DataFrame, like: Similarity, scratch: Scratch) -> DataFrame:
+def open_ngrams(grams: DataFrame, components: DataFrame | None, scratch: Scratch) -> tuple[DataFrame, int]:
+    """The n-grams whose members are not all connected yet, with their components, and the pairs left among them."""
+    if components is None:
+        grams = grams.withColumn("component", F.col("node"))
+    else:
+        grams = grams.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    sizes = grams.groupBy("gram", "component").agg(F.count("*").cast("double").alias("n"))
+    left = scratch.store(sizes.groupBy("gram").agg(
+        ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs")).where("pairs > 0"))
+    return scratch.store(grams.join(left.select("gram"), "gram")), left.agg(F.sum("pairs")).first()[0] or 0
+
+
+def link_nodes(nodes: DataFrame, docs: DataFrame, like: Similarity, scratch: Scratch) -> DataFrame | None:
     """Components (node, component) of the graph of similar sets; nodes without a partner are left out."""
     grams = nodes.select("node", F.posexplode("prefix").alias("place", "gram"))
     met = grams.groupBy("gram").agg(F.count("*").alias("members")).where("members > 1")
     # Few n-grams are shared, so only what is left of them gets the columns that the filters need.
     grams = grams.join(met.select("gram"), "gram")
-    grams = scratch.store(grams.join(nodes.select("node", F.col("n_shingles").alias("n"), "spread"), "node"))
-    total = nodes.agg(F.sum(F.size("prefix"))).first()[0] or 0
+    grams = grams.join(nodes.select("node", F.col("n_shingles").alias("n"), "sketch"), "node")
+    grams, left = open_ngrams(grams, None, scratch)
     links = components = None
-    for turn in range(PIVOT_ROUNDS + 1):
-        if components is None:
-            open_grams = grams.withColumn("component", F.col("node"))
-        else:
-            open_grams = grams.join(components, "node", "left").withColumn(
-                "component", F.coalesce("component", "node"))
-        sizes = open_grams.groupBy("gram", "component").agg(F.count("*").cast("double").alias("n"))
-        buckets = sizes.groupBy("gram").agg(
-            ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs")).where("pairs > 0")
-        buckets = scratch.store(buckets)
-        left = buckets.agg(F.sum("pairs")).first()[0] or 0
-        if not left:
-            break
-        open_grams = scratch.store(open_grams.join(buckets.select("gram"), "gram"))
-        last = left <= PAIRS_PER_GRAM * total or turn == PIVOT_ROUNDS
+    before = float("inf")
+    apart = F.expr("x.gram = y.gram AND x.component != y.component") & may_be_similar(like)
+    while left:
+        last = left > PROGRESS * before
         if last:
-            partners = open_grams
+            pairs = (grams.alias("x").join(grams.alias("y"), apart & F.expr("x.node < y.node"))
+                     .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
         else:
-            # The member with the fewest rarer n-grams of its own is the most central one.
-            order = F.struct("place", F.xxhash64("node", F.lit(turn)))
-            partners = open_grams.groupBy("gram").agg(F.min_by(F.struct("*"), order).alias("pivot")).select("pivot.*")
-        condition = F.expr("x.gram = y.gram AND x.component != y.component") & may_be_similar(like)
-        if last:
-            condition = condition & F.expr("x.node < y.node")
-        pairs = (partners.alias("x").join(open_grams.alias("y"), condition)
-                 .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
-        new = scratch.store(verify(pairs, nodes, docs, like, scratch))
+            # One order for all n-grams, so that the sets of a group agree on few pivots.
+            order = F.xxhash64("node", F.lit(before))
+            pivots = grams.groupBy("gram").agg(F.min_by(F.struct("*"), order).alias("pivot")).select("pivot.*")
+            named = (pivots.alias("x").join(grams.alias("y"), apart)
+                     .groupBy(F.col("y.node").alias("a"), F.col("x.node").alias("b")).agg(F.count("*").alias("times")))
+            pairs = named.groupBy("a").agg(F.max_by("b", F.struct("times", "b")).alias("b"))
+        new = scratch.store(verify(scratch.store(pairs), nodes, docs, like, scratch))
         links = new if links is None else links.union(new)
         components = connected_components(links, scratch)
         if last:
             break
-        grams = grams.join(partners.select("gram", "node"), ["gram", "node"], "left_anti")
+        before = left
+        grams, left = open_ngrams(grams.drop("component"), components, scratch)
     return components
 
 
@@ -205,8 +222,8 @@ def near_copy_groups(docs: DataFrame, like: Similarity = Similarity()) -> DataFr
         rows = scratch.store(prefix_rows(docs, like))
         nodes = scratch.store(
             rows.where("node IS NOT NULL AND doc_id IS NOT NULL").groupBy("node")
-            .agg(F.min_by(F.struct("doc_id", "n_shingles", "spread", "prefix"), "doc_id").alias("first"))
-            .select("node", F.col("first.doc_id").alias("first_id"), "first.n_shingles", "first.spread",
+            .agg(F.min_by(F.struct("doc_id", "n_shingles", "sketch", "prefix"), "doc_id").alias("first"))
+            .select("node", F.col("first.doc_id").alias("first_id"), "first.n_shingles", "first.sketch",
                     "first.prefix"))
         own = nodes.select("node", "first_id")
         components = link_nodes(nodes, docs, like, scratch)
