@@ -3,7 +3,8 @@
 Markup is stripped into lines, one for each block of the page. Lines that a reader would not count as the article
 (menus, page headers and footers, sidebars, notices, adverts, forms, comments) are left out; every other line
 weighs its text outside links. Summed over a sliding window of lines, these weights surge where the article starts
-and dive where it ends; the text between is kept. Where the page marks its article, all of its lines are kept. A form
+and dive where it ends; the text between is kept. An article or main element only changes the weights: of several, the
+one whose lines weigh most counts in full, links included, and the others (teasers of further articles) nothing. A form
 or an element with a telling class may also be wrapped around the whole page: if there is no article outside such
 elements, it is looked for inside them.
 """
@@ -31,6 +32,10 @@ UNREAD = {"script", "style", "template", "noscript", "iframe", "object", "svg",
 ASIDE = {"nav", "footer", "aside", "dialog", "menu", "button", "select", "fieldset"}
 #: Elements that hold the article where a page has them.
 MAIN = {"article", "main"}
+MAIN_ONLY = -1
+#: Open elements that end where one of these begins, as their end tags may be left out.
+ENDED_BY = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "option": {"option"},
+            "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "tr": {"tr", "td", "th", "p"}}
 #: Elements that run inside a line; all others begin and end a line.
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font",
           "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub",
@@ -72,18 +77,20 @@ def seems_aside(name: str, attributes: str) -> bool:
                and ASIDE_WORDS.search(LAYOUT.sub("", value)) for key, value in found)
 
 
-def page_lines(html: str) -> list[tuple[str, int, bool, int]]:
-    """Strip markup into (text, weight, whether it stands in an article element, doubts), one for each line with text.
+def page_lines(html: str) -> list[tuple[str, int, int, int]]:
+    """Strip markup into (text, weight, article, doubts), one for each line with text.
+
+    Article is the number of the article element around the line, MAIN_ONLY in a main element outside of those, else 0.
 
     The weight is the length outside links. Lines that are not part of any article are left out. Doubts are the forms
     and the elements with a telling class around the line; a main element ends those around it, an article the forms.
     """
-    lines: list[tuple[str, int, bool, int]] = []
+    lines: list[tuple[str, int, int, int]] = []
     parts: list[str] = []
-    open_blocks: list[tuple[str, bool, bool, int, int]] = []
+    open_blocks: list[tuple[str, bool, int, int, int]] = []
     depth: Counter[str] = Counter()
-    aside = article = False
-    links = linked = at = forms = telling = 0
+    aside = False
+    article = articles = links = linked = at = forms = telling = 0
 
     def end_line() -> None:
         nonlocal linked
@@ -107,6 +114,8 @@ def page_lines(html: str) -> list[tuple[str, int, bool, int]]:
             continue
         name, closes = tag[2].lower(), bool(tag[1])
         if name in UNREAD and not closes:
+            if name == "svg" and tag[3].endswith("/"):
+                continue
             end = re.compile(rf"</{name}\b[^>]*(?:>|\Z)", re.I).search(html, at)
             # An element that never closes hides the rest, but a head ends where the body begins.
             body = html.lower().find("<body", at) if name == "head" and not end else -1
@@ -120,15 +129,22 @@ def page_lines(html: str) -> list[tuple[str, int, bool, int]]:
             if name in VOID or tag[3].endswith("/") and name not in MAIN:
                 continue
             if not closes:
-                if name not in ("p", "li", "dt", "dd", "tr", "td", "th", "option") or tag[3]:
-                    open_blocks.append((name, aside, article, forms, telling))
-                    depth[name] += 1
-                    aside = aside or is_aside(name, tag[3], article)
-                    if name in MAIN and not article:
-                        forms, telling = 0, 0 if name == "main" else telling
-                    forms += name == "form"
-                    telling += seems_aside(name, tag[3])
-                    article = article or name in MAIN and not aside
+                ended = ENDED_BY.get(name, {"p"})
+                while open_blocks and open_blocks[-1][0] in ended:
+                    opened, aside, article, forms, telling = open_blocks.pop()
+                    depth[opened] -= 1
+                open_blocks.append((name, aside, article, forms, telling))
+                depth[name] += 1
+                aside = aside or is_aside(name, tag[3], bool(article))
+                if name in MAIN and not article:
+                    forms, telling = 0, 0 if name == "main" else telling
+                forms += name == "form"
+                telling += seems_aside(name, tag[3])
+                if name == "article" and article <= 0 and not aside:
+                    articles += 1
+                    article = articles
+                elif name == "main" and not article and not aside:
+                    article = MAIN_ONLY
             elif depth[name]:
                 opened = ""
                 while opened != name:
@@ -160,16 +176,40 @@ def dense_runs(lines: list[tuple[str, int]], enough: float) -> list[str]:
     return kept
 
 
+def weigh_articles(lines: list[tuple[str, int, int, int]]) -> list[tuple[str, int]]:
+    """(text, weight) of the lines, by the article that they stand in.
+
+    The heaviest article counts in full. Other articles count nothing, and lines behind it must surge by themselves.
+    """
+    totals: Counter[int] = Counter()
+    for text, weight, article, _ in lines:
+        totals[article] += 2 * weight + 1 if article else weight
+    own = max(totals, key=lambda article: (totals[article], -article), default=0)
+    if not own:
+        return [line[:2] for line in lines]
+    last = max(i for i, line in enumerate(lines) if line[2] == own)
+    out = []
+    for i, (text, weight, article, _) in enumerate(lines):
+        if article == own:
+            out.append((text, len(text)))
+        elif article <= 0:
+            out.append((text, weight))
+        else:
+            out.append((text, 0))
+        if i == last:
+            out += [("", 0)] * WINDOW
+    return out
+
+
 def main_text(html: str | None) -> str:
     """The article of one page: its blocks in page order, joined by line feeds; empty if there is none."""
     lines = page_lines(html or "")
     for doubts in sorted({line[3] for line in lines}):
         own = [line for line in lines if line[3] <= doubts]
-        marked = [text for text, _, article, _ in own if article]
-        if marked:  # the page itself says which lines count, so short ones and those of links only count too
-            return "\n".join(marked)
-        if any(sum(line[1] for line in own[i: i + WINDOW]) >= SURGE for i in range(len(own))):
-            return "\n".join(dense_runs([line[:2] for line in own], SURGE))
+        weighed = weigh_articles(own)
+        if any(line[2] for line in own) or any(
+                sum(weight for _, weight in weighed[i: i + WINDOW]) >= SURGE for i in range(len(weighed))):
+            return "\n".join(dense_runs(weighed, SURGE))
     return "\n".join(dense_runs([line[:2] for line in lines if not line[3]], SURGE))
 
 

@@ -44,6 +44,17 @@ def test_long_blocks_inside_an_article_do_not_cut_it(tag):
     assert main_text(page) == f"Ferry\n{LONG}\n{LONG}\n{LONG}\nThe end."
 
 
+@pytest.mark.parametrize("page", [
+    '<table><tr><td class="sidebar"><table><tr><td>no</td><td>no no</td></tr></table>no</td><td>%s</td></tr></table>',
+    '<ul><li class="related"><ul><li>no</li><li>no no</li></ul>no</li></ul><div>%s</div>',
+    '<ul><li class="related">no<li class="ad">no</ul><p class="ad">no<div>%s</div>',
+    '<svg class="i"/><article><p>%s</p></article>',
+    '<main><article><p>%s</p></article><h2>More no</h2><article><h3>no</h3><p>A teaser, no.</p></article></main>',
+])
+def test_nothing_leaks_from_nested_elements_or_further_articles(page):
+    assert main_text(page % LONG) == LONG
+
+
 def test_short_broken_and_missing_pages():
     assert main_text(None) == main_text("") == main_text("<nav><a>Home</a></nav>") == ""
     assert main_text("<article><h1>Hi</h1><p>Yes.</p></article><footer>no</footer>") == "Hi\nYes."
