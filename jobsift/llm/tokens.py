@@ -21,8 +21,9 @@ from tokenizers import Tokenizer
 
 # White space next to a single space: the tokenizer may then form pieces that cross the cut.
 IRREGULAR = re.compile(r" (?:(?=\s)|(?<=\s ))")
-# Pieces remembered at most; beyond that, the memory starts anew.
+# Pieces and their characters remembered at most between calls; beyond that, the memory starts anew.
 MOST_PIECES = 600_000
+MOST_CHARACTERS = 16_000_000
 
 
 def default_tokenizer() -> str:
@@ -98,6 +99,7 @@ class Encoder:
         self._first, self._next = _Numbered(self._pieces, ""), _Numbered(self._pieces, " ")
         self._ids = np.empty(0, np.uint32)
         self._ends = np.zeros(1, np.int64)
+        self._characters = 0
 
     def _learn(self) -> None:
         new = self._pieces[len(self._ends) - 1:]
@@ -107,12 +109,13 @@ class Encoder:
             for piece in new:
                 ids += self._encode(piece)
                 ends.append(len(ids))
+                self._characters += len(piece)
             self._ends = np.concatenate([self._ends, np.array(ends) + self._ends[-1]])
             self._ids = np.concatenate([self._ids, np.array(ids, np.uint32)])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and the offsets of each text in it."""
-        if len(self._pieces) > MOST_PIECES:
+        if len(self._pieces) > MOST_PIECES or self._characters > MOST_CHARACTERS:
             self._forget()
         numbers: list[int] = []
         pieces_at = [0]

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from jobsift.llm import attribution, packing
+from jobsift.llm import attribution, packing, tokens
 from jobsift.llm.tokens import default_tokenizer, encoder
 from tests.conftest import data_dir
 
@@ -38,6 +38,15 @@ def test_ids_are_those_of_the_tokenizer(texts):
         assert ids[a:b].tolist() == whole(own.tokenizer, text)
 
 
+def test_memory_of_texts_with_double_spaces_is_bounded(monkeypatch):
+    monkeypatch.setattr(tokens, "MOST_CHARACTERS", 2000)
+    own = tokens.Encoder(Path(default_tokenizer()).read_text())
+    for n in range(50):
+        text = f"row  {n}  " * 20
+        assert own.encode([text])[0].tolist() == whole(own.tokenizer, text)
+        assert sum(map(len, own._pieces)) <= 2000 + len(text)
+
+
 @settings(max_examples=100, deadline=None)
 @given(st.lists(st.tuples(st.integers(1, 7), st.sampled_from([0, 4])), min_size=1, max_size=9))
 def test_cuts_cost_as_little_as_any_choice(steps):
