@@ -10,6 +10,10 @@ from jobsift.functions.text import is_missing_text
 from jobsift.operators import geo
 from jobsift.operators import skills as SK
 
+# Text fields that a description can fill, in the order in which ``filled`` lists them.
+FILLED = ("required_exp", "skills", "education_level", "industry", "employment_type", "company_size", "remote_option",
+          "country")
+
 
 def backfill(df: DataFrame, ctx, keep_skills: bool = False) -> DataFrame:
     """Fill missing cells of landed postings from their description.
@@ -25,10 +29,13 @@ def backfill(df: DataFrame, ctx, keep_skills: bool = False) -> DataFrame:
     has_desc = desc.isNotNull() & (F.length(desc) > 0)
     sal = X.salary_from_text(desc, lex)
     names = geo.country_names(ctx.t.countries_ref)
+    # Matched for every posting if a later step wants them, else only where the field is missing.
+    missing = {name: is_missing_text(F.col(name)) & has_desc for name in FILLED}
     desc_skills = SK.description_skills(desc, lex.skills)
+    df = df.withColumn("__skill_array", desc_skills if keep_skills else F.when(missing["skills"], desc_skills))
     extracted = {
         "required_exp": X.experience_years(desc).cast("string"),
-        "skills": F.array_join(F.col("__x.skill_array"), ", "),
+        "skills": F.array_join("__skill_array", ", "),
         "education_level": X.education(desc, lex),
         "industry": X.industry(desc, lex),
         "employment_type": X.employment_type(F.col("title"), desc, lex, default=None),
@@ -36,29 +43,23 @@ def backfill(df: DataFrame, ctx, keep_skills: bool = False) -> DataFrame:
         "remote_option": X.remote(desc, lex),
         "country": geo.tag_places(desc, names),
     }
-    # every extraction is computed once into one struct column
-    out = df.withColumn("__x", F.struct(desc_skills.alias("skill_array"), sal.alias("salary")))
-    out = out.withColumn("__x", F.struct(F.col("__x.skill_array").alias("skill_array"),
-                                         F.col("__x.salary").alias("salary"),
-                                         *[v.alias(k) for k, v in extracted.items()]))
+    # Each extraction is a column of its own, so it runs once, and only on rows that miss the field.
+    no_salary = F.col("min_salary").isNull() & F.col("max_salary").isNull() & has_desc
+    out = df.withColumns({f"__{name}": F.when(missing[name], extracted[name]) for name in FILLED}
+                         | {"__salary": F.when(no_salary, sal)})
     filled = []
     fills = {}
-    for name in extracted:
-        value = F.col("__x")[name]
-        miss = is_missing_text(F.col(name)) & has_desc & value.isNotNull() & (value != "")
-        fills[name] = F.when(miss, value).otherwise(F.col(name))
-        filled.append(F.when(miss, F.lit(name)))
-    sx = F.col("__x")["salary"]
-    both_missing = (F.col("min_salary").isNull() & F.col("max_salary").isNull() & has_desc
-                    & sx["min_salary"].isNotNull())
-    fills["min_salary"] = F.when(both_missing, sx["min_salary"]).otherwise(F.col("min_salary"))
-    fills["max_salary"] = F.when(both_missing, sx["max_salary"]).otherwise(F.col("max_salary"))
-    fills["currency"] = F.when(both_missing, sx["currency"]).otherwise(F.col("currency"))
-    filled.append(F.when(both_missing, F.lit("salary")))
+    for name in FILLED:
+        value = F.col(f"__{name}")
+        found = value.isNotNull() & (value != "")
+        fills[name] = F.when(found, value).otherwise(F.col(name))
+        filled.append(F.when(found, F.lit(name)))
+    paid = F.col("__salary.min_salary").isNotNull()
+    for name in ("min_salary", "max_salary", "currency"):
+        fills[name] = F.when(paid, F.col("__salary")[name]).otherwise(F.col(name))
+    filled.append(F.when(paid, F.lit("salary")))
     fills["filled"] = F.array_compact(F.array(*filled))
-    out = out.withColumns(fills)
-    level = X.job_level(F.col("title"), desc, lex)
-    out = out.withColumn("job_level", level)
+    out = out.withColumns(fills).withColumn("job_level", X.job_level(F.col("title"), desc, lex))
     if keep_skills:
-        out = out.withColumn("desc_skills", F.col("__x.skill_array"))
-    return out.drop("__x")
+        out = out.withColumn("desc_skills", F.col("__skill_array"))
+    return out.drop("__skill_array", "__salary", *(f"__{name}" for name in FILLED))

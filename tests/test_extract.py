@@ -78,3 +78,12 @@ def test_backfill_needs_evidence(spark, ctx):
     got = {r.job_ref: r for r in backfill(spark.createDataFrame(rows, POSTINGS_RAW), ctx).collect()}
     assert got["a-1"].employment_type is None and "employment_type" not in got["a-1"].filled
     assert got["a-2"].employment_type == "Internship"
+
+
+def test_backfill_searches_a_description_once_for_each_field(spark, ctx):
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    try:
+        searched = backfill(ctx.raw(), ctx)._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+    assert searched.count(X.NOT_STAFF) == 1
