@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from jobsift.functions.text import contains_any
+from jobsift.functions.text import contains_any, once
 
 # Tokens on each side of a skill's first mention that are searched for a level.
 CONTEXT_TOKENS = 6
@@ -32,21 +32,34 @@ def skill_levels(title: Column, text: Column, skills: Column, levels: list) -> C
     low_title = F.lower(F.coalesce(title, F.lit("")))
     low_text = F.lower(F.coalesce(text, F.lit("")))
     in_title = _matching_levels(low_title, levels)
-    in_text = _matching_levels(low_text, levels)
-    whole = F.when(F.size(in_title) == 1, F.get(in_title, 0)) \
-        .when(F.size(in_text) == 1, F.get(in_text, 0))
-    # Words one space apart; signs count only in names like C++, C# and Node.js.
-    words = F.regexp_replace(F.regexp_replace(low_text, r"[^\p{L}0-9+#.]+", " "), r"\.+(?= |$)", "")
+    own = F.coalesce(skills, F.array().cast("array<string>"))
+
+    def of_all(text: Column) -> Column:
+        """The level that holds for all skills, if there is one."""
+        only = lambda found: F.when(F.size(found) == 1, F.get(found, 0))
+        return F.coalesce(once(in_title, only), once(_matching_levels(text, levels), only))
+
+    def spaced(text: Column) -> Column:
+        """Words one space apart; signs count only in names like C++, C# and Node.js."""
+        words = F.regexp_replace(F.regexp_replace(text, r"[^a-z\p{L}0-9+#.]+", " "), r"\.+(?= |$)", "")
+        return F.concat(F.lit(" "), words, F.lit(" "))
 
-    def level(s: Column, text: Column) -> Column:
+    def near(s: Column, text: Column) -> Column:
         name = F.concat(F.lit(" "), F.lower(s), F.lit(" "))
-        at = F.position(name, text)
-        before = F.substring_index(F.left(text, at - 1), " ", -CONTEXT_TOKENS)
-        after = F.substring_index(F.substr(text, at + F.length(name)), " ", CONTEXT_TOKENS)
-        near = F.when(at > 0, F.get(_matching_levels(F.concat_ws(" ", before, after), levels), 0))
-        return F.struct(s.alias("skill"), F.coalesce(whole, near).alias("level"))
 
-    own = F.coalesce(skills, F.array().cast("array<string>"))
-    # The text is prepared once, as the single element of an array, and not again for every skill.
-    padded = F.array(F.concat(F.lit(" "), words, F.lit(" ")))
-    return F.flatten(F.transform(padded, lambda text: F.transform(own, lambda s: level(s, text))))
+        def around(at: Column) -> Column:
+            before = F.substring_index(F.left(text, at - 1), " ", -CONTEXT_TOKENS)
+            after = F.substring_index(F.substr(text, at + F.length(name)), " ", CONTEXT_TOKENS)
+            nearby = once(F.concat_ws(" ", before, after), lambda words: _matching_levels(words, levels))
+            return F.when(at > 0, F.get(nearby, 0))
+
+        return once(F.position(name, text), around)
+
+    # Text and common level are single elements of arrays, so that they are prepared once and not for every skill;
+    # a text is only read for postings with skills, and cut into words only without a common level.
+    texts = F.transform(F.filter(F.array(low_text), lambda _: F.size(own) > 0),
+                        lambda text: F.struct(text.alias("text"), of_all(text).alias("whole")))
+    ready = F.transform(texts, lambda t: F.struct(
+        t["whole"].alias("whole"), F.when(t["whole"].isNull(), spaced(t["text"])).alias("text")))
+    return F.flatten(F.transform(ready, lambda t: F.transform(own, lambda s: F.struct(
+        s.alias("skill"), F.coalesce(t["whole"], near(s, t["text"])).alias("level")))))
