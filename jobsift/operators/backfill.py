@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.functions import extract as X
-from jobsift.functions.text import is_missing_text
+from jobsift.functions.lexicon import term_words
+from jobsift.functions.text import Prose, is_missing_text, known_words
 from jobsift.operators import geo
 from jobsift.operators import skills as SK
 
@@ -15,6 +16,10 @@ FILLED = ("required_exp", "skills", "education_level", "industry", "employment_t
           "country")
 
 
+#: The description in lower case; it stays on with ``desc_skills``, as later steps search it too.
+LOW = "desc_low"
+
+
 def backfill(df: DataFrame, ctx, keep_skills: bool = False) -> DataFrame:
     """Fill missing cells of landed postings from their description.
 
@@ -25,10 +30,13 @@ def backfill(df: DataFrame, ctx, keep_skills: bool = False) -> DataFrame:
     column ``desc_skills``, so a later step need not match them again.
     """
     lex = ctx.lex
-    desc = F.col("job_description")
-    has_desc = desc.isNotNull() & (F.length(desc) > 0)
-    sal = X.salary_from_text(desc, lex)
     names = geo.country_names(ctx.t.countries_ref)
+    vocabulary = [*SK.skill_words(lex.skills), *term_words(lex.kind("employment_type")),
+                  *term_words(lex.kind("job_level")), *(n.lower() for n in names)]
+    df = df.withColumn(LOW, F.lower("job_description")).withColumn("__words", known_words(F.col(LOW), vocabulary))
+    has_desc = F.length("job_description") > 0
+    desc = Prose(F.col("job_description"), F.col(LOW), F.col("__words"))
+    sal = X.salary_from_text(desc, lex)
     # Matched for every posting if a later step wants them, else only where the field is missing.
     missing = {name: is_missing_text(F.col(name)) & has_desc for name in FILLED}
     desc_skills = SK.description_skills(desc, lex.skills)
@@ -62,4 +70,6 @@ def backfill(df: DataFrame, ctx, keep_skills: bool = False) -> DataFrame:
     out = out.withColumns(fills).withColumn("job_level", X.job_level(F.col("title"), desc, lex))
     if keep_skills:
         out = out.withColumn("desc_skills", F.col("__skill_array"))
-    return out.drop("__skill_array", "__salary", *(f"__{name}" for name in FILLED))
+    else:
+        out = out.drop(LOW)
+    return out.drop("__skill_array", "__words", "__salary", *(f"__{name}" for name in FILLED))

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from jobsift.functions import extract as X
 from jobsift.functions import normalize as N
 from jobsift.functions.lexicon import first_match
-from jobsift.functions.text import collapse, strip
+from jobsift.functions.text import Prose, collapse, strip
 from jobsift.operators import geo, salary
 from jobsift.operators import skills as SK
-from jobsift.operators.backfill import backfill
+from jobsift.operators.backfill import LOW, backfill
 from jobsift.operators.levels import skill_levels
 from jobsift.operators.roles import standardize_title
 
@@ -71,7 +71,7 @@ def clean(raw: DataFrame, ctx) -> DataFrame:
     df = df.withColumn("skill_list", F.array_distinct(F.concat(F.col("__field.skills"), F.col("__desc_skills"))))
     roles = standardize_title(F.col("title"), lex.roles)
     df = df.withColumns({
-        "skill_levels": skill_levels(F.col("title"), F.col("job_description"), F.col("skill_list"),
+        "skill_levels": skill_levels(F.col("title"), Prose(F.col("job_description"), F.col(LOW)), F.col("skill_list"),
                                      lex.kind("skill_level")),
         "skill_categories": SK.skill_categories(F.col("skill_list"), lex.skills),
         "role_names": roles["roles"], "role_status": roles["status"],

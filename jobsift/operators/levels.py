@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from jobsift.functions.text import contains_any, once
+from jobsift.functions.text import Prose, contains_any, once, prose
 
 # Tokens on each side of a skill's first mention that are searched for a level.
 CONTEXT_TOKENS = 6
@@ -22,7 +22,7 @@ def _matching_levels(text: Column, levels: list) -> Column:
     return F.array_compact(F.array(*hits)) if hits else F.array().cast("array<string>")
 
 
-def skill_levels(title: Column, text: Column, skills: Column, levels: list) -> Column:
+def skill_levels(title: Column, text: Column | Prose, skills: Column, levels: list) -> Column:
     """Array of (skill, level) for a posting's skills.
 
     If exactly one level matches the title, every skill gets it; else the
@@ -30,7 +30,7 @@ def skill_levels(title: Column, text: Column, skills: Column, levels: list) -> C
     matching within six tokens of its first mention.
     """
     low_title = F.lower(F.coalesce(title, F.lit("")))
-    low_text = F.lower(F.coalesce(text, F.lit("")))
+    low_text = F.coalesce(prose(text).low, F.lit(""))
     in_title = _matching_levels(low_title, levels)
     own = F.coalesce(skills, F.array().cast("array<string>"))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from jobsift.functions import extract as X
 from jobsift.functions.lexicon import Lexicons
 from jobsift.functions.normalize import size_from_headcount
 from jobsift.operators.backfill import backfill
+from jobsift.operators.cleaning import clean
 from jobsift.operators.levels import skill_levels
 from jobsift.plans.context import Context
 from jobsift.tables import POSTINGS_RAW
@@ -87,3 +90,12 @@ def test_backfill_searches_a_description_once_for_each_field(spark, ctx):
     finally:
         spark.conf.unset("spark.sql.debug.maxToStringFields")
     assert searched.count(X.NOT_STAFF) == 1
+
+
+def test_cleaning_lowers_a_description_once(spark, ctx):
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    try:
+        plan = clean(ctx.raw(), ctx)._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+    assert len(re.findall(r"lower\(job_description#", plan)) == 1
