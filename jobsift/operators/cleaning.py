@@ -4,7 +4,8 @@ Order matters: description extraction fills gaps first, then fields are
 normalized, geography resolved (city before country), skills canonicalized
 before their categories and levels, role names last, and salaries
 validated and converted to yearly USD.  Everything is one lazy plan of
-narrow projections plus the gazetteer join; only deduplication shuffles.
+narrow projections plus the gazetteer join; rows that few tasks would read
+are dealt to all first, since searching descriptions takes most of the time.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from jobsift.operators import skills as SK
 from jobsift.operators.backfill import LOW, backfill
 from jobsift.operators.levels import skill_levels
 from jobsift.operators.roles import standardize_title
+from jobsift.runtime import spread
 
 CLEAN_COLUMNS = [
     "job_ref", "source_name", "scraped_at", "title", "role_names", "role_status", "company_name",
@@ -37,7 +39,7 @@ def clean(raw: DataFrame, ctx) -> DataFrame:
     """Canonical cleaned postings, one row per landed row."""
     lex = ctx.lex
     t = ctx.t
-    df = backfill(raw, ctx, keep_skills=True)
+    df = backfill(spread(raw), ctx, keep_skills=True)
     mode, mode_status = N.work_mode("remote_option")
     emp, emp_status = N.employment("employment_type", lex.kind("employment_type"))
     size, size_status = N.company_size("company_size")

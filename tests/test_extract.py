@@ -99,3 +99,9 @@ def test_cleaning_lowers_a_description_once(spark, ctx):
     finally:
         spark.conf.unset("spark.sql.debug.maxToStringFields")
     assert len(re.findall(r"lower\(job_description#", plan)) == 1
+
+
+def test_cleaning_spreads_the_rows_of_one_file(spark, ctx):
+    task = F.spark_partition_id().alias("task")
+    assert ctx.raw().select(task).distinct().count() == 1
+    assert clean(ctx.raw(), ctx).select("job_level", task).select("task").distinct().count() > 1
