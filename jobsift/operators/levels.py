@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from jobsift.functions.text import Prose, contains_any, once, prose
+from jobsift.functions.text import Prose, contains_any, longest_word, once, prose
 
 # Tokens on each side of a skill's first mention that are searched for a level.
 CONTEXT_TOKENS = 6
@@ -56,10 +56,13 @@ def skill_levels(title: Column, text: Column | Prose, skills: Column, levels: li
         return once(F.position(name, text), around)
 
     # Text and common level are single elements of arrays, so that they are prepared once and not for every skill;
-    # a text is only read for postings with skills, and cut into words only without a common level.
+    # a text is only read for postings with skills, and cut into words only without a common level and with a word
+    # of a level keyword, as no skill has a level near it otherwise.
+    hints = {longest_word(k) for lv in levels for k in lv.keywords if k}
+    hinted = lambda text: F.lit(True) if "" in hints else contains_any(text, sorted(hints))
     texts = F.transform(F.filter(F.array(low_text), lambda _: F.size(own) > 0),
                         lambda text: F.struct(text.alias("text"), of_all(text).alias("whole")))
     ready = F.transform(texts, lambda t: F.struct(
-        t["whole"].alias("whole"), F.when(t["whole"].isNull(), spaced(t["text"])).alias("text")))
+        t["whole"].alias("whole"), F.when(t["whole"].isNull() & hinted(t["text"]), spaced(t["text"])).alias("text")))
     return F.flatten(F.transform(ready, lambda t: F.transform(own, lambda s: F.struct(
         s.alias("skill"), F.coalesce(t["whole"], near(s, t["text"])).alias("level")))))

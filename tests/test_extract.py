@@ -44,6 +44,7 @@ def test_experience_is_not_the_age_of_the_company(spark):
         "3-5 yrs experience; founded 20 years ago": 3,
         "5+ years of experience": 5,
         "Experience: 30 years": None,
+        "Experience of 105 years": None,
         "2 years": None,
         "Experience level: SE. The team has 3 years of experience": 5,
         "We look for MI level people": 2,
@@ -74,6 +75,14 @@ def test_levels_belong_to_whole_skill_names(spark, ctx):
     assert {s.skill: s.level for s in row.l} == {"R": "Expert", "Data Modeling": "Basic", "C++": None}
 
 
+def test_level_keyword_with_a_sign_between_its_words(spark, ctx):
+    text = "Working - knowledge of SQL. Some Python."
+    df = spark.createDataFrame([("Analyst", text, ["SQL"]), ("Analyst", "We use SQL.", ["SQL"])],
+                               "a string, b string, c array<string>")
+    found = df.select(skill_levels(F.col("a"), F.col("b"), F.col("c"), ctx.lex.kind("skill_level")).alias("l")).collect()
+    assert [[tuple(x) for x in row.l] for row in found] == [[("SQL", "Intermediate")], [("SQL", None)]]
+
+
 def test_backfill_needs_evidence(spark, ctx):
     empty = dict.fromkeys(POSTINGS_RAW.names)
     rows = [{**empty, "job_ref": "a-1", "title": "Analyst", "job_description": "We value curiosity."},
