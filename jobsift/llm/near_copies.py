@@ -1,9 +1,11 @@
 """Near copies by the Jaccard similarity of word n-gram sets, exactly and without comparing all pairs.
 
-Two sets that are similar enough share an n-gram among the first few of each, in any common order; with rare
-n-grams first, few other sets do. So only sets that meet on such a prefix n-gram are compared, after three filters:
-on the sizes of the sets, on the place of the shared n-gram in both, and on how differently the sets spread over the
-range of hashes. Each remaining pair is verified once, on the full sets.
+Two sets that are similar enough share n-grams among the first of each, in any common order. So a set takes part only
+if enough of its first n-grams occur in others; n-grams that look rare come first, so few sets do. Among those that are
+left, the true number of sets with an n-gram gives a second order. What a set has for itself comes first in it, and only
+sets that meet on one of the next few n-grams are compared, after three filters: on the sizes of the sets, on the place
+of the shared n-gram in both, and on how differently the sets spread over the range of hashes. Each remaining pair is
+verified once, on the full sets.
 
 Equal sets count as one node. In a large group of near copies most pairs need no comparison, since only membership
 is asked for: every prefix n-gram first compares its members with a single pivot, and pairs that are already
@@ -17,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobsift.operators.components import connected_components
@@ -30,13 +32,15 @@ from jobsift.tables import read_table
 COUNTERS = 1 << 18
 # Ranges of hashes whose fill the last filter compares; a byte holds each fill, as far as it goes.
 RANGES = 8
-# Pivots are used while there are more pairs left than this for each prefix n-gram, for so many rounds.
-PAIRS_PER_GRAM, PIVOT_ROUNDS = 8, 6
+# Pivots are used while there are more pairs left than this for each shared n-gram of a prefix and new links are found,
+# for so many rounds.
+PAIRS_PER_GRAM, PIVOT_ROUNDS = 2, 6
 
 # Ids are sent to every task up to this number; more of them are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 
-NODES = "doc_id long, n_shingles long, node long, spread long, prefix array<long>"
+NODES = "doc_id long, n_shingles long, node long, hits long, prefix array<long>"
+SETS = "node long, spread long, shingles array<long>"
 
 
 @dataclass(frozen=True)
@@ -53,9 +57,17 @@ class Similarity:
     def overlap_sql(self, a: str, b: str) -> str:
         return f"(({self.percent} * ({a} + {b}) + {99 + self.percent}) div {100 + self.percent})"
 
+    def common(self, size: int) -> int:
+        """N-grams that a set of this size has in common with every similar one, which is also the least size of one."""
+        return -(-self.percent * size // 100)
+
+    def hits(self, size: int) -> int:
+        """How many n-grams two similar sets of this size share in their prefixes at least."""
+        return min((size - self.common(size)) // 2 + 1, self.common(size))
+
     def prefix(self, size: int) -> int:
-        """How many n-grams of a set must be looked at, so that no similar set is missed."""
-        return size - -(-self.percent * size // 100) + 1
+        """How many n-grams of a set must be looked at for so many hits."""
+        return size - self.common(size) + self.hits(size)
 
 
 def count_ngrams(docs: DataFrame, like: Similarity) -> np.ndarray:
@@ -77,31 +89,29 @@ def count_ngrams(docs: DataFrame, like: Similarity) -> np.ndarray:
 
 
 def prefix_rows(docs: DataFrame, like: Similarity) -> DataFrame:
-    """Size, node, spread over hash ranges and rare-first prefix of every text's set (NODES)."""
+    """Size, node and rare-first prefix of every text's set (NODES), and how much of it any similar set shares."""
     frequency = count_ngrams(docs, like)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, offsets in pieces(batch.column(1)):
-                sizes, nodes, spreads, prefixes = [], [], [], []
+                sizes, nodes, hits, prefixes = [], [], [], []
                 for own in shingle_sets(data, offsets, like.words):
                     sizes.append(len(own))
                     if not len(own):
-                        nodes.append(None), spreads.append(None), prefixes.append(None)
+                        nodes.append(None), hits.append(None), prefixes.append(None)
                         continue
                     nodes.append(set_id(own))
-                    fill = np.bincount((own >> np.uint64(61)).astype(np.int64), minlength=RANGES)
-                    spreads.append(int.from_bytes(np.minimum(fill, 255).astype(np.uint8).tobytes(), "little",
-                                                  signed=True))
+                    hits.append(like.hits(like.common(len(own))))
                     rank = frequency[(own >> np.uint64(46)).astype(np.int64)] << np.uint64(40) | own >> np.uint64(24)
                     take = like.prefix(len(own))
                     least = np.argpartition(rank, take - 1)[:take]
                     prefixes.append(own[least[np.argsort(rank[least])]].view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, len(sizes)).cast(pa.int64()), pa.array(sizes, pa.int64()),
-                     pa.array(nodes, pa.int64()), pa.array(spreads, pa.int64()),
+                     pa.array(nodes, pa.int64()), pa.array(hits, pa.int64()),
                      pa.array(prefixes, pa.list_(pa.int64()))],
-                    ["doc_id", "n_shingles", "node", "spread", "prefix"])
+                    ["doc_id", "n_shingles", "node", "hits", "prefix"])
 
     return docs.select("doc_id", "text").mapInArrow(describe, NODES)
 
@@ -112,6 +122,12 @@ def set_id(own: np.ndarray) -> int:
                           signed=True) ^ len(own)
 
 
+def spread(own: np.ndarray) -> int:
+    """How many hashes of a set lie in each range, one byte for each."""
+    fill = np.bincount((own >> np.uint64(61)).astype(np.int64), minlength=RANGES)
+    return int.from_bytes(np.minimum(fill, 255).astype(np.uint8).tobytes(), "little", signed=True)
+
+
 def may_be_similar(like: Similarity) -> Column:
     """The three filters on a pair of prefix n-grams: columns n, place and spread of ``x`` and ``y``."""
     need = like.overlap_sql("x.n", "y.n")
@@ -124,25 +140,49 @@ def may_be_similar(like: Similarity) -> Column:
         AND {apart} <= x.n + y.n - 2 * {need}""")
 
 
-def verify(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, like: Similarity, scratch: Scratch) -> DataFrame:
-    """The pairs of nodes (a, b) whose full sets are similar enough. Only texts that are compared are read again."""
+def sets_in_touch(nodes: DataFrame, docs: DataFrame, like: Similarity, scratch: Scratch) -> DataFrame:
+    """Full sets (SETS) of all nodes that share enough of their prefix with others; only these can have near copies.
+
+    Rows that share an id may bring a set twice, or one that shares nothing; neither changes the links.
+    """
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, data, offsets in pieces(batch.column(0)):
                 own = [s for s in shingle_sets(data, offsets, like.words) if len(s)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([set_id(s) for s in own], pa.int64()),
+                    [pa.array([set_id(s) for s in own], pa.int64()), pa.array([spread(s) for s in own], pa.int64()),
                      pa.array([s.view(np.int64) for s in own], pa.list_(pa.int64()))],
-                    ["node", "shingles"])
+                    ["node", "spread", "shingles"])
 
-    pairs = scratch.store(pairs)
-    wanted = scratch.store(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-                           .join(nodes, "node").select(F.col("first_id").alias("doc_id")))
+    grams = nodes.select(F.col("first_id").alias("doc_id"), "hits", F.explode("prefix").alias("gram"))
+    wanted = scratch.store(grams.withColumn("members", F.count("*").over(Window.partitionBy("gram")))
+                           .where("members > 1").groupBy("doc_id", "hits").agg(F.count("*").alias("shared"))
+                           .where("shared >= hits").select("doc_id"))
     if wanted.count() <= BROADCAST_IDS:
         wanted = F.broadcast(wanted)
-    # Rows that share an id may bring a set twice, or one that no pair asks for; neither changes the links.
-    sets = (docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").select("text")
-            .mapInArrow(sets_of, "node long, shingles array<long>"))
+    return scratch.store(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").select("text")
+                         .mapInArrow(sets_of, SETS))
+
+
+def shared_prefixes(sets: DataFrame, like: Similarity) -> DataFrame:
+    """The n-grams in the prefix of each set that other sets have too: node, gram, place, n (size of the set), spread.
+
+    The order is by the true number of sets that have an n-gram. So what only one set has comes first, and a set with
+    too much of its own to be similar to any other has no shared n-gram in its prefix.
+    """
+    shared = (sets.select("node", F.explode("shingles").alias("gram"))
+              .withColumn("members", F.count("*").over(Window.partitionBy("gram"))).where("members > 1"))
+    sizes = sets.select("node", F.size("shingles").cast("long").alias("n"), "spread").distinct()
+    # Counted from the end of the order, so that n-grams which no other set has need not be there.
+    behind = F.dense_rank().over(Window.partitionBy("node").orderBy(F.desc("members"), F.desc("gram")))
+    return (shared.join(sizes, "node").withColumn("place", F.col("n") - behind)
+            .where(F.col("place") <= F.expr(f"n - ({like.percent} * n + 99) div 100"))
+            .select("node", "gram", "place", "n", "spread").distinct())
+
+
+def verify(pairs: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
+    """The pairs of nodes (a, b) whose full sets are similar enough."""
+    sets = sets.select("node", "shingles")
     return (pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
             .select("a", "b", F.size("left").alias("x"), F.size("right").alias("y"),
                     F.size(F.array_intersect("left", "right")).alias("shared"))
@@ -152,13 +192,10 @@ def verify(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, like: Similarity
 
 def link_nodes(nodes: DataFrame, docs: DataFrame, like: Similarity, scratch: Scratch) -> DataFrame:
     """Components (node, component) of the graph of similar sets; nodes without a partner are left out."""
-    grams = nodes.select("node", F.posexplode("prefix").alias("place", "gram"))
-    met = grams.groupBy("gram").agg(F.count("*").alias("members")).where("members > 1")
-    # Few n-grams are shared, so only what is left of them gets the columns that the filters need.
-    grams = grams.join(met.select("gram"), "gram")
-    grams = scratch.store(grams.join(nodes.select("node", F.col("n_shingles").alias("n"), "spread"), "node"))
-    total = nodes.agg(F.sum(F.size("prefix"))).first()[0] or 0
-    links = components = None
+    sets = sets_in_touch(nodes, docs, like, scratch)
+    grams = scratch.store(shared_prefixes(sets, like))
+    total = grams.count()
+    links = components = new = None
     for turn in range(PIVOT_ROUNDS + 1):
         if components is None:
             open_grams = grams.withColumn("component", F.col("node"))
@@ -173,19 +210,20 @@ def link_nodes(nodes: DataFrame, docs: DataFrame, like: Similarity, scratch: Scr
         if not left:
             break
         open_grams = scratch.store(open_grams.join(buckets.select("gram"), "gram"))
-        last = left <= PAIRS_PER_GRAM * total or turn == PIVOT_ROUNDS
+        last = left <= PAIRS_PER_GRAM * total or turn == PIVOT_ROUNDS or (new is not None and new.isEmpty())
         if last:
-            partners = open_grams
+            # The smaller of two similar sets has the shared n-gram near its beginning.
+            partners = open_grams.where(F.expr(f"n - place >= {like.overlap_sql('n', 'n')}"))
         else:
             # The member with the fewest rarer n-grams of its own is the most central one.
             order = F.struct("place", F.xxhash64("node", F.lit(turn)))
             partners = open_grams.groupBy("gram").agg(F.min_by(F.struct("*"), order).alias("pivot")).select("pivot.*")
         condition = F.expr("x.gram = y.gram AND x.component != y.component") & may_be_similar(like)
         if last:
-            condition = condition & F.expr("x.node < y.node")
+            condition = condition & F.expr("x.n < y.n OR x.n = y.n AND x.node < y.node")
         pairs = (partners.alias("x").join(open_grams.alias("y"), condition)
                  .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
-        new = scratch.store(verify(pairs, nodes, docs, like, scratch))
+        new = scratch.store(verify(scratch.store(pairs), sets, like))
         links = new if links is None else links.union(new)
         components = connected_components(links, scratch)
         if last:
@@ -205,9 +243,8 @@ def near_copy_groups(docs: DataFrame, like: Similarity = Similarity()) -> DataFr
         rows = scratch.store(prefix_rows(docs, like))
         nodes = scratch.store(
             rows.where("node IS NOT NULL AND doc_id IS NOT NULL").groupBy("node")
-            .agg(F.min_by(F.struct("doc_id", "n_shingles", "spread", "prefix"), "doc_id").alias("first"))
-            .select("node", F.col("first.doc_id").alias("first_id"), "first.n_shingles", "first.spread",
-                    "first.prefix"))
+            .agg(F.min_by(F.struct("doc_id", "hits", "prefix"), "doc_id").alias("first"))
+            .select("node", F.col("first.doc_id").alias("first_id"), "first.hits", "first.prefix"))
         own = nodes.select("node", "first_id")
         components = link_nodes(nodes, docs, like, scratch)
         if components is not None:

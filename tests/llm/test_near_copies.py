@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from fractions import Fraction
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,6 +63,25 @@ def test_groups_match_all_pairs(documents, rows, like, pairs, monkeypatch):
     assert sorted(map(tuple, got)) == plain_groups(rows, like)
 
 
+def test_sets_with_much_of_their_own_are_not_compared(documents, monkeypatch):
+    compared, verify = [], C.verify
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return verify(pairs, *rest)
+
+    monkeypatch.setattr(C, "verify", counted)
+    # In a large corpus many n-grams share a counter, so that all look equally frequent.
+    monkeypatch.setattr(C, "count_ngrams", lambda *_: np.ones(C.COUNTERS, np.uint64))
+    base = [f"w{i}" for i in range(300)]
+    # Six words of each text are its own: with 18 of 298 shingles changed, the similarity to the first is 0.886.
+    texts = [base] + [[f"own{k}-{i}" if i % 50 == k else w for i, w in enumerate(base)] for k in range(5, 45)]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    like = C.Similarity(3, 90)
+    assert sorted(map(tuple, C.near_copy_groups(documents(rows), like).collect())) == plain_groups(rows, like)
+    assert sum(compared) == 0
+
+
 def test_drop_near_copies_keeps_one_row_of_each_group(documents):
     long = " ".join(f"word{i}" for i in range(100))
     docs = documents([(5, long), (3, long + " more"), (9, "other"), (9, "other"), (None, "x y"), (None, None), (4, None)])
