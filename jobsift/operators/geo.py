conform_feeds: count rows while writing them, and join places without a shuffle

Symptom: Each feed was written, then all of it was read again for the mapping report, and whole postings with their descriptions were shuffled to meet the places of their locations.
Evidence: On 384,700 feed rows (0.09 GB) it read 1,501,028 rows and shuffled 233 MB, of which 219 MB were postings sent to the join with 2,417 places.
Fix: The report's counts are observed during the write. The places of the distinct location texts are stored first, so that the planner knows their size and picks the join by it; with many places it still shuffles.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1039 -> 513 s, shuffle 2.29 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 3.90 -> 2.39 GB, longest task 44 -> 17 s, peak JVM execution memory of a task 613 -> 135 MB; at 6 GB of input CPU 4314 -> 1905 s, shuffle 13.75 -> 0.79 GB, spill 1.66 -> 0.00 GB, read 23.48 -> 14.37 GB, longest task 62 -> 26 s, peak JVM execution memory of a task 990 -> 143 MB; with hot keys, at 1 GB of input CPU 1089 -> 550 s, shuffle 2.29 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 3.90 -> 2.39 GB, longest task 52 -> 18 s, peak JVM execution memory of a task 613 -> 135 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -99,15 +101,22 @@ def split_location(location: Column, cities: DataFrame, countries: DataFrame) ->
     }
 
 
-def locate(df: DataFrame, cities: DataFrame, countries: DataFrame, column: str = "location") -> DataFrame:
+def locate(df: DataFrame, cities: DataFrame, countries: DataFrame, column: str = "location",
+           store: Callable[[DataFrame], DataFrame] = lambda places: places) -> DataFrame:
     """Add place_city, place_country and is_remote from free location text, whatever the size of the gazetteer.
 
     The same reading as :func:`split_location`, but joined: each distinct text
     is split once and its parts meet the gazetteer's names in a join.  Texts
     without a place keep NULL.
+
+    ``store`` may write the places of the distinct texts and read them back.
+    The planner then knows their size, and shuffles ``df`` only if they are many.
     """
-    part = F.posexplode(F.filter(F.transform(F.split("__text", r"[,\-|]"), lambda p: strip(p)), lambda p: p != ""))
-    parts = df.select(F.col(column).alias("__text")).distinct().select("__text", part.alias("at", "part"))
+    part = F.filter(F.transform(F.split("__text", r"[,\-|]"), lambda p: strip(p)), lambda p: p != "")
+    texts = df.select(F.col(column).alias("__text")).where("__text IS NOT NULL").distinct()
+    # Unlike posexplode, explode is dropped with all lookups behind it when a table has no location text.
+    parts = texts.select("__text", F.explode(F.transform(part, lambda p, at: F.struct(at.alias("at"), p.alias("part"))))
+                         .alias("found")).select("__text", "found.*")
     by_city = cities.groupBy(F.lower("city_name").alias("city_key")).agg(
         F.min_by("city_name", "geonameid").alias("place_city"))
     known = countries.where((F.col("country_code") != DISPUTED_CODE) & F.col("country_name").isNotNull())
@@ -118,8 +127,9 @@ def locate(df: DataFrame, cities: DataFrame, countries: DataFrame, column: str =
              .join(by_code, F.upper("part") == F.col("country_code"), "left")
              .withColumn("place_country", F.coalesce("by_name", "by_code"))
              .groupBy("__text").agg(*(F.min_by(c, F.when(F.col(c).isNotNull(), F.col("at"))).alias(c)
-                                      for c in ("place_city", "place_country"))))
-    return (df.join(found, F.col(column) == F.col("__text"), "left").drop("__text")
+                                      for c in ("place_city", "place_country")))
+             .where("place_city IS NOT NULL OR place_country IS NOT NULL"))
+    return (df.join(store(found), F.col(column) == F.col("__text"), "left").drop("__text")
             .withColumn("is_remote", F.contains(F.lower(column), F.lit("remote"))))
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.functions import normalize as N
@@ -74,6 +74,10 @@ class Mapping:
         return [name for name in feed.columns
                 if name not in used and fold_header(name) not in ("salary", "location")]
 
+    def counts(self) -> list[Column]:
+        """How many ``rows`` a conformed feed has, and how many of them have a value in each canonical column."""
+        return [F.count("*").alias("rows"), *(F.count(column).alias(column) for column in self.columns)]
+
     def apply(self, feed: DataFrame, name: str) -> DataFrame:
         """The feed in the canonical columns, plus its ``location`` text if it has one.
 
@@ -125,14 +129,15 @@ def numbered(feed: DataFrame, order: str, name: str = "id") -> DataFrame:
     return rows.withColumn(name, F.format_string("%03d", name))
 
 
-def mapping_report(feeds: dict[str, DataFrame], conformed: DataFrame, mapping: Mapping) -> DataFrame:
-    """Per feed: its headers that were ``dropped`` and the canonical columns that stayed ``empty``.
+def mapping_report(spark: SparkSession, feeds: dict[str, DataFrame], filled: dict[str, dict[str, int]],
+                   mapping: Mapping) -> DataFrame:
+    """Per feed: its headers that were ``dropped`` and the canonical columns that stayed ``empty`` in all its rows.
 
-    ``conformed`` holds all feeds in the canonical schema, with the column ``feed``.
+    ``filled`` holds the :meth:`Mapping.counts` of each feed in the canonical schema.
     """
-    filled = conformed.groupBy("feed").agg(F.count("*").alias("rows"), *(F.count(c).alias(c) for c in mapping.columns))
-    empty = F.array_compact(F.array(*(F.when(F.col(c) == 0, F.lit(c)) for c in mapping.columns)))
-    dropped = conformed.sparkSession.createDataFrame(
-        [(name, mapping.dropped(feed)) for name, feed in feeds.items()], "feed string, dropped array<string>")
-    return (dropped.join(filled, "feed", "left")
-            .select("feed", F.coalesce("rows", F.lit(0)).alias("rows"), "dropped", empty.alias("empty")))
+    def empty(counts: dict[str, int]) -> list[str]:
+        return [column for column in mapping.columns if counts["rows"] and not counts[column]]
+
+    return spark.createDataFrame(
+        [(name, filled[name]["rows"], mapping.dropped(feed), empty(filled[name])) for name, feed in feeds.items()],
+        "feed string, rows long, dropped array<string>, empty array<string>")

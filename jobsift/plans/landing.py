@@ -7,7 +7,7 @@ jobs start from stored data instead of re-running the flattening.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.functions.text import contains_any
@@ -15,6 +15,7 @@ from jobsift.operators.geo import locate
 from jobsift.operators.mapping import Mapping, mapping_report, numbered
 from jobsift.plans.context import Context
 from jobsift.runtime import fresh_path
+from jobsift.scratch import Scratch
 
 
 def write_flat(df: DataFrame, path: str) -> DataFrame:
@@ -102,13 +103,17 @@ def conform_feeds(spark: SparkSession, root: str, out_path: str | None = None) -
              "remote_feed": t.remote_feed.where(F.col("id").isNotNull()),
              "salary_history": numbered(t.salary_history, "record_id")}
     path, mapping = out_path or fresh_path(spark, "conformed_feeds"), Mapping()
-    for name, feed in feeds.items():
-        rows = locate(mapping.apply(feed, name), t.cities_ref, t.countries_ref)
-        gaps = {"city": F.coalesce("city", "place_city"), "country": F.coalesce("country", "place_country")}
-        rows.withColumns(gaps).select(*mapping.columns).write.parquet(f"{path}/postings/feed={name}")
-    out = spark.read.parquet(f"{path}/postings")
-    mapping_report(feeds, out, mapping).write.parquet(f"{path}/report")
-    return out.select(*mapping.columns)
+    filled = {name: Observation() for name in feeds}
+    with Scratch(spark) as scratch:
+        for name, feed in feeds.items():
+            rows = locate(mapping.apply(feed, name), t.cities_ref, t.countries_ref, store=scratch.store)
+            gaps = {"city": F.coalesce("city", "place_city"), "country": F.coalesce("country", "place_country")}
+            rows = rows.withColumns(gaps).select(*mapping.columns)
+            # The report's counts are taken as the rows are written, so it doesn't read them again.
+            rows.observe(filled[name], *mapping.counts()).write.parquet(f"{path}/postings/feed={name}")
+    counts = {name: seen.get for name, seen in filled.items()}
+    mapping_report(spark, feeds, counts, mapping).write.parquet(f"{path}/report")
+    return spark.read.parquet(f"{path}/postings").select(*mapping.columns)
 
 
 def union_sources(spark: SparkSession, root: str) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Observation
+
 from jobsift.operators import geo
-from jobsift.operators.mapping import POSTING, Mapping
+from jobsift.operators.mapping import POSTING, Mapping, mapping_report
 from jobsift.plans import landing
+from jobsift.scratch import Scratch
 from jobsift.tables import read_table
 
 
@@ -55,6 +58,32 @@ def test_places_come_from_a_gazetteer_of_any_size(spark):
                    3: (None, "Namibia", False), 4: (None, None, None), 5: (None, None, False), 6: ("Town 7", None, False)}
 
 
+def test_rows_stay_where_they_are_when_few_places_are_named(spark):
+    cities = spark.createDataFrame([(1, "Oslo", "no")], "geonameid int, city_name string, country_code string")
+    countries = spark.createDataFrame([("NO", "Norway")], "country_code string, country_name string")
+    df = spark.createDataFrame([(1, "Oslo"), (2, "Oslo"), (3, None), (4, ""), (5, "Atlantis")], "n int, location string")
+    with Scratch(spark) as scratch:
+        rows = geo.locate(df, cities, countries, store=scratch.store)
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+        assert sorted((r.n, r.place_city) for r in rows.collect()) == [(1, "Oslo"), (2, "Oslo"), (3, None), (4, None), (5, None)]
+
+
+def test_counts_taken_while_writing_make_the_report(spark, scratch):
+    mapping = Mapping()
+    feeds = {"some": spark.createDataFrame([("1", None), ("2", "  ")], "id string, title string"),
+             "none": spark.createDataFrame([], "id string, colour string")}
+    counts = {}
+    for name, feed in feeds.items():
+        seen = Observation()
+        mapping.apply(feed, name).observe(seen, *mapping.counts()).write.parquet(f"{scratch}/{name}")
+        counts[name] = seen.get
+    got = {r.feed: r for r in mapping_report(spark, feeds, counts, mapping).collect()}
+    assert (got["some"].rows, got["some"].dropped) == (2, [])
+    assert set(POSTING) - set(got["some"].empty) == {"__source_id", "__source_name"}
+    assert (got["none"].rows, got["none"].dropped, got["none"].empty) == (0, ["colour"], [])
+
+
 def test_joined_places_equal_compiled_ones(spark, odd):
     t = {n: read_table(spark, odd, n) for n in ("postings_raw", "cities_ref", "countries_ref")}
     df = t["postings_raw"].select("job_ref", "scraped_at", "location")
