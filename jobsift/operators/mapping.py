conform_feeds: trim each text of a feed once

Symptom: Bringing feeds to the posting schema spent most of its CPU on trimming texts, descriptions above all.
Evidence: The plan held four copies of the trimming pattern for each text column. Writing 281,700 postings was 54 of 66 task seconds.
Fix: Empty text becomes NULL through nullif, which computes its value once, and a column filled by one header is no longer joined with a separator.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1039 -> 513 s, shuffle 2.29 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 3.90 -> 2.39 GB, longest task 44 -> 17 s, peak JVM execution memory of a task 613 -> 135 MB; at 6 GB of input CPU 4314 -> 1905 s, shuffle 13.75 -> 0.79 GB, spill 1.66 -> 0.00 GB, read 23.48 -> 14.37 GB, longest task 62 -> 26 s, peak JVM execution memory of a task 990 -> 143 MB; with hot keys, at 1 GB of input CPU 1089 -> 550 s, shuffle 2.29 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 3.90 -> 2.39 GB, longest task 52 -> 18 s, peak JVM execution memory of a task 613 -> 135 MB.

@@ -95,8 +95,7 @@ class Mapping:
             return reader(column) if reader else column
 
         def text(header: str) -> Column:
-            trimmed = strip(value(header).cast("string"))
-            return F.when(trimmed != "", trimmed)
+            return F.nullif(strip(value(header).cast("string")), F.lit(""))
 
         out = {}
         for column, headers in self.headers(feed).items():
@@ -104,8 +103,8 @@ class Mapping:
             if not headers:
                 out[column] = F.lit(None).cast(kind)
             elif kind == "string":
-                joined = F.concat_ws(" | ", *map(text, headers))
-                out[column] = F.when(joined != "", joined)
+                out[column] = (text(headers[0]) if len(headers) == 1
+                               else F.nullif(F.concat_ws(" | ", *map(text, headers)), F.lit("")))
             else:
                 out[column] = F.coalesce(*(text(h).try_cast(kind) if types[h] == "string" else value(h).cast(kind)
                                            for h in headers))

@@ -30,6 +30,14 @@ def test_a_new_feed_is_mapped_by_its_headers(spark):
     assert mapping.dropped(feed) == ["un.known"]
 
 
+def test_each_text_is_trimmed_once(spark):
+    feed = spark.createDataFrame([(" a ", "b", "\u00a0"), ("", None, " c"), (None, "", None)],
+                                 "description string, contract_type string, contract_time string")
+    rows = Mapping().apply(feed, "new").select("job_description", "employment_type")
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace") == 3
+    assert sorted(map(tuple, rows.collect()), key=str) == [("a", "b"), (None, "c"), (None, None)]
+
+
 def test_four_feeds_in_one_table(spark, odd, scratch):
     out = landing.conform_feeds(spark, odd, out_path=scratch)
     assert [tuple(c) for c in out.dtypes] == list(POSTING.items())
