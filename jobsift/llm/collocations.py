@@ -39,6 +39,8 @@ WORD[[0x20, 0x09]] = False
 SLICE = "range int, words array<long>, sizes array<int>, arcs array<binary>"
 # The most frequent words have numbers that all shards share, so only rarer ones are spelled out in each slice.
 COMMON_WORDS = 1 << 16
+# Frequent words are told from rare ones by the first bits of their ids, which take the same room for any vocabulary.
+ID_BITS = 22
 
 PHRASE = "ids array<long>, n long"
 
@@ -199,8 +201,24 @@ def unpacked(data: bytes, count: int, size: int) -> np.ndarray:
     return np.concatenate([np.cumsum(table[:1], axis=1, dtype=np.int32), table[1:]])
 
 
-def build_shards(docs: DataFrame, common: np.ndarray, ranges: int) -> DataFrame:
-    """Count transducers of all shards, cut by prefix range (SLICE)."""
+def first_bits(words: DataFrame) -> np.ndarray:
+    """Which of the possible first bits of an id occur among ``words``."""
+    found = np.zeros(1 << ID_BITS, bool)
+    found[words.select(F.shiftrightunsigned("id", 64 - ID_BITS).alias("bits")).distinct().toArrow()["bits"].to_numpy()] = True
+    return found
+
+
+def without_rare(ids: np.ndarray, runs: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Words whose first bits are ``frequent``, with run numbers that differ on both sides of a word left out."""
+    kept = frequent[ids.view(np.uint64) >> np.uint64(64 - ID_BITS)]
+    return ids[kept], (runs + np.cumsum(~kept))[kept]
+
+
+def build_shards(docs: DataFrame, common: np.ndarray, frequent: np.ndarray, ranges: int) -> DataFrame:
+    """Count transducers of all shards, cut by prefix range (SLICE).
+
+    A phrase is at most as frequent as its rarest word, so phrases end at words that are not ``frequent``.
+    """
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def shard(held: list) -> Iterator[pa.RecordBatch]:
             runs, last = [], 0
@@ -220,6 +238,9 @@ def build_shards(docs: DataFrame, common: np.ndarray, ranges: int) -> DataFrame:
         size = 0
         for batch in batches:
             for _, _, _, ids, runs in word_runs(batch):
+                ids, runs = without_rare(ids, runs, frequent)
+                if not len(ids):
+                    continue
                 held.append((ids, runs))
                 size += len(ids)
                 if size > SHARD_WORDS:
@@ -338,7 +359,7 @@ def find_collocations(docs: DataFrame, mining: Mining = Mining(), text_column: s
         if not len(common):
             common = np.zeros(1, np.int64)
         phrases = scratch.store(
-            build_shards(docs, common, ranges).groupBy("range")
+            build_shards(docs, common, first_bits(frequent), ranges).groupBy("range")
             .applyInArrow(lambda table: unite_slices(table, common, mining.least), PHRASE))
         looked_up = scratch.store(count_parts(phrases, frequent, ranges))
         # A longer phrase that covers all places of this one does so through a phrase that is one word longer.

@@ -73,6 +73,21 @@ def test_whole_documents(spark):
     assert got == plain_collocations(rows, 100, 2000)
 
 
+def test_only_phrases_of_frequent_words_are_counted(spark):
+    rows = [("en", "new york city hall")] * 3 + [("en", f"new york rare{i} city hall") for i in range(40)]
+    docs = spark.createDataFrame(rows, "lang string, text string").coalesce(1)
+    words = C.count_words(docs)
+    common = words.where("n >= 3").select("id").toArrow()["id"].to_numpy()
+
+    def arcs(frequent):
+        return np.sum([r.sizes for r in C.build_shards(docs, common, frequent, 4).collect()], axis=0).tolist()
+
+    # Pairs, triples, and phrases of four and five words.
+    assert arcs(C.first_bits(words.where("n >= 3"))) == [3, 2, 1, 0]
+    assert arcs(np.ones(1 << C.ID_BITS, bool)) == [83, 122, 81, 40]
+    assert found(docs, C.Mining(least=3)) == plain_collocations(rows, 3, 2000)
+
+
 def test_slices_of_several_shards_unite_to_the_counts_of_one():
     draw = np.random.default_rng(3)
     ids, runs = draw.integers(0, 6, 5000), np.sort(draw.integers(0, 200, 5000))
